@@ -1,0 +1,18 @@
+"""Keyed upsert of DataFrames: replace matched keys, insert new ones, keep the rest."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """``current`` with every row whose key appears in ``updates`` replaced by
+    the update rows, and new keys inserted. Nothing is deleted, and an update
+    wins even when it is "older" than the row it replaces.
+
+    An anti-join plus a union: both sides are shuffled once on ``keys``;
+    Spark broadcasts ``updates`` instead when its size estimate is below the
+    broadcast threshold.
+    """
+    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(updates, allowMissingColumns=True)
