@@ -138,9 +138,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def utc_slot_time(year: Column, month: Column, day: Column, hhmm: Column) -> Column:
-    """UTC instant of an export slot given as folder-name parts."""
+    """UTC instant of an export slot given as folder-name parts; NULL if they name no real time."""
     hh = F.substring(hhmm, 1, 2).cast("int")
     mm = F.substring(hhmm, 3, 2).cast("int")
-    return F.make_timestamp(
+    return F.try_make_timestamp(
         year.cast("int"), month.cast("int"), day.cast("int"), hh, mm, F.lit(0).cast("decimal(16,6)"), F.lit("UTC")
     )

@@ -36,7 +36,7 @@ from tidemark.operators import control
 from tidemark.operators.control import BATCH_MODE, STREAM_MODE, MarkState
 from tidemark.operators.guard import run_lock
 from tidemark.operators.tables import align_names, check_compatible, replace_table, table_schema, write_batch
-from tidemark.plans.outcome import EMPTY, FAILED, LOADED, REFUSED, Outcome, report_frame, write_report
+from tidemark.plans.outcome import EMPTY, FAILED, LOADED, REFUSED, Outcome, report_frame, short_error, write_report
 from tidemark.sources import DECLARED, FAILED as SCHEMA_FAILED, entity_path, list_entities, read_entity, resolve_schema
 
 # Change column that batch mode reads unless an entity is configured otherwise.
@@ -140,7 +140,7 @@ def load_entity(
         control.record(spark, silver, [(spec.name, new_mark, state.next_seq, BATCH_MODE)])
         out.status, out.rows_loaded, out.new_watermark, out.load_seq = LOADED, int(stats["rows"]), new_mark, state.next_seq
     except Exception as exc:
-        out.status, out.error, out.new_watermark = FAILED, _short(exc), None
+        out.status, out.error, out.new_watermark = FAILED, short_error(exc), None
     return out
 
 
@@ -155,15 +155,10 @@ def full_load_entity(spark: SparkSession, raw: str, silver: str, spec: EntitySpe
         rows = int(obs.get["rows"])
         out.status, out.rows_loaded = (LOADED if rows else EMPTY), rows
     except Exception as exc:
-        out.error = _short(exc)
+        out.error = short_error(exc)
     return out
 
 
-def _short(exc: Exception) -> str:
-    text = str(exc).strip().splitlines()
-    return f"{type(exc).__name__}: {text[0] if text else ''}"[:1000]
-
-
 def load_incremental(
     spark: SparkSession,
     raw: str,

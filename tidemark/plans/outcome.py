@@ -41,6 +41,12 @@ _ROW_SCHEMA = (
 )
 
 
+def short_error(exc: Exception) -> str:
+    """First line of an error, with its type, for the report."""
+    text = str(exc).strip().splitlines()
+    return f"{type(exc).__name__}: {text[0] if text else ''}"[:1000]
+
+
 def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     """The outcomes as a DataFrame; marks become ``timestamp`` from epoch microseconds."""
     rows = [
