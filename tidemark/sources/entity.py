@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Default reader options per input format. CSV exports carry a header row and
-# may have line breaks inside quoted fields; timestamps keep microseconds.
+# may have line breaks inside quoted fields; surrounding blanks are data;
+# timestamps keep microseconds.
 FORMAT_DEFAULTS: dict[str, dict[str, str]] = {
     "parquet": {},
     "csv": {
         "header": "true",
         "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     },
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
