@@ -32,12 +32,12 @@ class Outcome:
     target: str | None = None
     load_seq: int | None = None
     audited_rows: int | None = None
-    pending_columns: list[str] = field(default_factory=list)
+    added_columns: list[str] = field(default_factory=list)
 
 
 _ROW_SCHEMA = (
     "entity string, status string, rows_loaded long, old_micros long, new_micros long, error string, "
-    "mode string, target string, load_seq long, audited_rows long, pending_columns array<string>"
+    "mode string, target string, load_seq long, audited_rows long, added_columns array<string>"
 )
 
 
@@ -61,7 +61,7 @@ def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
             o.target,
             o.load_seq,
             o.audited_rows,
-            list(o.pending_columns),
+            list(o.added_columns),
         )
         for o in outcomes
     ]
@@ -76,7 +76,7 @@ def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
         "target",
         "load_seq",
         "audited_rows",
-        "pending_columns",
+        "added_columns",
     )
 
 

@@ -3,21 +3,25 @@
 For each entity:
 
 1. refuse if the control table says batch mode owns the entity;
-2. take the declared schema, or infer one from the folder's files and merge
-   it with the schema saved beside the checkpoint by earlier runs (new columns
-   are appended; the merged schema is saved again). A file stream's schema is
-   fixed for the run, so this is how later files widen silver;
-3. read the folder with Spark's file stream source. Its checkpoint records
-   every file it has read, so a restart reads only new files; ``maxFileAge``
-   is raised so that a new file with an old modification time is still read;
+2. let Spark's file stream source find the files not seen before. Its
+   checkpoint records every file it has handed out, so a restart reads only
+   new files; ``maxFileAge`` is raised so that a new file with an old
+   modification time is still read. The stream is a ``binaryFile`` stream
+   that selects only each file's path, so listing opens no file;
+3. in ``foreachBatch``, take the micro-batch's distinct files and read exactly
+   those files as a batch: with the declared schema, or with the schema saved
+   beside the checkpoint merged with the schema of these new files (read from
+   their footers only). New columns are appended and the merged schema saved
+   again, so later files widen silver without a restart, and a file that
+   lands while a run starts can never be read with a schema that lacks its
+   columns;
 4. stamp rows with ``processing_time`` (one value per micro-batch);
-5. write each micro-batch in ``foreachBatch`` as silver batch ``<batch id>``
-   with ``overwrite``: a micro-batch replayed after a crash replaces its own
-   output, which makes the sink exactly-once. Row counts come from
+5. write the micro-batch as silver batch ``<batch id>`` with ``overwrite``: a
+   micro-batch replayed after a crash covers the same files and replaces its
+   own output, which makes the sink exactly-once. Row counts come from
    ``observe`` on that single write;
 6. drain what is available (``availableNow``) and stop;
-7. store the run's time as the entity's mark, even when no file arrived;
-8. check for columns that landed after inference (not loaded this run) and
+7. store the run's time as the entity's mark, even when no file arrived, and
    count silver rows ingested since the previous run's time.
 """
 
@@ -25,6 +29,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -100,20 +105,41 @@ def _merge_struct(base: T.StructType, extra: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
-def infer_files_schema(spark: SparkSession, path: str, fmt: str, options) -> T.StructType | None:
-    """Schema merged over the files now in ``path``; None when there are none."""
-    if not fs.has_files(spark, path):
-        return None
+def infer_files_schema(spark: SparkSession, paths: list[str], fmt: str, options) -> T.StructType:
+    """Schema merged over the given files (their footers, for Parquet)."""
     opts = reader_options(fmt, options, inferred=True)
-    return spark.read.format(fmt).options(**opts).load(path).schema
+    opts.pop("recursiveFileLookup", None)
+    return spark.read.format(fmt).options(**opts).load(paths).schema
 
 
-def new_columns(used: T.StructType, current: T.StructType | None) -> list[str]:
-    """Top-level columns of ``current`` that ``used`` lacks."""
-    if current is None:
+def new_columns(before: T.StructType | None, after: T.StructType | None) -> list[str]:
+    """Top-level columns of ``after`` that ``before`` lacks."""
+    if after is None:
         return []
-    have = {f.name.lower() for f in used.fields}
-    return [f.name for f in current.fields if f.name.lower() not in have]
+    have = {f.name.lower() for f in (before.fields if before is not None else [])}
+    return [f.name for f in after.fields if f.name.lower() not in have]
+
+
+# Fixed row shape of the binaryFile source.
+_BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
+# Options of the file listing stream (the data reader takes the others).
+_LISTING_OPTIONS = {"maxFileAge", "maxFilesPerTrigger", "recursiveFileLookup", "pathGlobFilter", "latestFirst"}
+
+# Upper bound on files per micro-batch, which bounds the file list each
+# micro-batch handles on the driver (the stream source keeps one anyway).
+DEFAULT_MAX_FILES_PER_TRIGGER = 20_000
+
+
+def _file_path(uri: str) -> str:
+    return unquote(uri)
 
 
 def stream_entity(
@@ -130,65 +156,76 @@ def stream_entity(
     state = state or control.lookup(spark, silver, [spec.name])[spec.name]
     previous = state.effective_mark
     target = spec.target_path(silver)
-    source = spec.source_path(raw)
     out = Outcome(spec.name, FAILED, old_watermark=previous, target=target, mode=STREAM_MODE)
     if state.mode == BATCH_MODE:
         out.status, out.error = REFUSED, "entity is loaded in batch mode"
         return out
     try:
-        schema = spec.schema
-        declared = schema is not None
-        if schema is None:
+        declared = spec.schema
+        if declared is None:
             resolution = resolve_schema(spark, raw, spec.name)
             if resolution.source == SCHEMA_FAILED:
                 raise ValueError(f"schema file of {spec.name} is malformed: {resolution.error}")
-            declared = resolution.source == DECLARED
-            schema = resolution.schema
-        if not declared:
-            inferred = infer_files_schema(spark, source, spec.fmt, spec.options)
-            schema = merge_schemas(saved_schema(spark, silver, spec.name), inferred)
-            if schema is not None:
-                save_schema(spark, silver, spec.name, schema)
-        counts: list[int] = []
-        if schema is not None:
-            counts = _run_stream(spark, source, target, silver, spec, schema, clock, max_files_per_trigger)
+            declared = resolution.schema if resolution.source == DECLARED else None
+        before = saved_schema(spark, silver, spec.name)
+        counts = _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger)
         run_time = to_instant(clock) if clock is not None else datetime.now(UTC)
         control.record(spark, silver, [(spec.name, run_time, state.next_seq, STREAM_MODE)])
         rows = int(sum(counts))
         out.status = LOADED if rows else EMPTY
         out.rows_loaded, out.new_watermark, out.load_seq = rows, run_time, state.next_seq
-        if schema is not None and not declared:
-            out.pending_columns = new_columns(schema, infer_files_schema(spark, source, spec.fmt, spec.options))
+        if declared is None:
+            out.added_columns = new_columns(before, saved_schema(spark, silver, spec.name)) if before else []
         out.audited_rows = audit(spark, target, previous)
     except Exception as exc:
         out.status, out.error = FAILED, short_error(exc)
     return out
 
 
-def _run_stream(spark, source, target, silver, spec, schema, clock, max_files_per_trigger) -> list[int]:
+def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger) -> list[int]:
+    source = spec.source_path(raw)
+    target = spec.target_path(silver)
     opts = reader_options(spec.fmt, spec.options, inferred=False)
     opts["maxFileAge"] = MAX_FILE_AGE
-    opts.pop("mergeSchema", None)
-    if max_files_per_trigger:
-        opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    stream = spark.readStream.format(spec.fmt).schema(schema).options(**opts).load(source)
-    if spec.mapping:
-        stream = remap(stream, spec.mapping)
-    if spec.transform is not None:
-        stream = spec.transform(stream)
-    stream = stamp(stream, clock)
+    opts["maxFilesPerTrigger"] = str(max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER)
+    # A binaryFile stream lists new files without opening them: only the
+    # path is selected, so no content is read.
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema(_BINARY_FILE_SCHEMA)
+        .options(**{k: v for k, v in opts.items() if k in _LISTING_OPTIONS})
+        .load(source)
+        .select(F.col("path").alias("_file"))
+    )
+    read_opts = reader_options(spec.fmt, spec.options, inferred=False)
+    read_opts.pop("recursiveFileLookup", None)
     counts: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        paths = sorted(_file_path(r["_file"]) for r in batch.collect())
+        if not paths:
+            return
+        schema = declared
+        if schema is None:
+            saved = saved_schema(spark, silver, spec.name)
+            schema = merge_schemas(saved, infer_files_schema(spark, paths, spec.fmt, spec.options))
+            if saved is None or schema.json() != saved.json():
+                save_schema(spark, silver, spec.name, schema)
+        data = spark.read.format(spec.fmt).schema(schema).options(**read_opts).load(paths)
+        if spec.mapping:
+            data = remap(data, spec.mapping)
+        if spec.transform is not None:
+            data = spec.transform(data)
+        data = stamp(data, clock)
         existing = table_schema(spark, target)
-        check_compatible(existing, batch.schema)
+        check_compatible(existing, data.schema)
         obs = Observation(f"stream_{batch_id}")
-        observed = align_names(batch, existing).observe(obs, F.count(F.lit(1)).alias("rows"))
+        observed = align_names(data, existing).observe(obs, F.count(F.lit(1)).alias("rows"))
         write_batch(observed, target, batch_id)
         counts.append(int(obs.get["rows"]))
 
     query = (
-        stream.writeStream.foreachBatch(write)
+        files.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{checkpoint_dir(silver, spec.name)}/data")
         .trigger(availableNow=True)
         .start()
@@ -199,6 +236,18 @@ def _run_stream(spark, source, target, silver, spec, schema, clock, max_files_pe
     return counts
 
 
+def unloaded_columns(spark: SparkSession, source: str, target: str, fmt: str = "parquet", options=None) -> list[str]:
+    """Columns present in an entity's raw files that its silver table lacks.
+
+    Any loader that fixes a stream's schema before it starts can lose a column
+    that lands in between; this audit finds such columns after the fact by
+    comparing the merged schema of the raw files with the table's.
+    """
+    opts = reader_options(fmt, options, inferred=True)
+    raw_schema = spark.read.format(fmt).options(**opts).load(source).schema
+    return new_columns(table_schema(spark, target), raw_schema)
+
+
 def audit(spark: SparkSession, target: str, since) -> int | None:
     """Silver rows ingested strictly after ``since``; None if the table cannot be read.
 
@@ -257,6 +306,7 @@ __all__ = [
     "CHECKPOINTS",
     "SchemaConflict",
     "audit",
+    "unloaded_columns",
     "checkpoint_dir",
     "merge_schemas",
     "new_columns",
