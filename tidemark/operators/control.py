@@ -11,6 +11,10 @@ without rewriting a table that other readers may be scanning.
 ``mode`` records which load mode ('batch' or 'stream') owns the entity, so a
 switch between the two, which would skip or duplicate rows because one stores
 data time and the other wall-clock time, can be refused.
+
+The log is partitioned by entity, so looking up the marks of the entities a
+run loads reads only their folders however many entities and commits the
+log holds.
 """
 
 from __future__ import annotations
@@ -69,10 +73,21 @@ def init_control(spark: SparkSession, silver: str) -> str:
     """Create an empty, typed control table unless one exists; return its path."""
     path = control_path(silver)
     if not fs.exists(spark, path):
-        spark.createDataFrame([], CONTROL_SCHEMA).coalesce(1).write.mode("ignore").parquet(path)
+        spark.createDataFrame([], CONTROL_SCHEMA).write.mode("ignore").partitionBy("entity").parquet(path)
     return path
 
 
+def append_rows(silver: str, rows: DataFrame) -> None:
+    """Append control rows (all :data:`CONTROL_SCHEMA` columns), one file per entity."""
+    (
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in CONTROL_SCHEMA.fields])
+        .repartition("entity")
+        .write.mode("append")
+        .partitionBy("entity")
+        .parquet(control_path(silver))
+    )
+
+
 def control_log(spark: SparkSession, silver: str) -> DataFrame:
     path = init_control(spark, silver)
     return spark.read.schema(CONTROL_SCHEMA).parquet(path)
@@ -126,7 +141,7 @@ def record(spark: SparkSession, silver: str, entries: list[tuple[str, object, in
         "mode",
         recorded.alias("recorded_at"),
     )
-    df.coalesce(1).write.mode("append").parquet(control_path(silver))
+    append_rows(silver, df)
 
 
 def upsert_marks(spark: SparkSession, silver: str, updates: DataFrame, mode: str | None = None) -> None:
@@ -162,15 +177,13 @@ def seed(spark: SparkSession, silver: str, state: DataFrame) -> None:
     """Import marks kept elsewhere (``entity, last_watermark``) as sequence 0,
     owned by no mode. NULL marks are kept as NULL."""
     init_control(spark, silver)
-    (
+    append_rows(
+        silver,
         state.select(
-            F.col("entity").cast("string"),
-            F.col("last_watermark").cast("timestamp"),
+            F.col("entity").cast("string").alias("entity"),
+            F.col("last_watermark").cast("timestamp").alias("last_watermark"),
             F.lit(0).cast("long").alias("load_seq"),
             F.lit(None).cast("string").alias("mode"),
             F.current_timestamp().alias("recorded_at"),
-        )
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(control_path(silver))
+        ),
     )

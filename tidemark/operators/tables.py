@@ -10,10 +10,18 @@ Before any write the incoming schema is checked against the table: new
 columns (and new nested struct fields) are allowed, names match without
 regard to case, and a changed type is refused. Parquet itself would accept a
 conflicting file and fail only on a later read.
+
+The table's merged schema is kept in ``<table>/_schema.json`` (hidden from
+Spark's listing by its leading underscore). It is widened before each batch
+is written, so it is always a superset of the data, and loads and readers use
+it instead of merging the footers of every file the table ever received.
+Tables without it are read with footer merging.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +29,7 @@ from pyspark.sql import types as T
 from tidemark.sources import fs
 
 BATCH_COLUMN = "ingest_batch"
+SCHEMA_FILE = "_schema.json"
 
 
 class SchemaConflict(ValueError):
@@ -35,18 +44,75 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return fs.has_files(spark, table)
 
 
+def schema_path(table: str) -> str:
+    return f"{table.rstrip('/')}/{SCHEMA_FILE}"
+
+
+def saved_table_schema(spark: SparkSession, table: str) -> T.StructType | None:
+    path = schema_path(table)
+    if not fs.exists(spark, path):
+        return None
+    return T.StructType.fromJson(json.loads(fs.read_text(spark, path)))
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """All rows of a silver table, schemas merged across batches, bookkeeping hidden."""
-    df = spark.read.option("mergeSchema", "true").parquet(table)
+    saved = saved_table_schema(spark, table)
+    if saved is not None:
+        df = spark.read.schema(saved).parquet(table)
+    else:
+        df = spark.read.option("mergeSchema", "true").parquet(table)
     return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
 
 
 def table_schema(spark: SparkSession, table: str) -> T.StructType | None:
+    saved = saved_table_schema(spark, table)
+    if saved is not None:
+        return saved
     if not table_exists(spark, table):
         return None
     return read_table(spark, table).schema
 
 
+def merge_schemas(base: T.StructType | None, extra: T.StructType | None) -> T.StructType | None:
+    """``base`` followed by the columns (and nested struct fields) only ``extra`` has.
+
+    Names match without regard to case; a changed type raises :class:`SchemaConflict`.
+    """
+    if base is None:
+        return None if extra is None else _nullable(extra)
+    if extra is None:
+        return base
+    check_compatible(base, extra)
+    return _merge_struct(base, extra)
+
+
+def _nullable(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+
+
+def _merge_struct(base: T.StructType, extra: T.StructType) -> T.StructType:
+    known = {f.name.lower(): f for f in extra.fields}
+    fields = []
+    for f in base.fields:
+        other = known.get(f.name.lower())
+        if other is not None and isinstance(f.dataType, T.StructType) and isinstance(other.dataType, T.StructType):
+            f = T.StructField(f.name, _merge_struct(f.dataType, other.dataType), True, f.metadata)
+        fields.append(f)
+    seen = {f.name.lower() for f in base.fields}
+    fields += [T.StructField(f.name, f.dataType, True, f.metadata) for f in extra.fields if f.name.lower() not in seen]
+    return T.StructType(fields)
+
+
+def widen_saved_schema(spark: SparkSession, table: str, incoming: T.StructType) -> T.StructType:
+    """Merge ``incoming`` into the table's saved schema and store it; return the result."""
+    current = table_schema(spark, table)
+    merged = merge_schemas(current, incoming)
+    if current is None or merged.json() != current.json() or saved_table_schema(spark, table) is None:
+        fs.write_text(spark, schema_path(table), merged.json())
+    return merged
+
+
 def _type_problems(path: str, target: T.DataType, incoming: T.DataType) -> list[str]:
     if isinstance(incoming, T.NullType) or target == incoming:
         return []
@@ -92,7 +158,12 @@ def align_names(df: DataFrame, target: T.StructType | None) -> DataFrame:
 
 
 def write_batch(df: DataFrame, table: str, batch: int) -> None:
-    """Write ``df`` as batch ``batch`` of ``table``, replacing an earlier attempt of the same batch."""
+    """Write ``df`` as batch ``batch`` of ``table``, replacing an earlier attempt of the same batch.
+
+    The table's saved schema is widened first, so readers never meet a
+    column the saved schema lacks.
+    """
+    widen_saved_schema(df.sparkSession, table, df.schema)
     df.write.mode("overwrite").parquet(batch_path(table, batch))
 
 
@@ -119,3 +190,4 @@ def replace_table(df: DataFrame, table: str) -> None:
         .partitionBy(BATCH_COLUMN)
         .parquet(table)
     )
+    fs.write_text(df.sparkSession, schema_path(table), _nullable(df.schema).json())

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.instants import EPOCH, instant_lit, utc_date
 from tidemark.operators import control
 from tidemark.operators.control import BATCH_MODE
-from tidemark.operators.tables import BATCH_COLUMN, check_compatible, read_table, table_schema, write_batch
+from tidemark.operators.tables import BATCH_COLUMN, check_compatible, read_table, widen_saved_schema, write_batch
 
 ARRIVAL = "arrival_date"
 MARK_AT_ARRIVAL = "mark_at_arrival"
@@ -131,7 +131,7 @@ def load_by_arrival(
     state = control.lookup(spark, silver, [entity])[entity]
     start = state.effective_mark
     target = f"{silver.rstrip('/')}/{entity}"
-    check_compatible(table_schema(spark, target), df.schema)
+    widen_saved_schema(spark, target, df.schema)
     marks = arrival_marks(df, changed, arrived, start)
     numbered = marks.withColumn(
         "load_seq", (F.row_number().over(Window.orderBy(ARRIVAL)) + F.lit(state.load_seq)).cast("long")
@@ -151,17 +151,15 @@ def load_by_arrival(
         .partitionBy(BATCH_COLUMN)
         .parquet(target)
     )
-    (
+    control.append_rows(
+        silver,
         numbered.select(
             F.lit(entity).alias("entity"),
             F.col("mark_after").alias("last_watermark"),
             "load_seq",
             F.lit(BATCH_MODE).alias("mode"),
             F.current_timestamp().alias("recorded_at"),
-        )
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(control.control_path(silver))
+        ),
     )
     return arrival_report(df, changed, arrived, start)
 

@@ -44,6 +44,7 @@ from tidemark.operators.tables import (
     SchemaConflict,
     align_names,
     check_compatible,
+    merge_schemas,
     read_table,
     table_exists,
     table_schema,
@@ -79,32 +80,6 @@ def save_schema(spark: SparkSession, silver: str, entity: str, schema: T.StructT
     fs.write_text(spark, _schema_file(silver, entity), schema.json())
 
 
-def merge_schemas(base: T.StructType | None, extra: T.StructType | None) -> T.StructType | None:
-    """``base`` followed by the columns (and nested struct fields) only ``extra`` has.
-
-    Names match without regard to case; a changed type raises :class:`SchemaConflict`.
-    """
-    if base is None:
-        return extra
-    if extra is None:
-        return base
-    check_compatible(base, extra)
-    return _merge_struct(base, extra)
-
-
-def _merge_struct(base: T.StructType, extra: T.StructType) -> T.StructType:
-    known = {f.name.lower(): f for f in extra.fields}
-    fields = []
-    for f in base.fields:
-        other = known.get(f.name.lower())
-        if other is not None and isinstance(f.dataType, T.StructType) and isinstance(other.dataType, T.StructType):
-            f = T.StructField(f.name, _merge_struct(f.dataType, other.dataType), True, f.metadata)
-        fields.append(f)
-    seen = {f.name.lower() for f in base.fields}
-    fields += [T.StructField(f.name, f.dataType, True, f.metadata) for f in extra.fields if f.name.lower() not in seen]
-    return T.StructType(fields)
-
-
 def infer_files_schema(spark: SparkSession, paths: list[str], fmt: str, options) -> T.StructType:
     """Schema merged over the given files (their footers, for Parquet)."""
     opts = reader_options(fmt, options, inferred=True)
