@@ -34,6 +34,8 @@ JOBS = {
     "ingestion_stamp": scans.ingestion_stamp,
     "customer_snapshot_diff": scans.customer_snapshot_diff,
     "late_rows_skipped": arrivals.late_rows_skipped,
+    "mark_vs_data_check": zone.mark_vs_data_check,
+    "daily_change_volume": profiles.daily_change_volume,
     "batch_stream_reconciliation": arrivals.batch_stream_reconciliation,
 }
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.instants import EPOCH, UTC, micros_to_instant
+from tidemark.functions.instants import EPOCH, UTC, instant_lit, micros_to_instant, utc_date
 from tidemark.operators import profile
 from tidemark.reports import CHANGE_FEEDS, export_table
 from tidemark.reports.history import _per_feed
@@ -70,3 +70,17 @@ def increment_stats(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def daily_change_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Dated changes per feed and UTC day of change, with deletes, for sizing backfill chunks."""
+
+    def per_day(df: DataFrame) -> DataFrame:
+        deleted = F.col("is_deleted") if "is_deleted" in df.columns else F.lit(False)
+        return (
+            df.filter(F.col("modified_at") > instant_lit(EPOCH))
+            .groupBy(utc_date("modified_at").alias("change_date"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(deleted, 1)).alias("deletes"))
+        )
+
+    return _per_feed(spark, root, per_day)

@@ -113,3 +113,31 @@ def custom_incremental_column(spark: SparkSession, root: str) -> DataFrame:
 def schema_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Whether each schema file makes its entity declared, inferred or failed."""
     return schemas.schema_resolution(export_table(spark, root, "schema_files"))
+
+
+def mark_vs_data_check(spark: SparkSession, root: str) -> DataFrame:
+    """Stored marks checked against the raw data they refer to.
+
+    status: 'never_loaded' (NULL mark), 'no_raw_folder' (the entity is not in
+    the listed raw zone), 'ahead_of_data' (the mark lies after the newest dated
+    change, so nothing will load until data passes it) or 'ok'.
+    """
+    present = entity_inventory(spark, root).select("entity", F.lit(True).alias("_present"))
+    latest = None
+    for e in CHANGE_FEEDS:
+        part = (
+            export_table(spark, root, e)
+            .filter(F.col("modified_at") > instant_lit(EPOCH))
+            .agg(F.max("modified_at").alias("latest_change"))
+            .select(F.lit(e).alias("entity"), "latest_change")
+        )
+        latest = part if latest is None else latest.unionByName(part)
+    marks = export_table(spark, root, "control_state").select("entity", F.col("last_watermark").alias("stored_mark"))
+    joined = marks.join(present, "entity", "left").join(latest, "entity", "left")
+    status = (
+        F.when(F.col("stored_mark").isNull(), F.lit("never_loaded"))
+        .when(F.col("_present").isNull(), F.lit("no_raw_folder"))
+        .when(F.col("stored_mark") > F.col("latest_change"), F.lit("ahead_of_data"))
+        .otherwise(F.lit("ok"))
+    )
+    return joined.select("entity", "stored_mark", "latest_change", status.alias("status"))
