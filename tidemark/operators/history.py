@@ -1,10 +1,11 @@
 """Reports over change histories: every row of a change-feed entity is one
 version of a source record, identified by ``(key, version)``.
 
-All of these shuffle at most once, on the record key, which is close to
-unique per record, so no group can hold a large share of the rows. Where a
+Every grouping aggregates map-side before its shuffle, so copies of a row or
+many versions of one record reach the shuffle as one row per task. Where a
 report is keyed by something that can be hot (a journal number, an account),
-rows are aggregated map-side before any shuffle or join.
+rows are counted per key before any join, and ordered comparisons within a
+record use range partitioning, which splits a hot record over several tasks.
 """
 
 from __future__ import annotations
@@ -75,24 +76,55 @@ def version_order_violations(
 ) -> DataFrame:
     """Versions whose change time is earlier than that of the version just before.
 
-    One shuffle: rows are hash-partitioned on ``key``; the de-duplication of
-    versions and the window over each record's versions both reuse it.
+    Copies are merged by a map-side partial aggregation on ``(key, version)``.
+    The distinct versions are then range-partitioned on ``(key, version)``,
+    which spreads even a record holding a large share of all versions over
+    several balanced tasks; each task compares neighbours in order, and the
+    first version of a task is compared with the last version of the
+    preceding non-empty task, taken from a table with one row per task.
+    Partition numbers are fixed by a checkpoint so both uses see the same
+    split. Without a checkpoint folder the comparison falls back to a window
+    per record.
     """
-    versions = (
-        df.select(key, version, changed)
-        .repartition(key)
-        .groupBy(key, version)
-        .agg(F.max(changed).alias(changed))
+    versions = df.groupBy(key, version).agg(F.max(changed).alias(changed))
+    if not _has_checkpoint_dir(df):
+        w = Window.partitionBy(key).orderBy(version)
+        return (
+            versions.withColumn("prev_row_version", F.lag(version).over(w))
+            .withColumn("prev_modified_at", F.lag(changed).over(w))
+            .filter(F.col(changed) < F.col("prev_modified_at"))
+            .select(key, version, changed, "prev_row_version", "prev_modified_at")
+        )
+    ranged = (
+        versions.repartitionByRange(F.col(key), F.col(version))
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-    w = Window.partitionBy(key).orderBy(version)
+    within = Window.partitionBy("_part").orderBy(key, version)
+    row = F.struct(F.col(key).alias("k"), F.col(version).alias("v"), F.col(changed).alias("c"))
+    lasts = ranged.groupBy("_part").agg(F.max_by(row, F.struct(key, version)).alias("_last"))
+    # One row per task: the last version of the preceding non-empty task.
+    carried = lasts.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carry"))
+    prev = F.lag(row).over(within)
+    pred = F.coalesce(prev, F.col("_carry"))
     return (
-        versions.withColumn("prev_row_version", F.lag(version).over(w))
-        .withColumn("prev_modified_at", F.lag(changed).over(w))
-        .filter(F.col(changed) < F.col("prev_modified_at"))
-        .select(key, version, changed, "prev_row_version", "prev_modified_at")
+        ranged.join(F.broadcast(carried), "_part", "left")
+        .withColumn("_pred", pred)
+        .filter((F.col("_pred.k") == F.col(key)) & (F.col(changed) < F.col("_pred.c")))
+        .select(
+            key,
+            version,
+            changed,
+            F.col("_pred.v").alias("prev_row_version"),
+            F.col("_pred.c").alias("prev_modified_at"),
+        )
     )
 
 
+def _has_checkpoint_dir(df: DataFrame) -> bool:
+    return df.sparkSession.sparkContext.getCheckpointDir() is not None
+
+
 def unselectable_reason(changed: str = CHANGED) -> Column:
     """'null' or 'pre_epoch' for change times no mark-based load can select, else NULL."""
     c = F.col(changed)

@@ -11,10 +11,13 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str, ignore: tuple[s
 
     ``change_type`` is 'added', 'removed' or 'changed'; ``changed_columns``
     lists, in table order, the columns whose values differ (NULL equals NULL,
-    text compares exactly), NULL for added and removed keys. One full outer
-    join on the key, which is unique within an export, so no key can be hot.
+    text compares exactly), NULL for added and removed keys. Exact copies
+    within an export are merged first (map-side), then one full outer join on
+    the key, which is unique within an export.
     """
     compared = [c for c in before.columns if c != key and c not in ignore]
+    before = before.select(key, *compared).dropDuplicates()
+    after = after.select(key, *compared).dropDuplicates()
     b = before.select(F.col(key), F.struct(*compared).alias("_b"))
     a = after.select(F.col(key), F.struct(*compared).alias("_a"))
     joined = b.join(a, key, "full_outer")

@@ -14,8 +14,10 @@ which needs no row-by-row loop. The plan is two aggregations and a join:
    start mark (map-side partial aggregation; one row per day);
 2. a running maximum over the days (a window over a table with one row per
    calendar day, which stays small: about 365 rows per year of history);
-3. a broadcast of that day table back onto the rows, giving every row the
-   mark it met and whether it loads.
+3. a join of that day table back onto the rows, giving every row the mark it
+   met and whether it loads. No broadcast is forced: adaptive execution sees
+   the day table's measured size after its stage and broadcasts it when it is
+   under the broadcast threshold, and shuffles both sides otherwise.
 
 From the annotated rows come the per-arrival report, the list of rows the
 daily load skips, a batch-versus-stream reconciliation and a repair that
@@ -65,7 +67,7 @@ def annotate_arrivals(
     marks = arrival_marks(df, changed, arrived, start).select(ARRIVAL, F.col("mark_before").alias(MARK_AT_ARRIVAL))
     return (
         df.withColumn(ARRIVAL, utc_date(arrived))
-        .join(F.broadcast(marks), ARRIVAL)
+        .join(marks, ARRIVAL)
         .withColumn(LOADS, F.coalesce(F.col(changed) > F.col(MARK_AT_ARRIVAL), F.lit(False)))
     )
 
@@ -139,7 +141,7 @@ def load_by_arrival(
     loaded = (
         annotate_arrivals(df, changed, arrived, start)
         .filter(F.col(LOADS))
-        .join(F.broadcast(numbered.select(ARRIVAL, F.col("load_seq").alias(BATCH_COLUMN))), ARRIVAL)
+        .join(numbered.select(ARRIVAL, F.col("load_seq").alias(BATCH_COLUMN)), ARRIVAL)
         .drop(ARRIVAL, MARK_AT_ARRIVAL, LOADS)
     )
     # Range-partition on (batch, row hash): a day holding a large share of the
@@ -169,11 +171,12 @@ def missing_versions(
 ) -> DataFrame:
     """Dated raw versions that silver lacks, each once.
 
-    ``dropDuplicates`` and the anti-join share one hash partitioning on the
-    version identifiers, so the raw side is shuffled once.
+    Both sides are reduced to distinct version identifiers by map-side partial
+    aggregation before the anti-join, so copies of a version never pile up in
+    one task; both aggregations and the join share one hash partitioning.
     """
     dated = raw.filter(F.col(changed) > instant_lit(EPOCH)).dropDuplicates(list(ids))
-    return dated.join(silver.select(*ids), list(ids), "left_anti")
+    return dated.join(silver.select(*ids).distinct(), list(ids), "left_anti")
 
 
 def repair_missing_versions(
