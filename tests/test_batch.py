@@ -126,3 +126,17 @@ def test_a_second_run_on_the_same_root_is_refused(spark, workdir):
         with pytest.raises(ConcurrentRunError):
             load_incremental(spark, raw, silver)
     assert load_incremental(spark, raw, silver).collect()[0].status == "loaded"
+
+
+def test_parallel_entity_loads_match_serial(spark, workdir):
+    raw = f"{workdir}/raw"
+    for e in ("a", "b", "c", "d"):
+        _rows(spark, [(i, e, f"2024-01-{i:02d} 00:00:00") for i in range(1, 9)]).write.parquet(f"{raw}/{e}")
+    serial = {r.entity: (r.status, r.rows_loaded) for r in load_incremental(spark, raw, f"{workdir}/s1").collect()}
+    parallel = {
+        r.entity: (r.status, r.rows_loaded)
+        for r in load_incremental(spark, raw, f"{workdir}/s2", max_parallel=4).collect()
+    }
+    assert serial == parallel == {e: ("loaded", 8) for e in "abcd"}
+    marks = control.lookup(spark, f"{workdir}/s2", list("abcd"))
+    assert {m.load_seq for m in marks.values()} == {1}

@@ -19,6 +19,7 @@ log holds.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -77,15 +78,21 @@ def init_control(spark: SparkSession, silver: str) -> str:
     return path
 
 
+# Appends from concurrent entity loads in one process take turns: two Spark
+# jobs committing into the same output folder would share its temporary area.
+_APPEND_LOCK = threading.Lock()
+
+
 def append_rows(silver: str, rows: DataFrame) -> None:
     """Append control rows (all :data:`CONTROL_SCHEMA` columns), one file per entity."""
-    (
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in CONTROL_SCHEMA.fields])
-        .repartition("entity")
-        .write.mode("append")
-        .partitionBy("entity")
-        .parquet(control_path(silver))
-    )
+    with _APPEND_LOCK:
+        (
+            rows.select(*[F.col(f.name).cast(f.dataType) for f in CONTROL_SCHEMA.fields])
+            .repartition("entity")
+            .write.mode("append")
+            .partitionBy("entity")
+            .parquet(control_path(silver))
+        )
 
 
 def control_log(spark: SparkSession, silver: str) -> DataFrame:

@@ -36,7 +36,17 @@ from tidemark.operators import control
 from tidemark.operators.control import BATCH_MODE, STREAM_MODE, MarkState
 from tidemark.operators.guard import run_lock
 from tidemark.operators.tables import align_names, check_compatible, replace_table, table_schema, write_batch
-from tidemark.plans.outcome import EMPTY, FAILED, LOADED, REFUSED, Outcome, report_frame, short_error, write_report
+from tidemark.plans.outcome import (
+    EMPTY,
+    FAILED,
+    LOADED,
+    REFUSED,
+    Outcome,
+    report_frame,
+    run_each,
+    short_error,
+    write_report,
+)
 from tidemark.sources import DECLARED, FAILED as SCHEMA_FAILED, entity_path, list_entities, read_entity, resolve_schema
 
 # Change column that batch mode reads unless an entity is configured otherwise.
@@ -169,11 +179,14 @@ def load_incremental(
     until=None,
     after_write: Callable[[str], None] | None = None,
     lock: bool = True,
+    max_parallel: int = 1,
 ) -> DataFrame:
     """Batch-load every entity of ``raw`` (or the given ones) into ``silver``.
 
     Returns the run report ``entity, status, rows_loaded, old_watermark,
     new_watermark, error, ...`` and appends it to ``<silver>/_load_reports``.
+    With ``max_parallel`` > 1, up to that many entities load at once; each
+    writes its own table, and their mark commits take turns.
     """
     names = list_entities(spark, raw) if entities is None else list(entities)
     specs = dict(specs or {})
@@ -181,8 +194,9 @@ def load_incremental(
     def run() -> DataFrame:
         control.init_control(spark, silver)
         states = control.lookup(spark, silver, names)
-        outcomes = [
-            load_entity(
+        outcomes = run_each(
+            names,
+            lambda name: load_entity(
                 spark,
                 raw,
                 silver,
@@ -190,9 +204,9 @@ def load_incremental(
                 states[name],
                 until=until,
                 after_write=after_write,
-            )
-            for name in names
-        ]
+            ),
+            max_parallel,
+        )
         report = report_frame(spark, outcomes)
         write_report(spark, silver, report)
         return report

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -80,6 +81,15 @@ def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     )
 
 
+def run_each(names: list[str], work, max_parallel: int = 1) -> list:
+    """``work(name)`` for every name, in order of ``names``; with ``max_parallel`` > 1
+    the calls run on a thread pool so their Spark jobs share the cluster."""
+    if max_parallel <= 1 or len(names) <= 1:
+        return [work(n) for n in names]
+    with ThreadPoolExecutor(max_workers=max_parallel, thread_name_prefix="tidemark-entity") as pool:
+        return list(pool.map(work, names))
+
+
 def write_report(spark: SparkSession, silver: str, report: DataFrame) -> str:
     """Append a run's report to ``<silver>/_load_reports`` and return the run id."""
     run_id = uuid.uuid4().hex

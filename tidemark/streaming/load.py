@@ -51,7 +51,17 @@ from tidemark.operators.tables import (
     write_batch,
 )
 from tidemark.plans.batch import EntitySpec
-from tidemark.plans.outcome import EMPTY, FAILED, LOADED, REFUSED, Outcome, report_frame, short_error, write_report
+from tidemark.plans.outcome import (
+    EMPTY,
+    FAILED,
+    LOADED,
+    REFUSED,
+    Outcome,
+    report_frame,
+    run_each,
+    short_error,
+    write_report,
+)
 from tidemark.sources import DECLARED, FAILED as SCHEMA_FAILED, fs, list_entities, resolve_schema
 from tidemark.sources.entity import reader_options
 
@@ -247,16 +257,21 @@ def stream_load(
     clock=None,
     max_files_per_trigger: int | None = None,
     lock: bool = True,
+    max_parallel: int = 1,
 ) -> DataFrame:
-    """Stream-load every entity of ``raw`` (or the given ones) once and report each."""
+    """Stream-load every entity of ``raw`` (or the given ones) once and report each.
+
+    With ``max_parallel`` > 1, up to that many entity streams run at once.
+    """
     names = list_entities(spark, raw) if entities is None else list(entities)
     specs = dict(specs or {})
 
     def run() -> DataFrame:
         control.init_control(spark, silver)
         states = control.lookup(spark, silver, names)
-        outcomes = [
-            stream_entity(
+        outcomes = run_each(
+            names,
+            lambda name: stream_entity(
                 spark,
                 raw,
                 silver,
@@ -264,9 +279,9 @@ def stream_load(
                 states[name],
                 clock=clock,
                 max_files_per_trigger=max_files_per_trigger,
-            )
-            for name in names
-        ]
+            ),
+            max_parallel,
+        )
         report = report_frame(spark, outcomes)
         write_report(spark, silver, report)
         return report
