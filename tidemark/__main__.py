@@ -1,8 +1,9 @@
-"""Command-line entry for spark-submit jobs.
+"""Command-line entry for load jobs.
 
-    spark-submit -m tidemark batch  --raw s3a://lake/raw --silver s3a://lake/silver
-    spark-submit -m tidemark stream --raw s3a://lake/raw --silver s3a://lake/silver
-    spark-submit -m tidemark config --raw ... --silver ... --config s3a://lake/entity_config --as-of 2024-06-01T00:00:00Z
+    python -m tidemark batch  --raw s3a://lake/raw --silver s3a://lake/silver
+    python -m tidemark stream --raw s3a://lake/raw --silver s3a://lake/silver
+    python -m tidemark config --raw ... --silver ... --config s3a://lake/entity_config --as-of 2024-06-01T00:00:00Z
+    spark-submit --py-files tidemark.zip tidemark/__main__.py batch --raw ... --silver ...
 
 Each command prints the run report and exits non-zero when an entity failed,
 so a scheduler can alert and retry; retries are safe by construction.
