@@ -140,3 +140,14 @@ def test_parallel_entity_loads_match_serial(spark, workdir):
     assert serial == parallel == {e: ("loaded", 8) for e in "abcd"}
     marks = control.lookup(spark, f"{workdir}/s2", list("abcd"))
     assert {m.load_seq for m in marks.values()} == {1}
+
+
+def test_schema_folder_is_resolved_in_one_job(spark, workdir):
+    from tidemark.sources import schema_files, schema_resolution
+
+    raw = f"{workdir}/raw"
+    fs.write_text(spark, f"{raw}/schemas/ev_schema.json", ONE_LINE)
+    fs.write_text(spark, f"{raw}/schemas/o'brien_schema.json", '{"type":"struct","fields":[]}')
+    fs.write_text(spark, f"{raw}/schemas/bad_schema.json", "{not json")
+    got = {(r.entity, r.schema_source, r.declared_columns) for r in schema_resolution(schema_files(spark, raw)).collect()}
+    assert got == {("ev", "declared", 2), ("o'brien", "inferred", 0), ("bad", "failed", 0)}

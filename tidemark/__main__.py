@@ -49,7 +49,9 @@ def main(argv: list[str] | None = None) -> int:
     else:
         as_of = args.as_of or datetime.now(timezone.utc).isoformat()
         config = spark.read.parquet(args.config)
-        report = config_driven_load(spark, args.raw, args.silver, config, as_of, config_out=args.config_out)
+        report = config_driven_load(
+            spark, args.raw, args.silver, config, as_of, config_out=args.config_out, max_parallel=args.parallel
+        )
     rows = report.collect()
     report.show(len(rows) or 1, truncate=False)
     return 1 if any(r["status"] == "failed" for r in rows) else 0

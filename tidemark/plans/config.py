@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.instants import instant_lit, instant_to_micros, utc_date
+from tidemark.functions.instants import instant_lit, utc_date
 from tidemark.operators import control
 from tidemark.plans.batch import EntitySpec, full_load_entity, load_entity
-from tidemark.plans.outcome import MISSING, Outcome
+from tidemark.plans.outcome import MISSING, Outcome, run_each
 from tidemark.sources import fs
 from tidemark.sources.listing import list_entities
 
@@ -98,6 +98,7 @@ def config_driven_load(
     as_of,
     *,
     config_out: str | None = None,
+    max_parallel: int = 1,
 ) -> DataFrame:
     """Load the active, due entities as configured and report each.
 
@@ -106,28 +107,32 @@ def config_driven_load(
     ``last_processed_timestamp = as_of`` in the configuration written to
     ``config_out`` (when given). A configured entity without a raw folder is
     reported as 'missing'; a failing one as 'failed'; the others still load.
+    With ``max_parallel`` > 1, up to that many entities load at once.
     """
     selected = due_entities(config, as_of).collect()
     present = set(list_entities(spark, raw))
     names = [r["entity_name"] for r in selected]
     states = control.lookup(spark, silver, names)
-    rows, loaded = [], []
-    for r in selected:
-        name = r["entity_name"]
+    by_name = {r["entity_name"]: r for r in selected}
+
+    def load(name: str) -> tuple:
+        r = by_name[name]
         target = f"{r['target_schema']}/{r['target_table']}"
         incremental = bool(r["incremental_load"])
         load_type = "incremental" if incremental else "full"
+        path = f"{silver.rstrip('/')}/{target}"
         if name not in present:
             out = Outcome(name, MISSING)
         elif incremental:
-            spec = EntitySpec(name, field=r["incremental_field"] or "modified_at", target=f"{silver.rstrip('/')}/{target}")
+            spec = EntitySpec(name, field=r["incremental_field"] or "modified_at", target=path)
             out = load_entity(spark, raw, silver, spec, states[name])
         else:
-            spec = EntitySpec(name, source=_full_load_source(spark, raw, name), target=f"{silver.rstrip('/')}/{target}")
+            spec = EntitySpec(name, source=_full_load_source(spark, raw, name), target=path)
             out = full_load_entity(spark, raw, silver, spec)
-        if out.status == "loaded":
-            loaded.append(name)
-        rows.append((name, target, load_type, out.status, int(out.rows_loaded if out.status == "loaded" else 0)))
+        return (name, target, load_type, out.status, int(out.rows_loaded if out.status == "loaded" else 0))
+
+    rows = run_each(names, load, max_parallel)
+    loaded = [row[0] for row in rows if row[3] == "loaded"]
     report = spark.createDataFrame(
         rows, "entity_name string, target string, load_type string, status string, rows_loaded long"
     )
@@ -137,7 +142,3 @@ def config_driven_load(
         )
         config.withColumn("last_processed_timestamp", stamped).write.mode("overwrite").parquet(config_out)
     return report
-
-
-def as_of_micros(as_of) -> int:
-    return instant_to_micros(as_of)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The ERP change-feed entities: every row is a version of a source record.
 CHANGE_FEEDS = ("ledger_entries", "journal_lines", "journal_headers")
@@ -25,6 +26,15 @@ def export_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def per_feed(spark: SparkSession, root: str, build, entities=CHANGE_FEEDS) -> DataFrame:
+    """``build`` applied to each entity's table, tagged with an ``entity`` column and unioned."""
+    parts = [build(export_table(spark, root, e)).select(F.lit(e).alias("entity"), "*") for e in entities]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def reference_sql(name: str) -> str:
     """The reference SQL of job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import arrivals
-from tidemark.reports import CHANGE_FEEDS, export_table
+from tidemark.reports import export_table, per_feed
 
 
 def late_rows_skipped(spark: SparkSession, root: str) -> DataFrame:
@@ -18,11 +18,7 @@ def late_rows_skipped(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_stream_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per change feed: rows the stream and the daily batch put into silver, and why they differ."""
-    parts = [arrivals.reconcile(export_table(spark, root, e)).select(F.lit(e).alias("entity"), "*") for e in CHANGE_FEEDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return per_feed(spark, root, arrivals.reconcile)
 
 
 def arrival_report(spark: SparkSession, root: str) -> DataFrame:

@@ -10,20 +10,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.instants import UTC
 from tidemark.operators import history
-from tidemark.reports import CHANGE_FEEDS, export_table
+from tidemark.reports import export_table, per_feed
 
 # Instant at which point_in_time_snapshot reconstructs the journal headers.
 HEADERS_AS_OF = datetime(2024, 4, 1, tzinfo=UTC)
 
 
-def _per_feed(spark: SparkSession, root: str, build, entities=CHANGE_FEEDS) -> DataFrame:
-    parts = [build(export_table(spark, root, e)).select(F.lit(e).alias("entity"), "*") for e in entities]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def current_state_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Latest version of every ledger record, deleted records left out."""
     return history.current_state(export_table(spark, root, "ledger_entries"))
@@ -36,17 +28,17 @@ def point_in_time_snapshot(spark: SparkSession, root: str, as_of=HEADERS_AS_OF)
 
 def exact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows delivered more than once, identical in every column, per change feed."""
-    return _per_feed(spark, root, history.exact_duplicates)
+    return per_feed(spark, root, history.exact_duplicates)
 
 
 def version_order_check(spark: SparkSession, root: str) -> DataFrame:
     """Versions whose change time goes backwards as the version number rises."""
-    return _per_feed(spark, root, history.version_order_violations)
+    return per_feed(spark, root, history.version_order_violations)
 
 
 def change_time_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rows no mark-based load can select (NULL or pre-epoch change time), with the reason."""
-    return _per_feed(
+    return per_feed(
         spark,
         root,
         lambda df: history.unselectable_rows(df).select("rec_id", "row_version", "modified_at", "landed_at", "reason"),
@@ -61,7 +53,7 @@ def write_quarantine(rows: DataFrame, out: str) -> None:
 def orphan_journal_references(spark: SparkSession, root: str) -> DataFrame:
     """Journal numbers used by lines and ledger entries that no journal header has."""
     headers = export_table(spark, root, "journal_headers")
-    return _per_feed(
+    return per_feed(
         spark,
         root,
         lambda df: history.orphan_references(df, headers, "journal_num"),

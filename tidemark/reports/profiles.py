@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.instants import EPOCH, UTC, instant_lit, micros_to_instant, utc_date
 from tidemark.operators import profile
-from tidemark.reports import CHANGE_FEEDS, export_table
-from tidemark.reports.history import _per_feed
+from tidemark.reports import CHANGE_FEEDS, export_table, per_feed
 
 # Instant at which entity_freshness measures the age of each feed.
 FRESHNESS_AS_OF = datetime(2024, 10, 1, tzinfo=UTC)
@@ -21,12 +20,12 @@ HOT_ACCOUNT_SHARE = 0.05
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and column: rows, NULL rows, and when the column first carries values."""
-    return _per_feed(spark, root, profile.column_profile)
+    return per_feed(spark, root, profile.column_profile)
 
 
 def approx_distinct_records(spark: SparkSession, root: str) -> DataFrame:
     """Rows and approximate distinct records per feed and company."""
-    return _per_feed(spark, root, lambda df: profile.approx_distinct(df, ["company"], "rec_id"))
+    return per_feed(spark, root, lambda df: profile.approx_distinct(df, ["company"], "rec_id"))
 
 
 def hot_account_detection(spark: SparkSession, root: str, min_share: float = HOT_ACCOUNT_SHARE) -> DataFrame:
@@ -36,17 +35,17 @@ def hot_account_detection(spark: SparkSession, root: str, min_share: float = HOT
 
 def landing_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50/p90/p99 of seconds from change to landing, per feed."""
-    return _per_feed(spark, root, profile.lag_quantiles)
+    return per_feed(spark, root, profile.lag_quantiles)
 
 
 def currency_code_check(spark: SparkSession, root: str) -> DataFrame:
     """Currency values that are not clean three-letter codes, per feed."""
-    return _per_feed(spark, root, profile.unclean_codes, entities=("ledger_entries", "journal_lines"))
+    return per_feed(spark, root, profile.unclean_codes, entities=("ledger_entries", "journal_lines"))
 
 
 def entity_freshness(spark: SparkSession, root: str, as_of=FRESHNESS_AS_OF) -> DataFrame:
     """Latest change and landing per feed, and the change's age in hours at ``as_of``."""
-    return _per_feed(spark, root, lambda df: profile.freshness(df, as_of))
+    return per_feed(spark, root, lambda df: profile.freshness(df, as_of))
 
 
 def stored_marks(spark: SparkSession, root: str) -> dict[str, datetime]:
@@ -83,4 +82,4 @@ def daily_change_volume(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(deleted, 1)).alias("deletes"))
         )
 
-    return _per_feed(spark, root, per_day)
+    return per_feed(spark, root, per_day)

@@ -21,6 +21,7 @@ from tidemark.sources.schemas import (
     resolve_schema,
     resolve_text,
     schema_file_path,
+    schema_files,
     schema_resolution,
 )
 
@@ -42,6 +43,7 @@ __all__ = [
     "resolve_schema",
     "resolve_text",
     "schema_file_path",
+    "schema_files",
     "schema_resolution",
     "slot_files",
     "stale_files",

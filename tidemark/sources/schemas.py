@@ -92,6 +92,16 @@ def _resolve_contents(contents: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"schema_source": sources, "declared_columns": pd.Series(counts, dtype="int32")})
 
 
+def schema_files(spark: SparkSession, raw: str) -> DataFrame:
+    """The schema folder of a raw zone as ``(entity, path, content)``, one row per file."""
+    name = F.col("_metadata.file_name")
+    return spark.read.text(f"{raw.rstrip('/')}/{SCHEMA_FOLDER}/*_schema.json", wholetext=True).select(
+        F.regexp_extract(name, r"^(.*)_schema\.json$", 1).alias("entity"),
+        F.concat(F.lit(f"{SCHEMA_FOLDER}/"), name).alias("path"),
+        F.col("value").alias("content"),
+    )
+
+
 def schema_resolution(schema_files: DataFrame) -> DataFrame:
     """Resolve many schema files at once.
 
