@@ -54,3 +54,13 @@ def test_old_files_are_read_and_modes_do_not_mix(spark, workdir):
     spark.createDataFrame([(1,)], "id long").withColumn("modified_at", F.current_timestamp()).write.parquet(f"{raw}/b")
     load_incremental(spark, raw, silver, ["b"])
     assert stream_load(spark, raw, silver, ["b"]).collect()[0].status == "refused"
+
+
+def test_entity_names_that_need_escaping(spark, workdir):
+    raw = f"{workdir}/raw"
+    names = ["o'brien adj", "pct%20x", "br[a]ce{s}"]
+    for name in names:
+        spark.range(3).withColumn("modified_at", F.current_timestamp()).write.parquet(f"{raw}/{name}")
+    streamed = {r.entity: r.rows_loaded for r in stream_load(spark, raw, f"{workdir}/s").collect()}
+    batched = {r.entity: r.rows_loaded for r in load_incremental(spark, raw, f"{workdir}/b").collect()}
+    assert streamed == batched == {n: 3 for n in names}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,18 @@ FORMAT_DEFAULTS: dict[str, dict[str, str]] = {
 }
 
 
+def escape_glob(text: str) -> str:
+    """``text`` with Hadoop glob characters escaped, so readers take it literally."""
+    return _GLOB_CHARS.sub(r"\\\1", text)
+
+
+_GLOB_CHARS = re.compile(r"([*?\[\]{}\\])")
+
+
 def entity_path(raw: str, entity: str) -> str:
-    return f"{raw.rstrip('/')}/{entity}"
+    """The entity folder as a reader path: Spark's readers expand glob
+    patterns, so characters such as ``[`` or ``{`` in a folder name are escaped."""
+    return f"{raw.rstrip('/')}/{escape_glob(entity)}"
 
 
 def reader_options(fmt: str, options: Mapping[str, str] | None = None, *, inferred: bool) -> dict[str, str]:

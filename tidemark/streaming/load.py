@@ -29,7 +29,6 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +62,7 @@ from tidemark.plans.outcome import (
     write_report,
 )
 from tidemark.sources import DECLARED, FAILED as SCHEMA_FAILED, fs, list_entities, resolve_schema
-from tidemark.sources.entity import reader_options
+from tidemark.sources.entity import escape_glob, reader_options
 
 CHECKPOINTS = "_checkpoints"
 
@@ -123,8 +122,9 @@ _LISTING_OPTIONS = {"maxFileAge", "maxFilesPerTrigger", "recursiveFileLookup", "
 DEFAULT_MAX_FILES_PER_TRIGGER = 20_000
 
 
-def _file_path(uri: str) -> str:
-    return unquote(uri)
+def _file_path(path: str) -> str:
+    """A listed file path as a reader argument, read literally."""
+    return escape_glob(path)
 
 
 def stream_entity(
@@ -187,7 +187,9 @@ def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger
     counts: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(_file_path(r["_file"]) for r in batch.collect())
+        # A source path with escaped glob characters can list a file more than
+        # once; every file is read once.
+        paths = sorted({_file_path(r["_file"]) for r in batch.collect()})
         if not paths:
             return
         schema = declared
