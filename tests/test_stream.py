@@ -64,3 +64,16 @@ def test_entity_names_that_need_escaping(spark, workdir):
     streamed = {r.entity: r.rows_loaded for r in stream_load(spark, raw, f"{workdir}/s").collect()}
     batched = {r.entity: r.rows_loaded for r in load_incremental(spark, raw, f"{workdir}/b").collect()}
     assert streamed == batched == {n: 3 for n in names}
+
+
+def test_a_micro_batch_replayed_after_a_crash_is_written_once(spark, workdir):
+    raw, silver = f"{workdir}/raw", f"{workdir}/silver"
+    _part(spark, [1, 2, 3]).write.parquet(f"{raw}/ev")
+    assert stream_load(spark, raw, silver).collect()[0].rows_loaded == 3
+    # Losing the commit marker is what a crash between the sink write and the
+    # checkpoint commit leaves behind: the next run replays that micro-batch.
+    commits = f"{workdir}/silver/_checkpoints/ev/data/commits"
+    assert fs.delete(spark, f"{commits}/0")
+    replay = stream_load(spark, raw, silver).collect()[0]
+    assert replay.rows_loaded == 3
+    assert sorted(r.id for r in read_table(spark, f"{silver}/ev").collect()) == [1, 2, 3]

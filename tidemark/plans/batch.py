@@ -42,6 +42,7 @@ from tidemark.plans.outcome import (
     LOADED,
     REFUSED,
     Outcome,
+    observation_name,
     report_frame,
     run_each,
     short_error,
@@ -138,7 +139,7 @@ def load_entity(
             out.status, out.new_watermark = EMPTY, old
             return out
         dtype = field_type(inc, spec.field)
-        obs = Observation(f"increment_{state.next_seq}")
+        obs = Observation(observation_name("increment", spec.name, state.next_seq))
         observed = inc.observe(
             obs, F.count(F.lit(1)).alias("rows"), F.max(micros_of(spec.field, dtype)).alias("mark")
         )
@@ -160,7 +161,7 @@ def full_load_entity(spark: SparkSession, raw: str, silver: str, spec: EntitySpe
     out = Outcome(spec.name, FAILED, target=target)
     try:
         source = read_source(spark, raw, spec)
-        obs = Observation(f"full_{spec.name}")
+        obs = Observation(observation_name("full", spec.name))
         replace_table(source.observe(obs, F.count(F.lit(1)).alias("rows")), target)
         rows = int(obs.get["rows"])
         out.status, out.rows_loaded = (LOADED if rows else EMPTY), rows

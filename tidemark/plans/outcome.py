@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -42,6 +43,13 @@ _ROW_SCHEMA = (
 )
 
 
+def observation_name(*parts) -> str:
+    """A unique name for an ``Observation``: entities load concurrently, and
+    two observations with one name would be mixed up."""
+    text = "_".join(str(p) for p in parts)
+    return re.sub(r"\W", "_", text) + "_" + uuid.uuid4().hex[:12]
+
+
 def short_error(exc: Exception) -> str:
     """First line of an error, with its type, for the report."""
     text = str(exc).strip().splitlines()

@@ -56,6 +56,7 @@ from tidemark.plans.outcome import (
     LOADED,
     REFUSED,
     Outcome,
+    observation_name,
     report_frame,
     run_each,
     short_error,
@@ -145,6 +146,7 @@ def stream_entity(
     if state.mode == BATCH_MODE:
         out.status, out.error = REFUSED, "entity is loaded in batch mode"
         return out
+    counts: list[int] = []
     try:
         declared = spec.schema
         if declared is None:
@@ -153,7 +155,7 @@ def stream_entity(
                 raise ValueError(f"schema file of {spec.name} is malformed: {resolution.error}")
             declared = resolution.schema if resolution.source == DECLARED else None
         before = saved_schema(spark, silver, spec.name)
-        counts = _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger)
+        _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger, counts)
         run_time = to_instant(clock) if clock is not None else datetime.now(UTC)
         control.record(spark, silver, [(spec.name, run_time, state.next_seq, STREAM_MODE)])
         rows = int(sum(counts))
@@ -163,11 +165,14 @@ def stream_entity(
             out.added_columns = new_columns(before, saved_schema(spark, silver, spec.name)) if before else []
         out.audited_rows = audit(spark, target, previous)
     except Exception as exc:
-        out.status, out.error = FAILED, short_error(exc)
+        # Micro-batches committed before the failure stay written (the
+        # checkpoint will not replay them), so they are reported.
+        out.status, out.error, out.rows_loaded = FAILED, short_error(exc), int(sum(counts))
     return out
 
 
-def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger) -> list[int]:
+def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger, counts: list[int]) -> None:
+    """Drain the entity's new files into silver; each micro-batch appends its row count to ``counts``."""
     source = spec.source_path(raw)
     target = spec.target_path(silver)
     opts = reader_options(spec.fmt, spec.options, inferred=False)
@@ -184,7 +189,6 @@ def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger
     )
     read_opts = reader_options(spec.fmt, spec.options, inferred=False)
     read_opts.pop("recursiveFileLookup", None)
-    counts: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A source path with escaped glob characters can list a file more than
@@ -206,7 +210,7 @@ def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger
         data = stamp(data, clock)
         existing = table_schema(spark, target)
         check_compatible(existing, data.schema)
-        obs = Observation(f"stream_{batch_id}")
+        obs = Observation(observation_name("stream", spec.name, batch_id))
         observed = align_names(data, existing).observe(obs, F.count(F.lit(1)).alias("rows"))
         write_batch(observed, target, batch_id)
         counts.append(int(obs.get["rows"]))
@@ -220,7 +224,6 @@ def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return counts
 
 
 def unloaded_columns(spark: SparkSession, source: str, target: str, fmt: str = "parquet", options=None) -> list[str]:
