@@ -10,6 +10,7 @@ from tidemark.plans.batch import (
     read_source,
 )
 from tidemark.plans.outcome import EMPTY, FAILED, LOADED, MISSING, REFUSED, Outcome, read_reports, report_frame
+from tidemark.plans.quarantine import quarantine_change_times, read_quarantine
 
 __all__ = [
     "DEFAULT_FIELD",
@@ -24,6 +25,8 @@ __all__ = [
     "increment",
     "load_entity",
     "load_incremental",
+    "quarantine_change_times",
+    "read_quarantine",
     "read_reports",
     "read_source",
     "report_frame",
