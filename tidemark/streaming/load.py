@@ -116,7 +116,17 @@ _BINARY_FILE_SCHEMA = T.StructType(
 )
 
 # Options of the file listing stream (the data reader takes the others).
-_LISTING_OPTIONS = {"maxFileAge", "maxFilesPerTrigger", "recursiveFileLookup", "pathGlobFilter", "latestFirst"}
+# ``cleanSource`` with ``sourceArchiveDir`` lets Spark archive loaded files,
+# which keeps the folder each run lists from growing with history.
+_LISTING_OPTIONS = {
+    "maxFileAge",
+    "maxFilesPerTrigger",
+    "recursiveFileLookup",
+    "pathGlobFilter",
+    "latestFirst",
+    "cleanSource",
+    "sourceArchiveDir",
+}
 
 # Upper bound on files per micro-batch, which bounds the file list each
 # micro-batch handles on the driver (the stream source keeps one anyway).
