@@ -38,3 +38,22 @@ def test_version_order_with_a_hot_record_matches_brute_force(spark):
             if pm is not None and m is not None and m < pm:
                 expected.append((rec, v, pv))
     assert got == sorted(expected)
+
+
+def test_odd_column_names(spark):
+    from tidemark.operators import profile
+
+    # made-up rows whose column names contain a dot, a quote and a space
+    df = spark.createDataFrame(
+        [(1, 1, "x", None), (1, 1, "x", None), (1, 2, None, "y")], "rec_id long, row_version long, `a.b` string, `it's b` string"
+    ).withColumn("landed_at", history_ts())
+    assert sorted(tuple(r) for r in history.exact_duplicates(df).collect()) == [(1, 1, 2)]
+    assert [r["a.b"] for r in history.latest_versions(df).collect()] == [None]
+    got = {r.column_name: r.null_rows for r in profile.column_profile(df).collect()}
+    assert got == {"rec_id": 0, "row_version": 0, "a.b": 1, "it's b": 2, "landed_at": 0}
+
+
+def history_ts():
+    from pyspark.sql import functions as F
+
+    return F.timestamp_seconds(F.lit(1_700_000_000))

@@ -3,6 +3,7 @@
 from tidemark.functions.columns import (
     INGESTION_TIME,
     MappingError,
+    column,
     is_clean_code,
     normalized_code,
     remap,
@@ -30,6 +31,7 @@ __all__ = [
     "INGESTION_TIME",
     "UTC",
     "MappingError",
+    "column",
     "earlier_than",
     "instant_lit",
     "instant_to_micros",

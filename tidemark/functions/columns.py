@@ -7,13 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.instants import instant_lit
+from tidemark.functions.instants import exact_column, instant_lit
 
 # Name of the ingestion-time column that stream loads add to every row.
 INGESTION_TIME = "processing_time"
 
 
-def stamp(df: DataFrame, clock=None, column: str = INGESTION_TIME) -> DataFrame:
+def column(name: str) -> Column:
+    """A column by its exact name, even one containing dots, spaces or backticks."""
+    return exact_column(name)
+
+
+def stamp(df: DataFrame, clock=None, name: str = INGESTION_TIME) -> DataFrame:
     """Add the ingestion time to every row, replacing a source column of that name.
 
     Without ``clock`` the value is ``current_timestamp()``, which Spark fixes
@@ -22,10 +27,10 @@ def stamp(df: DataFrame, clock=None, column: str = INGESTION_TIME) -> DataFrame:
     reproducible.
     """
     value = F.current_timestamp() if clock is None else instant_lit(clock)
-    existing = [c for c in df.columns if c.lower() == column.lower()]
+    existing = [c for c in df.columns if c.lower() == name.lower()]
     if existing:
         df = df.drop(*existing)
-    return df.withColumn(column, value)
+    return df.withColumn(name, value)
 
 
 class MappingError(ValueError):

@@ -23,6 +23,11 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def exact_column(name: str) -> Column:
+    """A column by its exact name, even one containing dots, spaces or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def to_instant(value) -> datetime | None:
     """Normalise a mark to an aware UTC ``datetime``.
 
@@ -71,7 +76,7 @@ def instant_lit(value) -> Column:
 def micros_of(col: Column | str, dtype: T.DataType) -> Column:
     """Epoch microseconds of a time column. Dates are midnight UTC and
     ``timestamp_ntz`` values are read as UTC wall time."""
-    c = F.col(col) if isinstance(col, str) else col
+    c = exact_column(col) if isinstance(col, str) else col
     if isinstance(dtype, T.TimestampType):
         return F.unix_micros(c)
     if isinstance(dtype, T.TimestampNTZType):
@@ -89,7 +94,7 @@ def later_than(col_name: str, dtype: T.DataType, mark) -> Column:
     """``col > mark`` written so that Parquet can push it down: the column is
     compared bare against a literal of its own type. NULL never passes."""
     inst = to_instant(mark)
-    c = F.col(col_name)
+    c = exact_column(col_name)
     if isinstance(dtype, T.TimestampType):
         return c > instant_lit(inst)
     if isinstance(dtype, T.TimestampNTZType):
@@ -105,7 +110,7 @@ def later_than(col_name: str, dtype: T.DataType, mark) -> Column:
 def earlier_than(col_name: str, dtype: T.DataType, bound) -> Column:
     """``col < bound`` with the same push-down shape as :func:`later_than`."""
     inst = to_instant(bound)
-    c = F.col(col_name)
+    c = exact_column(col_name)
     if isinstance(dtype, T.TimestampType):
         return c < instant_lit(inst)
     if isinstance(dtype, T.TimestampNTZType):

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import column
 from tidemark.functions.instants import EPOCH, instant_lit
 
 KEY = "rec_id"
@@ -30,7 +31,7 @@ def latest_versions(df: DataFrame, key: str = KEY, version: str = VERSION) -> Da
     cols = df.columns
     return (
         df.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("_row"))
+        .agg(F.max_by(F.struct(*[column(c) for c in cols]), column(version)).alias("_row"))
         .select(*[F.col("_row")[c].alias(c) for c in cols])
     )
 
@@ -62,7 +63,7 @@ def exact_duplicates(df: DataFrame, ids: tuple[str, ...] = (KEY, VERSION)) -> Da
     row, which keeps the shuffle key narrow even for wide text columns while
     never merging rows whose identifiers differ.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    row_hash = F.xxhash64(*[column(c) for c in df.columns])
     return (
         df.groupBy(*ids, row_hash.alias("_row_hash"))
         .agg(F.count(F.lit(1)).alias("copies"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import is_clean_code, normalized_code
+from tidemark.functions.columns import column, is_clean_code, normalized_code
 from tidemark.functions.instants import EPOCH, instant_lit, instant_to_micros, seconds_between
 
 # log2 of the HLL sketch size: 2^14 buckets give about 0.8% relative standard
@@ -30,8 +30,8 @@ def column_profile(df: DataFrame, time_col: str = "landed_at") -> DataFrame:
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}"))
-        aggs.append(F.min(F.when(F.col(c).isNotNull(), F.col(time_col))).alias(f"_f{i}"))
+        aggs.append(F.count(F.when(column(c).isNull(), 1)).alias(f"_n{i}"))
+        aggs.append(F.min(F.when(column(c).isNotNull(), column(time_col))).alias(f"_f{i}"))
     wide = df.agg(*aggs)
     pairs = ", ".join(f"'{_sql_str(c)}', _n{i}, _f{i}" for i, c in enumerate(df.columns))
     return wide.selectExpr(
