@@ -67,3 +67,35 @@ def test_current_state_brute_force(spark):
     df = spark.createDataFrame(versions, "rec_id long, row_version long, is_deleted boolean")
     got = sorted((r.rec_id, r.row_version) for r in history.current_state(df).collect())
     assert got == [(1, 2), (3, 5)]
+
+
+def test_repair_rerun_after_a_crash_rebuilds_the_same_batch(spark, workdir):
+    import pytest
+
+    from tidemark.operators import control
+    from tidemark.operators.tables import read_table
+
+    silver = f"{workdir}/silver"
+    # made-up history: version (1, 2) lands late and the daily load skips it
+    rows = [(1, 1, 10, 1), (1, 2, 5, 2), (2, 1, 20, 2)]
+    df = spark.createDataFrame(rows, "rec_id long, row_version long, m long, d long").select(
+        "rec_id",
+        "row_version",
+        F.timestamp_seconds(F.col("m") * 86400 + 1_704_067_200).alias("modified_at"),
+        F.timestamp_seconds(F.col("d") * 86400 + 1_704_067_200).alias("landed_at"),
+    )
+    arrivals.load_by_arrival(spark, df, silver, "ev")
+    before = control.lookup(spark, silver, ["ev"])["ev"]
+
+    def crash(entity):
+        raise RuntimeError("made-up crash for the test")
+
+    with pytest.raises(RuntimeError):
+        arrivals.repair_missing_versions(spark, df, silver, "ev", after_write=crash)
+    assert control.lookup(spark, silver, ["ev"])["ev"].load_seq == before.load_seq
+    again = arrivals.repair_missing_versions(spark, df, silver, "ev")
+    assert [(r.rec_id, r.row_version) for r in again.collect()] == [(1, 2)]
+    versions = sorted((r.rec_id, r.row_version) for r in read_table(spark, f"{silver}/ev").collect())
+    assert versions == [(1, 1), (1, 2), (2, 1)]
+    after = control.lookup(spark, silver, ["ev"])["ev"]
+    assert (after.load_seq, after.mark_micros) == (before.load_seq + 1, before.mark_micros)

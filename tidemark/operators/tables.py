@@ -55,14 +55,22 @@ def saved_table_schema(spark: SparkSession, table: str) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(fs.read_text(spark, path)))
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """All rows of a silver table, schemas merged across batches, bookkeeping hidden."""
+def read_table(spark: SparkSession, table: str, *, without_batch: int | None = None) -> DataFrame:
+    """All rows of a silver table, schemas merged across batches, bookkeeping hidden.
+
+    ``without_batch`` leaves one batch out (pruned by folder), for a writer
+    that is about to replace that batch and must not read its own output.
+    """
     saved = saved_table_schema(spark, table)
     if saved is not None:
         df = spark.read.schema(saved).parquet(table)
     else:
         df = spark.read.option("mergeSchema", "true").parquet(table)
-    return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
+    if BATCH_COLUMN not in df.columns:
+        return df
+    if without_batch is not None:
+        df = df.filter(F.col(BATCH_COLUMN) != F.lit(int(without_batch)))
+    return df.drop(BATCH_COLUMN)
 
 
 def table_schema(spark: SparkSession, table: str) -> T.StructType | None:

@@ -186,20 +186,25 @@ def repair_missing_versions(
     entity: str,
     ids: tuple[str, ...] = ("rec_id", "row_version"),
     changed: str = "modified_at",
+    after_write=None,
 ) -> DataFrame:
     """Append the dated versions silver lacks as their own batch; the mark stays.
 
-    The missing rows are written to the batch folder first and then read back,
-    so the silver table is never read by the plan that writes into it.
+    The missing rows are staged first and then written as the batch, so the
+    silver table is never read by the plan that writes into it. Silver is
+    compared without the batch being written, so a rerun after a crash
+    between the write and the commit rebuilds the same batch.
     """
     target = f"{silver.rstrip('/')}/{entity}"
     state = control.lookup(spark, silver, [entity])[entity]
     batch = state.next_seq
-    current = read_table(spark, target)
+    current = read_table(spark, target, without_batch=batch)
     missing = missing_versions(raw, current, ids, changed)
     check_compatible(current.schema, missing.schema)
     staging = f"{silver.rstrip('/')}/_repairs/{entity}/{BATCH_COLUMN}={batch}"
     missing.write.mode("overwrite").parquet(staging)
     write_batch(spark.read.parquet(staging), target, batch)
+    if after_write is not None:
+        after_write(entity)
     control.record(spark, silver, [(entity, state.mark_micros, batch, state.mode or BATCH_MODE)])
     return spark.read.parquet(f"{target}/{BATCH_COLUMN}={batch}")
