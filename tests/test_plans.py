@@ -64,3 +64,16 @@ def test_loading_in_two_time_ordered_parts_equals_one_load(spark, workdir, hours
     assert once == split == sorted(r[0] for r in rows)
     rerun = load_incremental(spark, f"{run}/raw_once", f"{run}/silver_once", ["ev"]).collect()[0]
     assert rerun.status == "empty"
+
+
+def _exchanges(plan: str) -> int:
+    return plan.count("Arguments: hashpartitioning(")
+
+
+def test_history_reports_shuffle_once_per_feed(spark, tables_dir):
+    from tidemark.reports import history
+
+    state = _plan(history.current_state_snapshot(spark, tables_dir))
+    assert _exchanges(state) == 1 and "partial_max_by" in state
+    dups = _plan(history.exact_duplicate_report(spark, tables_dir))
+    assert _exchanges(dups) == 3 and dups.count("partial_count") == 3
