@@ -77,3 +77,13 @@ def test_a_micro_batch_replayed_after_a_crash_is_written_once(spark, workdir):
     replay = stream_load(spark, raw, silver).collect()[0]
     assert replay.rows_loaded == 3
     assert sorted(r.id for r in read_table(spark, f"{silver}/ev").collect()) == [1, 2, 3]
+
+
+def test_a_lost_checkpoint_is_refused_instead_of_overwriting_batches(spark, workdir):
+    raw, silver = f"{workdir}/raw", f"{workdir}/silver"
+    _part(spark, [1, 2]).write.parquet(f"{raw}/ev")
+    stream_load(spark, raw, silver).collect()
+    assert fs.delete(spark, f"{silver}/_checkpoints/ev", True)
+    r = stream_load(spark, raw, silver).collect()[0]
+    assert r.status == "refused" and "checkpoint" in r.error
+    assert read_table(spark, f"{silver}/ev").count() == 2

@@ -157,6 +157,12 @@ def stream_entity(
         out.status, out.error = REFUSED, "entity is loaded in batch mode"
         return out
     counts: list[int] = []
+    progress = f"{checkpoint_dir(silver, spec.name)}/data"
+    if not fs.exists(spark, progress) and table_exists(spark, target):
+        # Micro-batch ids restart at zero with a new checkpoint and would
+        # overwrite the table's existing batches.
+        out.status, out.error = REFUSED, "silver table exists but its stream checkpoint is missing; reset both"
+        return out
     try:
         declared = spec.schema
         if declared is None:
