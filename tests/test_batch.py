@@ -151,3 +151,18 @@ def test_schema_folder_is_resolved_in_one_job(spark, workdir):
     fs.write_text(spark, f"{raw}/schemas/bad_schema.json", "{not json")
     got = {(r.entity, r.schema_source, r.declared_columns) for r in schema_resolution(schema_files(spark, raw)).collect()}
     assert got == {("ev", "declared", 2), ("o'brien", "inferred", 0), ("bad", "failed", 0)}
+
+
+def test_file_listing_feeds_the_inventory(spark, workdir):
+    from tidemark.sources import entity_inventory, file_listing
+
+    raw = f"{workdir}/raw"
+    spark.range(5).write.parquet(f"{raw}/a/2024/01/01/0000")
+    spark.range(5).write.parquet(f"{raw}/b")
+    fs.write_text(spark, f"{raw}/schemas/a_schema.json", ONE_LINE)
+    fs.write_text(spark, f"{raw}/README.txt", "x")
+    listing = file_listing(spark, raw)
+    paths = [r.path for r in listing.collect()]
+    assert all(not p.startswith(("/", "file:")) for p in paths)
+    got = {r.entity: (r.files, r.data_files) for r in entity_inventory(listing).collect()}
+    assert set(got) == {"a", "b"} and all(files == data for files, data in got.values())

@@ -10,6 +10,8 @@ of any size.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def file_listing(spark: SparkSession, raw: str) -> DataFrame:
     """
     root = raw.rstrip("/")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(_strip_scheme(root)) + "/", "")
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(_strip_scheme(root)) + "/", "")
     return files.select(rel.alias("path"), F.col("length"), F.col("modificationTime").alias("modification_time"))
 
 
@@ -51,13 +53,6 @@ def _strip_scheme(path: str) -> str:
     return path.split(":", 1)[1] if "://" in path or path.startswith("file:") else path
 
 
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch)
-    return "".join(out)
-
-
 def with_entity(listing: DataFrame) -> DataFrame:
     """Listing rows that lie inside an entity folder, with an ``entity`` column.
 
