@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -87,3 +89,21 @@ def test_a_lost_checkpoint_is_refused_instead_of_overwriting_batches(spark, work
     r = stream_load(spark, raw, silver).collect()[0]
     assert r.status == "refused" and "checkpoint" in r.error
     assert read_table(spark, f"{silver}/ev").count() == 2
+
+
+def test_loaded_files_can_be_archived_out_of_the_listed_folder(spark, workdir):
+    raw, silver, archive = f"{workdir}/raw", f"{workdir}/silver", f"{workdir}/archive"
+    _part(spark, [1, 2]).write.parquet(f"{raw}/ev/a")
+    spec = {
+        "ev": EntitySpec(
+            "ev", options={"recursiveFileLookup": "true", "cleanSource": "archive", "sourceArchiveDir": archive}
+        )
+    }
+    assert stream_load(spark, raw, silver, specs=spec).collect()[0].rows_loaded == 2
+    _part(spark, [3]).write.parquet(f"{raw}/ev/b")
+    assert stream_load(spark, raw, silver, specs=spec).collect()[0].rows_loaded == 1
+    assert sorted(r.id for r in read_table(spark, f"{silver}/ev").collect()) == [1, 2, 3]
+    archived = [f for _, _, files in os.walk(archive) for f in files if f.endswith(".parquet")]
+    left = [f for _, _, files in os.walk(f"{raw}/ev") for f in files if f.endswith(".parquet")]
+    # files of the first run were moved out once the run after it started
+    assert archived and not any(f in left for f in archived)
