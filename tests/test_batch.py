@@ -120,12 +120,25 @@ def test_type_conflict_leaves_silver_and_mark(spark, workdir):
 
 
 def test_a_second_run_on_the_same_root_is_refused(spark, workdir):
+    import json
+
     raw, silver = f"{workdir}/raw", f"{workdir}/silver"
     _rows(spark, [(1, "a", "2024-01-10 00:00:00")]).write.parquet(f"{raw}/ev")
+    # made-up lock of another application that is still running
+    other = json.dumps({"token": "t", "app": "app-other", "host": "h", "pid": 1, "since": __import__("time").time()})
+    fs.write_text(spark, f"{silver}/_run.lock", other)
+    with pytest.raises(ConcurrentRunError):
+        load_incremental(spark, raw, silver)
+    assert load_incremental(spark, raw, silver, break_lock=True).collect()[0].status == "loaded"
+    assert not fs.exists(spark, f"{silver}/_run.lock")
+    # a second load in the same application is refused as well
     with run_lock(spark, silver):
         with pytest.raises(ConcurrentRunError):
             load_incremental(spark, raw, silver)
-    assert load_incremental(spark, raw, silver).collect()[0].status == "loaded"
+    # a lock older than the longest allowed run is taken over
+    stale = json.dumps({"token": "t", "app": "app-gone", "host": "h", "pid": 1, "since": 0})
+    fs.write_text(spark, f"{silver}/_run.lock", stale)
+    assert load_incremental(spark, raw, silver).collect()[0].status == "empty"
 
 
 def test_parallel_entity_loads_match_serial(spark, workdir):

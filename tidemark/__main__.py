@@ -32,6 +32,8 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--silver", required=True, help="silver zone root")
         c.add_argument("--entity", action="append", help="load only these entities (repeatable)")
         c.add_argument("--parallel", type=int, default=1, help="entities loaded at once")
+        if name != "config":
+            c.add_argument("--break-lock", action="store_true", help="take over a lock left by a run that is gone")
         if name == "config":
             c.add_argument("--config", required=True, help="entity configuration table (Parquet)")
             c.add_argument("--as-of", help="UTC instant deciding which entities are due (default: now)")
@@ -43,9 +45,13 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"tidemark-{args.command}").getOrCreate())
     if args.command == "batch":
-        report = load_incremental(spark, args.raw, args.silver, args.entity, max_parallel=args.parallel)
+        report = load_incremental(
+            spark, args.raw, args.silver, args.entity, max_parallel=args.parallel, break_lock=args.break_lock
+        )
     elif args.command == "stream":
-        report = stream_load(spark, args.raw, args.silver, args.entity, max_parallel=args.parallel)
+        report = stream_load(
+            spark, args.raw, args.silver, args.entity, max_parallel=args.parallel, break_lock=args.break_lock
+        )
     else:
         as_of = args.as_of or datetime.now(timezone.utc).isoformat()
         config = spark.read.parquet(args.config)

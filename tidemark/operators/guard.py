@@ -5,8 +5,11 @@ at the start of a load. Two loads of one silver root running at once would
 allocate the same numbers and overwrite or double each other's output, so a
 load takes ``<silver>/_run.lock`` first. The lock is a file created with
 "fail if it exists", which storage systems Spark writes to implement
-atomically. A lock older than ``stale_after`` is treated as left behind by a
-crashed run and taken over.
+atomically, and it names the Spark application holding it. A load that fails
+inside its process releases the lock; one whose process died leaves it behind,
+and the next run takes it over once it is older than ``stale_after_seconds``
+(default: two hours, the longest a scheduled load is allowed to run) or when
+``break_lock`` is set by an operator who knows the holder is gone.
 """
 
 from __future__ import annotations
@@ -40,18 +43,32 @@ def _holder(path_text: str) -> dict:
         return {}
 
 
+# A scheduled load that runs longer than this is stopped by its scheduler.
+DEFAULT_STALE_AFTER_SECONDS = 2 * 3600
+
+
 @contextmanager
-def run_lock(spark: SparkSession, silver: str, stale_after_seconds: float = 6 * 3600):
+def run_lock(
+    spark: SparkSession,
+    silver: str,
+    stale_after_seconds: float = DEFAULT_STALE_AFTER_SECONDS,
+    break_lock: bool = False,
+):
     """Hold the run lock of ``silver`` for the duration of the block."""
     path = lock_path(silver)
     token = uuid.uuid4().hex
-    body = json.dumps({"token": token, "host": socket.gethostname(), "pid": os.getpid(), "since": time.time()})
+    app = spark.sparkContext.applicationId
+    body = json.dumps(
+        {"token": token, "app": app, "host": socket.gethostname(), "pid": os.getpid(), "since": time.time()}
+    )
     fs.mkdirs(spark, silver)
     if not fs.create_new(spark, path, body):
         held = _holder(fs.read_text(spark, path))
         age = time.time() - float(held.get("since", 0))
-        if age < stale_after_seconds:
-            raise ConcurrentRunError(f"{silver} is being loaded by {held.get('host')}:{held.get('pid')}")
+        if not (break_lock or age >= stale_after_seconds):
+            raise ConcurrentRunError(
+                f"{silver} is being loaded by application {held.get('app')} on {held.get('host')}"
+            )
         fs.write_text(spark, path, body)
     try:
         yield token

@@ -180,6 +180,7 @@ def load_incremental(
     until=None,
     after_write: Callable[[str], None] | None = None,
     lock: bool = True,
+    break_lock: bool = False,
     max_parallel: int = 1,
 ) -> DataFrame:
     """Batch-load every entity of ``raw`` (or the given ones) into ``silver``.
@@ -214,5 +215,5 @@ def load_incremental(
 
     if not lock:
         return run()
-    with run_lock(spark, silver):
+    with run_lock(spark, silver, break_lock=break_lock):
         return run()

@@ -278,6 +278,7 @@ def stream_load(
     clock=None,
     max_files_per_trigger: int | None = None,
     lock: bool = True,
+    break_lock: bool = False,
     max_parallel: int = 1,
 ) -> DataFrame:
     """Stream-load every entity of ``raw`` (or the given ones) once and report each.
@@ -309,7 +310,7 @@ def stream_load(
 
     if not lock:
         return run()
-    with run_lock(spark, silver):
+    with run_lock(spark, silver, break_lock=break_lock):
         return run()
 
 
