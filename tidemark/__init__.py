@@ -8,6 +8,8 @@ and report every entity's outcome.
 """
 
 from tidemark.plans.batch import EntitySpec, load_incremental
+from tidemark.plans.config import config_driven_load
 from tidemark.session import RECOMMENDED_CONF, configure
+from tidemark.streaming.load import stream_load
 
-__all__ = ["RECOMMENDED_CONF", "EntitySpec", "configure", "load_incremental"]
+__all__ = ["RECOMMENDED_CONF", "EntitySpec", "config_driven_load", "configure", "load_incremental", "stream_load"]
