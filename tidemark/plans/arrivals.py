@@ -30,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import column
 from tidemark.functions.instants import EPOCH, instant_lit, utc_date
 from tidemark.operators import control
 from tidemark.operators.control import BATCH_MODE
@@ -138,16 +139,17 @@ def load_by_arrival(
     numbered = marks.withColumn(
         "load_seq", (F.row_number().over(Window.orderBy(ARRIVAL)) + F.lit(state.load_seq)).cast("long")
     )
+    # One join gives each row both the mark it met and its arrival's batch number.
     loaded = (
-        annotate_arrivals(df, changed, arrived, start)
-        .filter(F.col(LOADS))
-        .join(numbered.select(ARRIVAL, F.col("load_seq").alias(BATCH_COLUMN)), ARRIVAL)
-        .drop(ARRIVAL, MARK_AT_ARRIVAL, LOADS)
+        df.withColumn(ARRIVAL, utc_date(arrived))
+        .join(numbered.select(ARRIVAL, "mark_before", F.col("load_seq").alias(BATCH_COLUMN)), ARRIVAL)
+        .filter(F.col(changed) > F.col("mark_before"))
+        .drop(ARRIVAL, "mark_before")
     )
     # Range-partition on (batch, row hash): a day holding a large share of the
     # rows is split over several tasks, and each batch still gets few files.
     (
-        loaded.repartitionByRange(F.col(BATCH_COLUMN), F.xxhash64(*[F.col(c) for c in df.columns]))
+        loaded.repartitionByRange(F.col(BATCH_COLUMN), F.xxhash64(*[column(c) for c in df.columns]))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
