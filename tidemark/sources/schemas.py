@@ -8,7 +8,7 @@ pretty-printed. The whole file is parsed. The outcome for an entity is one of
 * ``inferred``: there is no file, or it declares an empty struct; the entity
   is read with a schema merged from its data files;
 * ``failed``: the file exists but is not a struct-type JSON; the entity is not
-  loaded, because silently guessing a schema would hide a broken contract.
+  loaded, because silently guessing a schema would hide a broken declaration.
 """
 
 from __future__ import annotations
