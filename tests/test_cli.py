@@ -18,6 +18,8 @@ def test_batch_and_stream_commands(spark, workdir, capsys):
     spark.range(1).write.parquet(f"{raw}/no_time")
     assert main(["batch", "--raw", raw, "--silver", f"{workdir}/silver"]) == 1
     assert "no_time" in capsys.readouterr().out
+    assert main(["compact", "--silver", f"{workdir}/silver"]) == 0
+    assert "generation 1" in capsys.readouterr().out
 
 
 def test_csv_stream_load_keeps_text_and_types(spark, workdir):

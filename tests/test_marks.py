@@ -92,3 +92,24 @@ def test_null_mark_is_the_epoch(spark, workdir):
     state = control.lookup(spark, silver, ["x"])["x"]
     assert state.stored and state.mark_micros is None and state.effective_mark == EPOCH
     assert control.control_table(spark, silver).collect()[0]["last_watermark"] is None
+
+
+def test_compaction_keeps_marks_and_bounds_the_log(spark, workdir):
+    import os
+
+    silver = f"{workdir}/silver"
+    for seq in range(1, 6):
+        control.record(spark, silver, [(e, datetime(2024, 1, seq, tzinfo=UTC), seq, "batch") for e in ("a", "b")])
+    control.upsert_marks(
+        spark, silver, spark.range(1).select(F.lit("b").alias("entity"), instant_lit(EPOCH).alias("last_watermark"))
+    )
+    before = control.lookup(spark, silver, ["a", "b"])
+    assert control.compact_control(spark, silver) == 1
+    after = control.lookup(spark, silver, ["a", "b"])
+    assert after == before and after["b"].mark_micros == 0 and after["b"].load_seq == 6
+    current = f"{silver}/_control_table/gen=1"
+    files = [f for _, _, fs_ in os.walk(current) for f in fs_ if f.endswith(".parquet")]
+    assert len(files) == 2  # one row per entity
+    control.record(spark, silver, [("a", datetime(2024, 2, 1, tzinfo=UTC), after["a"].next_seq, "batch")])
+    assert control.lookup(spark, silver, ["a"])["a"].load_seq == 6
+    assert os.path.isdir(f"{silver}/_control_table/gen=0")  # the earlier generation is left in place

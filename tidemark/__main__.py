@@ -3,6 +3,7 @@
     python -m tidemark batch  --raw s3a://lake/raw --silver s3a://lake/silver
     python -m tidemark stream --raw s3a://lake/raw --silver s3a://lake/silver
     python -m tidemark config --raw ... --silver ... --config s3a://lake/entity_config --as-of 2024-06-01T00:00:00Z
+    python -m tidemark compact --silver s3a://lake/silver
     spark-submit --py-files tidemark.zip tidemark/__main__.py batch --raw ... --silver ...
 
 Each command prints the run report and exits non-zero when an entity failed,
@@ -17,6 +18,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from tidemark.operators.control import compact_control
 from tidemark.plans.batch import load_incremental
 from tidemark.plans.config import config_driven_load
 from tidemark.session import configure
@@ -26,6 +28,8 @@ from tidemark.streaming.load import stream_load
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
     sub = p.add_subparsers(dest="command", required=True)
+    compact = sub.add_parser("compact", help="write the control table's current state as a new generation")
+    compact.add_argument("--silver", required=True, help="silver zone root")
     for name in ("batch", "stream", "config"):
         c = sub.add_parser(name)
         c.add_argument("--raw", required=True, help="raw zone root")
@@ -44,6 +48,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"tidemark-{args.command}").getOrCreate())
+    if args.command == "compact":
+        print(f"control table generation {compact_control(spark, args.silver)}")
+        return 0
     if args.command == "batch":
         report = load_incremental(
             spark, args.raw, args.silver, args.entity, max_parallel=args.parallel, break_lock=args.break_lock

@@ -5,6 +5,7 @@ from tidemark.operators.control import (
     CONTROL_SCHEMA,
     STREAM_MODE,
     MarkState,
+    compact_control,
     control_table,
     current_state,
     init_control,
@@ -37,6 +38,7 @@ __all__ = [
     "SchemaConflict",
     "append_batch",
     "check_compatible",
+    "compact_control",
     "control_table",
     "current_state",
     "init_control",

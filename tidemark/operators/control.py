@@ -13,8 +13,11 @@ switch between the two, which would skip or duplicate rows because one stores
 data time and the other wall-clock time, can be refused.
 
 The log is partitioned by entity, so looking up the marks of the entities a
-run loads reads only their folders however many entities and commits the
-log holds.
+run loads reads only their folders. It lives in generations,
+``_control_table/gen=<g>/entity=<e>/``: readers and writers use the newest
+complete generation, and :func:`compact_control` writes the current state as
+the next generation, so the files a lookup lists stay bounded however many
+commits the history holds. Earlier generations are left as they are.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.instants import EPOCH, instant_to_micros, micros_to_instant
+from tidemark.operators.guard import run_lock
 from tidemark.sources import fs
 
 CONTROL_FOLDER = "_control_table"
@@ -66,16 +70,54 @@ class MarkState:
         return self.load_seq + 1
 
 
+# Written into a generation folder once it holds a complete control table.
+GENERATION_MARKER = "_COMPLETE"
+
+
 def control_path(silver: str) -> str:
     return f"{silver.rstrip('/')}/{CONTROL_FOLDER}"
 
 
+def _generation_path(silver: str, gen: int) -> str:
+    return f"{control_path(silver)}/gen={gen}"
+
+
+def latest_generation(spark: SparkSession, silver: str) -> int | None:
+    """Number of the newest complete generation, or None before the table exists."""
+    root = control_path(silver)
+    if not fs.exists(spark, root):
+        return None
+    gens = sorted(
+        (int(e.name.split("=", 1)[1]) for e in fs.list_dir(spark, root) if e.is_dir and e.name.startswith("gen=")),
+        reverse=True,
+    )
+    for gen in gens:
+        if fs.exists(spark, f"{_generation_path(silver, gen)}/{GENERATION_MARKER}"):
+            return gen
+    return None
+
+
+def _write_generation(silver: str, gen: int, rows: DataFrame) -> None:
+    spark = rows.sparkSession
+    path = _generation_path(silver, gen)
+    (
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in CONTROL_SCHEMA.fields])
+        .repartition("entity")
+        .write.mode("overwrite")
+        .partitionBy("entity")
+        .parquet(path)
+    )
+    fs.write_text(spark, f"{path}/{GENERATION_MARKER}", str(gen))
+
+
 def init_control(spark: SparkSession, silver: str) -> str:
-    """Create an empty, typed control table unless one exists; return its path."""
-    path = control_path(silver)
-    if not fs.exists(spark, path):
-        spark.createDataFrame([], CONTROL_SCHEMA).write.mode("ignore").partitionBy("entity").parquet(path)
-    return path
+    """Create an empty, typed control table unless one exists; return the folder
+    of its current generation."""
+    gen = latest_generation(spark, silver)
+    if gen is None:
+        gen = 0
+        _write_generation(silver, gen, spark.createDataFrame([], CONTROL_SCHEMA))
+    return _generation_path(silver, gen)
 
 
 # Appends from concurrent entity loads in one process take turns: two Spark
@@ -86,12 +128,13 @@ _APPEND_LOCK = threading.Lock()
 def append_rows(silver: str, rows: DataFrame) -> None:
     """Append control rows (all :data:`CONTROL_SCHEMA` columns), one file per entity."""
     with _APPEND_LOCK:
+        path = init_control(rows.sparkSession, silver)
         (
             rows.select(*[F.col(f.name).cast(f.dataType) for f in CONTROL_SCHEMA.fields])
             .repartition("entity")
             .write.mode("append")
             .partitionBy("entity")
-            .parquet(control_path(silver))
+            .parquet(path)
         )
 
 
@@ -100,6 +143,22 @@ def control_log(spark: SparkSession, silver: str) -> DataFrame:
     return spark.read.schema(CONTROL_SCHEMA).parquet(path)
 
 
+def compact_control(spark: SparkSession, silver: str) -> int:
+    """Write the current state (one row per entity, sequence numbers kept) as the
+    next generation and return its number. Runs under the silver root's run
+    lock, so no load commits meanwhile; a compaction that fails before its
+    marker is written is simply redone."""
+    with run_lock(spark, silver):
+        gen = latest_generation(spark, silver)
+        if gen is None:
+            init_control(spark, silver)
+            return 0
+        latest = F.max_by(F.struct(*[f.name for f in CONTROL_SCHEMA.fields]), "load_seq")
+        state = control_log(spark, silver).groupBy("entity").agg(latest.alias("s")).select("s.*")
+        _write_generation(silver, gen + 1, state)
+        return gen + 1
+
+
 def current_state(spark: SparkSession, silver: str) -> DataFrame:
     """Latest control row per entity: ``entity, last_watermark, load_seq, mode``."""
     latest = F.max_by(F.struct("last_watermark", "load_seq", "mode"), "load_seq")
