@@ -145,6 +145,6 @@ def orphan_references(refs: DataFrame, parents: DataFrame, ref_key: str, parent_
     parent keys.
     """
     parent_key = parent_key or ref_key
-    counted = refs.groupBy(ref_key).agg(F.count(F.lit(1)).alias("rows"))
-    known = parents.select(F.col(parent_key).alias(ref_key)).distinct()
+    counted = refs.groupBy(column(ref_key)).agg(F.count(F.lit(1)).alias("rows"))
+    known = parents.select(column(parent_key).alias(ref_key)).distinct()
     return counted.join(known, ref_key, "left_anti")

@@ -49,9 +49,9 @@ def approx_distinct(df: DataFrame, group: list[str], col: str, lg_k: int = HLL_L
     HLL sketches are mergeable, so partial sketches per task are combined
     after the shuffle; small groups stay in the sketch's exact list mode.
     """
-    return df.groupBy(*group).agg(
+    return df.groupBy(*[column(g) for g in group]).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).alias("distinct_records"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(column(col), lg_k)).alias("distinct_records"),
     )
 
 
@@ -62,13 +62,10 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float) -> DataFrame:
     after the shuffle. The total is a single scalar taken first.
     """
     total = df.count()
+    counted = df.groupBy(column(col)).agg(F.count(F.lit(1)).alias("est_rows"))
     if total == 0:
-        return df.groupBy(col).agg(F.count(F.lit(1)).alias("est_rows")).limit(0)
-    return (
-        df.groupBy(col)
-        .agg(F.count(F.lit(1)).alias("est_rows"))
-        .filter(F.col("est_rows") >= F.lit(min_share * total))
-    )
+        return counted.limit(0)
+    return counted.filter(F.col("est_rows") >= F.lit(min_share * total))
 
 
 def lag_quantiles(
@@ -93,9 +90,9 @@ def lag_quantiles(
 def unclean_codes(df: DataFrame, col: str = "currency") -> DataFrame:
     """Distinct values of a code column that are not three capital ASCII letters
     (NULL included), with the normalized form and the row count."""
-    counted = df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-    return counted.filter(~is_clean_code(F.col(col))).select(
-        col, normalized_code(F.col(col)).alias("normalized"), "rows"
+    counted = df.groupBy(column(col)).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.filter(~is_clean_code(column(col))).select(
+        column(col), normalized_code(column(col)).alias("normalized"), "rows"
     )
 
 
