@@ -57,3 +57,11 @@ def history_ts():
     from pyspark.sql import functions as F
 
     return F.timestamp_seconds(F.lit(1_700_000_000))
+
+
+def test_version_audit_counts_missing_extra_and_over_copied(spark):
+    # made-up versions: raw has (1,1) twice, (1,2), (2,1); silver lost (2,1), doubled (1,2), gained (3,1)
+    raw = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, 1)], "rec_id long, row_version long")
+    silver = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (1, 2), (3, 1)], "rec_id long, row_version long")
+    r = history.version_audit(raw, silver).collect()[0]
+    assert tuple(r) == (3, 3, 1, 1, 1)

@@ -148,3 +148,24 @@ def orphan_references(refs: DataFrame, parents: DataFrame, ref_key: str, parent_
     counted = refs.groupBy(column(ref_key)).agg(F.count(F.lit(1)).alias("rows"))
     known = parents.select(column(parent_key).alias(ref_key)).distinct()
     return counted.join(known, ref_key, "left_anti")
+
+
+def version_audit(raw: DataFrame, silver: DataFrame, ids: tuple[str, ...] = (KEY, VERSION)) -> DataFrame:
+    """Silver checked against raw version by version, as one summary row.
+
+    ``raw_versions`` and ``silver_versions`` count distinct version ids;
+    ``missing_versions`` are in raw but not silver, ``extra_versions`` in silver
+    but not raw, and ``over_copied_versions`` appear in silver more often than
+    in raw (a batch loaded twice). Each side is counted per version map-side
+    first, so the full outer join meets one row per version on each side.
+    """
+    r = raw.groupBy(*[column(c) for c in ids]).agg(F.count(F.lit(1)).alias("_raw"))
+    s = silver.groupBy(*[column(c) for c in ids]).agg(F.count(F.lit(1)).alias("_silver"))
+    joined = r.join(s, list(ids), "full_outer")
+    return joined.agg(
+        F.count(F.col("_raw")).alias("raw_versions"),
+        F.count(F.col("_silver")).alias("silver_versions"),
+        F.count(F.when(F.col("_silver").isNull(), 1)).alias("missing_versions"),
+        F.count(F.when(F.col("_raw").isNull(), 1)).alias("extra_versions"),
+        F.count(F.when(F.col("_silver") > F.col("_raw"), 1)).alias("over_copied_versions"),
+    )
