@@ -113,3 +113,18 @@ def test_compaction_keeps_marks_and_bounds_the_log(spark, workdir):
     control.record(spark, silver, [("a", datetime(2024, 2, 1, tzinfo=UTC), after["a"].next_seq, "batch")])
     assert control.lookup(spark, silver, ["a"])["a"].load_seq == 6
     assert os.path.isdir(f"{silver}/_control_table/gen=0")  # the earlier generation is left in place
+
+
+def test_increment_stats_on_a_date_column_ignores_the_session_zone(spark):
+    from datetime import date
+
+    from tidemark.operators.profile import increment_stats
+
+    df = spark.createDataFrame([(date(2024, 1, 14),), (date(2024, 1, 15),), (date(2024, 1, 16),)], "d date")
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        r = increment_stats(df, "d", datetime(2024, 1, 15, 0, 0, tzinfo=UTC)).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert (r.rows, r.new_watermark, r.has_new_rows) == (1, date(2024, 1, 16), True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import column, is_clean_code, normalized_code
-from tidemark.functions.instants import EPOCH, instant_lit, instant_to_micros, seconds_between
+from tidemark.functions.instants import EPOCH, instant_lit, instant_to_micros, later_than, seconds_between
 
 # log2 of the HLL sketch size: 2^14 buckets give about 0.8% relative standard
 # error, and small sets are kept as exact coupon lists.
@@ -109,8 +109,10 @@ def freshness(df: DataFrame, as_of, changed: str = "modified_at", landed: str =
 
 
 def increment_stats(df: DataFrame, changed: str, mark) -> DataFrame:
-    """Size and largest change time of the rows past ``mark``, in one pass."""
-    inc = df.filter(F.col(changed) > instant_lit(mark))
-    return inc.agg(F.count(F.lit(1)).alias("rows"), F.max(changed).alias("new_watermark")).withColumn(
+    """Size and largest value of the rows whose ``changed`` is past ``mark``, in
+    one pass. The comparison follows the column's type (timestamp, wall-clock
+    timestamp or date), as the loader's does."""
+    inc = df.filter(later_than(changed, df.schema[changed].dataType, mark))
+    return inc.agg(F.count(F.lit(1)).alias("rows"), F.max(column(changed)).alias("new_watermark")).withColumn(
         "has_new_rows", F.col("rows") > 0
     )
