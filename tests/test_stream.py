@@ -6,6 +6,8 @@ import os
 
 from datetime import datetime, timezone
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidemark.operators.tables import read_table
@@ -107,3 +109,24 @@ def test_loaded_files_can_be_archived_out_of_the_listed_folder(spark, workdir):
     left = [f for _, _, files in os.walk(f"{raw}/ev") for f in files if f.endswith(".parquet")]
     # files of the first run were moved out once the run after it started
     assert archived and not any(f in left for f in archived)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(arrivals=st.lists(st.lists(st.integers(min_value=1, max_value=4), min_size=0, max_size=3), min_size=1, max_size=3))
+def test_any_arrival_pattern_loads_each_file_once(spark, workdir, arrivals):
+    """``arrivals`` lists, per run, the row counts of the files that land before it."""
+    import uuid
+
+    run = f"{workdir}/{uuid.uuid4().hex[:8]}"
+    raw, silver = f"{run}/raw", f"{run}/silver"
+    next_id, expected = 0, []
+    for files in arrivals:
+        for n in files:
+            ids = list(range(next_id, next_id + n))
+            next_id += n
+            expected += ids
+            _part(spark, ids).coalesce(1).write.parquet(f"{raw}/ev/f{next_id}")
+        spec = {"ev": EntitySpec("ev", options={"recursiveFileLookup": "true"})}
+        stream_load(spark, raw, silver, ["ev"], specs=spec).collect()
+    got = sorted(r.id for r in read_table(spark, f"{silver}/ev").collect()) if expected else []
+    assert got == sorted(expected)
