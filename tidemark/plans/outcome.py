@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.instants import instant_to_micros
@@ -35,11 +36,13 @@ class Outcome:
     load_seq: int | None = None
     audited_rows: int | None = None
     added_columns: list[str] = field(default_factory=list)
+    seconds: float | None = None
 
 
 _ROW_SCHEMA = (
     "entity string, status string, rows_loaded long, old_micros long, new_micros long, error string, "
-    "mode string, target string, load_seq long, audited_rows long, added_columns array<string>"
+    "mode string, target string, load_seq long, audited_rows long, added_columns array<string>, "
+    "seconds double"
 )
 
 
@@ -71,6 +74,7 @@ def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
             o.load_seq,
             o.audited_rows,
             list(o.added_columns),
+            None if o.seconds is None else float(o.seconds),
         )
         for o in outcomes
     ]
@@ -86,16 +90,26 @@ def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
         "load_seq",
         "audited_rows",
         "added_columns",
+        "seconds",
     )
 
 
 def run_each(names: list[str], work, max_parallel: int = 1) -> list:
     """``work(name)`` for every name, in order of ``names``; with ``max_parallel`` > 1
-    the calls run on a thread pool so their Spark jobs share the cluster."""
+    the calls run on a thread pool so their Spark jobs share the cluster. An
+    :class:`Outcome` result gets the wall-clock seconds its work took."""
+
+    def timed(name):
+        start = time.perf_counter()
+        result = work(name)
+        if isinstance(result, Outcome):
+            result.seconds = time.perf_counter() - start
+        return result
+
     if max_parallel <= 1 or len(names) <= 1:
-        return [work(n) for n in names]
+        return [timed(n) for n in names]
     with ThreadPoolExecutor(max_workers=max_parallel, thread_name_prefix="tidemark-entity") as pool:
-        return list(pool.map(work, names))
+        return list(pool.map(timed, names))
 
 
 def write_report(spark: SparkSession, silver: str, report: DataFrame) -> str:
@@ -112,4 +126,20 @@ def write_report(spark: SparkSession, silver: str, report: DataFrame) -> str:
 
 
 def read_reports(spark: SparkSession, silver: str) -> DataFrame:
-    return spark.read.parquet(f"{silver.rstrip('/')}/{REPORT_FOLDER}")
+    """Every run report appended under ``silver`` (with ``run_id`` and ``reported_at``)."""
+    return spark.read.option("mergeSchema", "true").parquet(f"{silver.rstrip('/')}/{REPORT_FOLDER}")
+
+
+def report_history(spark: SparkSession, silver: str) -> DataFrame:
+    """One row per entity and run, numbered per entity in order of reporting:
+    ``entity, run, mode, status, rows_loaded, new_watermark, seconds``."""
+    w = Window.partitionBy("entity").orderBy("reported_at", "run_id")
+    return read_reports(spark, silver).select(
+        "entity",
+        F.row_number().over(w).alias("run"),
+        "mode",
+        "status",
+        "rows_loaded",
+        "new_watermark",
+        "seconds",
+    )
