@@ -30,8 +30,13 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     compact = sub.add_parser("compact", help="write the control table's current state as a new generation")
     compact.add_argument("--silver", required=True, help="silver zone root")
+    helps = {
+        "batch": "load rows changed after each entity's stored mark",
+        "stream": "load every file not seen before, then stop",
+        "config": "load the active, due entities of a configuration table as configured",
+    }
     for name in ("batch", "stream", "config"):
-        c = sub.add_parser(name)
+        c = sub.add_parser(name, help=helps[name])
         c.add_argument("--raw", required=True, help="raw zone root")
         c.add_argument("--silver", required=True, help="silver zone root")
         c.add_argument("--entity", action="append", help="load only these entities (repeatable)")
