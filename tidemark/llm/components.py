@@ -37,7 +37,7 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         scratch.drop(edges)
         edges, turn = contracted, turn + 1
     if pointers is None:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        return scratch.save(edges.select(F.col("a").alias("node"), F.col("b").alias("component")))
     smallest = pointers.groupBy("to").agg(F.min("node").alias("component"))
     out = scratch.save(pointers.join(smallest, "to").select("node", "component"))
     scratch.drop(pointers, edges)

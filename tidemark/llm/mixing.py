@@ -65,20 +65,23 @@ def raked(cells: DataFrame, columns: list[str], power: float, scratch: Scratch,
 
 
 def mix(docs: DataFrame, columns: list[str], scratch: Scratch, power: float = 0.8, seed: int = 0) -> DataFrame:
-    """All columns of docs, each row's ``probability`` to be sampled, and ``sampled``.
+    """All columns of docs, each row's ``probability`` to be sampled, and ``sampled``; columns of these names are replaced.
 
     docs has ``doc_id``, ``n_tokens`` and the columns to balance; their nulls are
     a value of their own. Expected tokens of the sampled rows meet the targets
     of every column. Rows without tokens have probability 0 and are left out.
     The draw depends on doc_id and seed only, so it can be repeated.
     """
-    cells = scratch.save(docs.groupBy(*columns).agg(F.sum("n_tokens").alias("tokens")))
-    ratios = scratch.save(raked(cells, columns, power, scratch))
+    keys = [f"_key{i}" for i in range(len(columns))]
+    named = [F.col(c).alias(k) for c, k in zip(columns, keys, strict=True)]
+    cells = scratch.save(docs.groupBy(*named).agg(F.sum("n_tokens").alias("tokens")))
+    ratios = scratch.save(raked(cells, keys, power, scratch))
     row = ratios.agg(F.max("ratio"), F.count("*")).first()
-    chances = ratios.select(*[F.col(c).alias(f"_{c}") for c in columns], (F.col("ratio") / F.lit(row[0] or 1.0)).alias("chance"))
+    chances = ratios.select(*keys, (F.col("ratio") / F.lit(row[0] or 1.0)).alias("_chance"))
     if row[1] <= BROADCAST_CELLS:
         chances = F.broadcast(chances)
-    same = [docs[c].eqNullSafe(chances[f"_{c}"]) for c in columns]
-    probability = F.when(F.col("n_tokens") > 0, F.coalesce("chance", F.lit(0.0))).otherwise(0.0)
-    out = docs.join(chances, same, "left").select(*[docs[c] for c in docs.columns], probability.alias("probability"))
+    same = [docs[c].eqNullSafe(chances[k]) for c, k in zip(columns, keys, strict=True)]
+    probability = F.when(docs["n_tokens"] > 0, F.coalesce("_chance", F.lit(0.0))).otherwise(0.0)
+    kept = [docs[c] for c in docs.columns if c not in ("probability", "sampled")]
+    out = docs.join(chances, same, "left").select(*kept, probability.alias("probability"))
     return out.withColumn("sampled", uniform("doc_id", F.lit(seed)) < F.col("probability"))
