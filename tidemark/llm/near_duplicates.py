@@ -11,16 +11,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import words
 from tidemark.llm.components import components
-from tidemark.llm.storage import Scratch, uniform
+from tidemark.llm.storage import Scratch
 
 REGISTERS = 256
 MISSED = 1e-5  # chance that a pair at the threshold shares no band, at most
+TILE = 512  # documents of a bucket that are compared at once
 LOG_BASE = np.log(1.001)
 RATE = 20.0
 
@@ -140,16 +142,48 @@ def _buckets(band: int):
     return run
 
 
-def _confirm(pairs: DataFrame, sketched: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that are similar enough, after the sketches and then by the texts' full sets."""
-    floor = percent / 100 - 5 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
+def _least(percent: int) -> float:
+    """The lowest estimate that a pair at the threshold can have but for a chance of 1 in a million."""
+    share = percent / 100
+    return share - 4.9 * np.sqrt(share * (1 - share) / REGISTERS)
+
+
+def _star_pairs(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sketches allow the similarity."""
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 n = [np.asarray(batch[f"n_{c}"]).astype(float) for c in "ab"]
                 similarity = likelihood_similarity(_registers(batch["sketch_a"]), _registers(batch["sketch_b"]), *n)
-                yield batch.select(["a", "b"]).filter(pa.array(similarity >= floor))
+                yield batch.select(["a", "b"]).filter(pa.array(similarity >= least))
+
+    for side in "ab":
+        own = sketched.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        pairs = pairs.join(own, side)
+    return pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(likely, "a long, b long")
+
+
+def _tile_pairs(least: float):
+    """Pairs of different components in a bucket, or two tiles of it, whose sketches allow the similarity."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sides = [rows[rows["tile"] == rows[side].iloc[0]] for side in ("one", "two")]
+        (x, y), (n_x, n_y) = [[np.frombuffer(b"".join(s["sketch"]), np.uint16).reshape(-1, REGISTERS) for s in sides], [s["n_shingles"].to_numpy(float) for s in sides]]
+        (id_x, id_y), (part_x, part_y) = [[s[c].to_numpy() for s in sides] for c in ("id", "component")]
+        near = [np.flatnonzero((part_y != part_x[i]) & ((x[i] == y).sum(axis=1) >= (least - 0.02) * REGISTERS)) for i in range(len(x))]
+        i, j = np.repeat(np.arange(len(x)), [len(n) for n in near]), np.concatenate(near)
+        parts = [slice(k, k + 4096) for k in range(0, len(i), 4096)]
+        similarity = np.concatenate([np.zeros(0), *[likelihood_similarity(x[i[k]], y[j[k]], n_x[i[k]], n_y[j[k]]) for k in parts]])
+        enough = similarity >= least
+        a, b, similarity = id_x[i[enough]], id_y[j[enough]], similarity[enough]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "similarity": similarity}).drop_duplicates(["a", "b"])
+
+    return run
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,20 +191,14 @@ def _confirm(pairs: DataFrame, sketched: DataFrame, docs: DataFrame, size: int,
                 (x, ends_x), (y, ends_y) = (shingles(batch[c].slice(start, stop - start), size) for c in ("text_a", "text_b"))
                 linked = []
                 for i in range(stop - start):
-                    p, q = x[ends_x[i] : ends_x[i + 1]], y[ends_y[i] : ends_y[i + 1]]
-                    both = np.concatenate([p, q])
+                    both = np.concatenate([x[ends_x[i] : ends_x[i + 1]], y[ends_y[i] : ends_y[i + 1]]])
                     both.sort(kind="stable")
                     common = int((both[1:] == both[:-1]).sum())
                     linked.append(common > 0 and 100 * common >= percent * (len(both) - common))
                 yield batch.select(["a", "b"]).slice(start, stop - start).filter(pa.array(linked, pa.bool_()))
 
     for side in "ab":
-        own = sketched.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
-        pairs = pairs.join(own, side)
-    pairs = pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(likely, "a long, b long")
-    for side in "ab":
-        own = docs.select(F.col("doc_id").cast("long").alias(side), F.col("text").alias(f"text_{side}"))
-        pairs = pairs.join(own, side)
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
 
 
@@ -182,49 +210,58 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, size: int = 5, percent: i
     that links reach, and kept marks that document. Null texts and texts without
     words are linked with nothing. Rows that repeat a doc_id each get a row.
 
-    Equal sets are settled first and go on as one document. In each bucket,
-    all are compared with its smallest member; only buckets that still hold
-    several components then compare across these, members outside the largest
-    component first, more of them in each round, until none is left.
+    Equal sets are settled first and go on as one document. In each bucket, all
+    are compared with its smallest member. Buckets that still hold several
+    components then compare sketches across these, in tiles of bounded size; of
+    the pairs found, the likeliest of each document and component is confirmed
+    first and the rest only where it is still between components.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    least = _least(percent)
     sketched = scratch.save(sketches(docs, size))
     sets = ["set_a", "set_b", "n_shingles"]
     first = sketched.where("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("first"))
     members = sketched.select("doc_id", *sets).join(first, sets, "left")
     members = scratch.save(members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
     alone = members.where("doc_id = first and n_shingles > 0").select("doc_id").distinct()
-    distinct = scratch.save(sketched.join(alone, "doc_id", "left_semi"))
-    scratch.drop(sketched)
-
-    rows = distinct.select("doc_id", "sketch").mapInArrow(_buckets(band_size(percent)), "bucket long, id long")
+    rows = sketched.join(alone, "doc_id", "left_semi").select("doc_id", "sketch").mapInArrow(_buckets(band_size(percent)), "bucket long, id long")
+    rows = scratch.save(rows)
     shared = rows.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot <> last")
-    buckets = scratch.save(rows.join(shared.drop("last"), "bucket").where("id <> pivot"))
-    pairs = buckets.select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    links = scratch.save(_confirm(pairs, distinct, docs, size, percent))
+    buckets = scratch.save(rows.join(shared.drop("last"), "bucket"))
+    scratch.drop(rows)
+
+    involved = buckets.select(F.col("id").alias("doc_id")).distinct()
+    distinct = scratch.save(sketched.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch"))
+    texts = scratch.save(docs.join(involved, "doc_id", "left_semi"))
+    scratch.drop(sketched)
+    pairs = buckets.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    links = scratch.save(_confirmed(_star_pairs(pairs, distinct, least), texts, size, percent))
     labels = components(links, scratch)
-    open_rows, pivots = buckets.select("bucket", "id"), 8
-    while True:
-        label = F.coalesce("component", "id").alias("component")
-        labelled = open_rows.join(labels.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", label)
-        parts = labelled.groupBy("bucket", "component").count().groupBy("bucket")
-        parts = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"), (F.sum("count") - F.max("count")).alias("others"))
-        new_rows = scratch.save(labelled.join(parts.where("others > 0"), "bucket"))
-        scratch.drop(buckets)
-        buckets = new_rows
-        if buckets.isEmpty():
-            break
-        chosen = (F.col("component") != F.col("main")) & (uniform("id", F.lit(pivots)) < pivots / F.col("others"))
-        one = buckets.where(chosen).select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"))
-        other = buckets.select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b"))
-        pairs = one.join(other, "bucket").where("of_a <> of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _confirm(pairs, distinct, docs, size, percent)
-        grown = scratch.save(links.union(found))
+
+    label = F.coalesce("component", "id").alias("component")
+    labelled = buckets.where("id <> pivot").select("bucket", "id").join(labels.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", label)
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"))
+    mixed = mixed.where("low <> high").select("bucket", F.ceil(F.col("count") / TILE).alias("tiles"))
+    tiled = labelled.join(mixed, "bucket").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    tiled = tiled.withColumn("with", F.explode(F.expr("sequence(0L, tiles - 1)")))
+    tiled = tiled.withColumns({"one": F.least("tile", "with"), "two": F.greatest("tile", "with")})
+    tiled = tiled.join(distinct.withColumnRenamed("doc_id", "id"), "id").select("bucket", "one", "two", "tile", "id", "component", "n_shingles", "sketch")
+    open_pairs = tiled.groupBy("bucket", "one", "two").applyInPandas(_tile_pairs(least), "a long, b long, similarity double")
+    open_pairs = scratch.save(open_pairs.groupBy("a", "b").agg(F.max("similarity").alias("similarity")))
+    for likeliest in (True, False):
+        between = open_pairs
+        for side in "ab":
+            own = labels.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+            between = between.join(own, side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
+        between = between.where("of_a <> of_b")
+        if likeliest:
+            best = F.max_by(F.struct("a", "b"), "similarity").alias("pair")
+            between = between.groupBy("a", "of_b").agg(best).select("pair.a", "pair.b")
+        found = scratch.save(links.union(_confirmed(between.select("a", "b"), texts, size, percent)))
         scratch.drop(links, labels)
-        links, labels = grown, components(grown, scratch)
-        open_rows, pivots = buckets.where(~chosen).select("bucket", "id"), pivots * 8
+        links, labels = found, components(found, scratch)
     out = members.join(labels.withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("component", "first")
     out = scratch.save(out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")))
-    scratch.drop(members, distinct, buckets, links, labels)
+    scratch.drop(members, distinct, buckets, texts, open_pairs, links, labels)
     return out
