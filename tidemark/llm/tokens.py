@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,22 @@ from tidemark.llm import words
 
 _WHITE = r"[\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _UNSAFE = f"{_WHITE} (?:{_WHITE}|$)"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000  # about 200 MB in each worker
+
+
+def _parts(piece: str) -> list[str]:
+    """A piece cut around single line breaks and before a comma or full stop that ends a word."""
+    lines = piece.split("\n")
+    if len(lines) > 1 and len(piece.split()) != len(lines):
+        return [piece]  # more white space, which must stay together
+    out = []
+    for line in lines:
+        out.append("\n")
+        if len(line) > 2 and line[-1] in ".," and line[-2].isascii() and line[-2].isalpha():
+            out += [line[:-1], line[-1]]
+        else:
+            out.append(line)
+    return out[1:]
 
 
 class Encoder:
@@ -39,23 +55,35 @@ class Encoder:
         self.starts, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self.ids, self.used = np.zeros(1 << 18, np.int32), 0
 
-    def _learn(self, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        first, total = len(self.slots), int(lengths.sum())
+    def _store(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        first = len(self.slots)
         while first + len(pieces) > len(self.starts):
             self.starts, self.lengths = np.append(self.starts, self.starts * 0), np.append(self.lengths, self.lengths * 0)
-        while self.used + total > len(self.ids):
+        while self.used + len(ids) > len(self.ids):
             self.ids = np.append(self.ids, self.ids * 0)
-        self.ids[self.used : self.used + total] = np.fromiter((i for ids in encoded for i in ids), np.int32, total)
+        self.ids[self.used : self.used + len(ids)] = ids
         self.lengths[first : first + len(pieces)] = lengths
         self.starts[first : first + len(pieces)] = self.used + np.cumsum(lengths) - lengths
-        self.used += total
+        self.used += len(ids)
         self.slots.update(zip(pieces, range(first, first + len(pieces)), strict=True))
 
+    def _gather(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces in a row, and where each begins."""
+        lengths = self.lengths[slots]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return self.ids[np.repeat(self.starts[slots] - ends[:-1], lengths) + np.arange(ends[-1])], ends
+
     def _find(self, pieces: list[str]) -> np.ndarray:
-        if new := list(dict.fromkeys(p for p in pieces if p not in self.slots)):
-            self._learn(new)
+        if new := dict.fromkeys(p for p in pieces if p not in self.slots):
+            parts = [_parts(p) for p in new]
+            if plain := list(dict.fromkeys(q for own in parts for q in own if q not in self.slots)):
+                encoded = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+                lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+                self._store(plain, np.fromiter(chain.from_iterable(encoded), np.int32, lengths.sum()), lengths)
+            if joined := {p: own for p, own in zip(new, parts, strict=True) if len(own) > 1}:
+                slots = np.fromiter(map(self.slots.__getitem__, chain.from_iterable(joined.values())), np.int64)
+                ids, ends = self._gather(slots)
+                self._store(list(joined), ids, np.diff(ends[np.cumsum([0, *map(len, joined.values())])]))
         return np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, column: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -74,9 +102,7 @@ class Encoder:
         slots[first] = self._find(flat.take(pa.array(first)).to_pylist())  # nothing stands before a text's first word
         for i in np.flatnonzero(np.asarray(whole)):
             slots[first[i]] = self._find([column[int(i)].as_py()])[0]
-        lengths = self.lengths[slots]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(self.starts[slots] - ends[:-1], lengths) + np.arange(ends[-1])]
+        ids, ends = self._gather(slots)
         bounds = ends[offsets]
         if end is not None:
             ids = np.insert(ids, bounds[1:], end)
