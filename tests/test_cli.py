@@ -30,6 +30,7 @@ def test_csv_stream_load_keeps_text_and_types(spark, workdir):
     )
     (
         df.write.option("header", "true")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(f"{raw}/notes")

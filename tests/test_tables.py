@@ -16,7 +16,7 @@ from tidemark.operators.tables import (
 )
 
 
-def test_new_columns_and_nested_fields_are_allowed_type_changes_are_not():
+def test_new_columns_and_nested_fields_are_allowed_type_changes_are_not(spark):
     table = T.StructType.fromDDL("id bigint, addr struct<city:string>, tags array<string>")
     wider = T.StructType.fromDDL("ID bigint, addr struct<city:string, zip:string>, tags array<string>, amount decimal(18,2)")
     assert schema_problems(table, wider) == []

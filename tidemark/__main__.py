@@ -41,9 +41,9 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--silver", required=True, help="silver zone root")
         c.add_argument("--entity", action="append", help="load only these entities (repeatable)")
         c.add_argument("--parallel", type=int, default=1, help="entities loaded at once")
-        if name != "config":
-            c.add_argument("--break-lock", action="store_true", help="take over a lock left by a run that is gone")
+        c.add_argument("--break-lock", action="store_true", help="take over a lock left by a run that is gone")
         if name == "config":
+            c.add_argument("--stream", action="store_true", help="load incremental entities as streams of new files")
             c.add_argument("--config", required=True, help="entity configuration table (Parquet)")
             c.add_argument("--as-of", help="UTC instant deciding which entities are due (default: now)")
             c.add_argument("--config-out", help="where to write the configuration with updated run times")
@@ -68,7 +68,8 @@ def main(argv: list[str] | None = None) -> int:
         as_of = args.as_of or datetime.now(timezone.utc).isoformat()
         config = spark.read.parquet(args.config)
         report = config_driven_load(
-            spark, args.raw, args.silver, config, as_of, config_out=args.config_out, max_parallel=args.parallel
+            spark, args.raw, args.silver, config, as_of, config_out=args.config_out, entities=args.entity,
+            stream=args.stream, max_parallel=args.parallel, break_lock=args.break_lock,
         )
     rows = report.collect()
     report.show(len(rows) or 1, truncate=False)

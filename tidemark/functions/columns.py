@@ -52,7 +52,7 @@ def remap(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 def is_clean_code(col: Column, length: int = 3) -> Column:
     """True when the value is exactly ``length`` ASCII capital letters."""
-    return F.coalesce(col.rlike(f"^[A-Z]{{{length}}}$"), F.lit(False))
+    return F.coalesce(col.rlike(rf"\A[A-Z]{{{length}}}\z"), F.lit(False))
 
 
 def normalized_code(col: Column) -> Column:

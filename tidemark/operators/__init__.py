@@ -26,7 +26,6 @@ from tidemark.operators.tables import (
     table_schema,
     write_batch,
 )
-from tidemark.operators.upsert import upsert
 
 __all__ = [
     "BATCH_COLUMN",
@@ -50,7 +49,6 @@ __all__ = [
     "schema_problems",
     "seed",
     "table_schema",
-    "upsert",
     "upsert_marks",
     "write_batch",
 ]

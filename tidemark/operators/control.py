@@ -48,6 +48,7 @@ CONTROL_SCHEMA = T.StructType(
 
 BATCH_MODE = "batch"
 STREAM_MODE = "stream"
+FULL_MODE = "full"
 
 
 @dataclass(frozen=True)
@@ -215,30 +216,24 @@ def upsert_marks(spark: SparkSession, silver: str, updates: DataFrame, mode: str
 
     Matched entities take the update's value, even an earlier one or NULL;
     new entities are inserted; others keep theirs. Without ``mode`` an entity
-    keeps the mode that owns it. The next sequence number
-    per entity comes from a join with the current state; both sides hold one
-    row per entity, so the result is collected (as epoch microseconds) and
-    appended as one small file.
+    keeps the mode that owns it. The next sequence number per entity comes from
+    a join with the current state, and the rows are appended as they are joined.
     """
     init_control(spark, silver)
     current = current_state(spark, silver).select("entity", "load_seq", F.col("mode").alias("owner"))
-    staged = updates.select(
-        "entity", F.unix_micros(F.col("last_watermark").cast("timestamp")).alias("micros")
-    ).join(current, "entity", "left")
-    rows = staged.limit(MAX_UPDATE_ROWS + 1).collect()
-    if len(rows) > MAX_UPDATE_ROWS:
-        raise ValueError(f"more than {MAX_UPDATE_ROWS} mark updates in one call")
-    record(
-        spark,
+    rows = updates.select("entity", F.col("last_watermark").cast("timestamp").alias("last_watermark")).join(current, "entity", "left")
+    append_rows(
         silver,
-        [(r["entity"], r["micros"], int(r["load_seq"] or 0) + 1, mode or r["owner"]) for r in rows],
+        rows.select(
+            "entity",
+            "last_watermark",
+            (F.coalesce("load_seq", F.lit(0)) + 1).cast("long").alias("load_seq"),
+            (F.lit(mode) if mode else F.col("owner")).alias("mode"),
+            F.current_timestamp().alias("recorded_at"),
+        ),
     )
 
 
-# Mark updates carry one row per entity; this bounds what one call collects.
-MAX_UPDATE_ROWS = 100_000
-
-
 def seed(spark: SparkSession, silver: str, state: DataFrame) -> None:
     """Import marks kept elsewhere (``entity, last_watermark``) as sequence 0,
     owned by no mode. NULL marks are kept as NULL."""

@@ -5,11 +5,12 @@ at the start of a load. Two loads of one silver root running at once would
 allocate the same numbers and overwrite or double each other's output, so a
 load takes ``<silver>/_run.lock`` first. The lock is a file created with
 "fail if it exists", which storage systems Spark writes to implement
-atomically, and it names the Spark application holding it. A load that fails
-inside its process releases the lock; one whose process died leaves it behind,
-and the next run takes it over once it is older than ``stale_after_seconds``
-(default: two hours, the longest a scheduled load is allowed to run) or when
-``break_lock`` is set by an operator who knows the holder is gone.
+atomically, and it names the Spark application holding it. The holder renews it
+by a heartbeat file as long as its process lives, however long the load takes. A
+load that fails inside its process releases the lock; one whose process died
+leaves it behind, and the next run takes it over once no heartbeat has come for
+``stale_after_seconds``, or when ``break_lock`` is set by an operator who knows
+the holder is gone. Takeover moves the old lock away, which one run can do only.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import socket
+import threading
 import time
 import uuid
 from contextlib import contextmanager
@@ -43,8 +45,16 @@ def _holder(path_text: str) -> dict:
         return {}
 
 
-# A scheduled load that runs longer than this is stopped by its scheduler.
-DEFAULT_STALE_AFTER_SECONDS = 2 * 3600
+HEARTBEAT_SECONDS = 30
+DEFAULT_STALE_AFTER_SECONDS = 20 * HEARTBEAT_SECONDS
+
+
+def _last_sign(spark: SparkSession, path: str, held: dict) -> float:
+    """When the lock's holder was last known to live, in seconds since the epoch."""
+    beat = f"{path}.{held.get('token')}"
+    # a heartbeat that is just being written reads as empty
+    renewed = _holder(fs.read_text(spark, beat)).get("at", time.time()) if fs.exists(spark, beat) else 0
+    return max(float(held.get("since", 0)), float(renewed))
 
 
 @contextmanager
@@ -64,14 +74,33 @@ def run_lock(
     fs.mkdirs(spark, silver)
     if not fs.create_new(spark, path, body):
         held = _holder(fs.read_text(spark, path))
-        age = time.time() - float(held.get("since", 0))
+        age = time.time() - _last_sign(spark, path, held)
         if not (break_lock or age >= stale_after_seconds):
             raise ConcurrentRunError(
                 f"{silver} is being loaded by application {held.get('app')} on {held.get('host')}"
             )
-        fs.write_text(spark, path, body)
+        try:
+            fs.rename(spark, path, f"{path}.left-{token}")
+            moved = True
+        except OSError:
+            moved = False
+        if not moved or not fs.create_new(spark, path, body):
+            raise ConcurrentRunError(f"{silver}: another run has just taken over the lock")
+    ended = threading.Event()
+    beat = f"{path}.{token}"
+
+    def renew() -> None:
+        while not ended.wait(HEARTBEAT_SECONDS):
+            fs.write_text(spark, beat, json.dumps({"at": time.time()}))
+
+    heart = threading.Thread(target=renew, name="tidemark-run-lock", daemon=True)
+    heart.start()
     try:
         yield token
     finally:
-        if _holder(fs.read_text(spark, path)).get("token") == token:
+        ended.set()
+        heart.join()
+        if fs.exists(spark, beat):
+            fs.delete(spark, beat)
+        if fs.exists(spark, path) and _holder(fs.read_text(spark, path)).get("token") == token:
             fs.delete(spark, path)

@@ -59,13 +59,15 @@ def state_as_of(df: DataFrame, as_of, key: str = KEY, version: str = VERSION, ch
 def exact_duplicates(df: DataFrame, ids: tuple[str, ...] = (KEY, VERSION)) -> DataFrame:
     """Rows delivered more than once, identical in every column (NULL equals NULL).
 
-    Grouping is on the identifying columns plus a 64-bit hash of the whole
-    row, which keeps the shuffle key narrow even for wide text columns while
-    never merging rows whose identifiers differ.
+    Rows are grouped on all their columns, after a hash of them has left only
+    those that can be copies, so unique rows travel as narrow keys.
     """
-    row_hash = F.xxhash64(*[column(c) for c in df.columns])
+    row_hash = F.xxhash64(*[F.struct(column(c).isNull(), column(c)) for c in df.columns])
+    hashed = df.withColumn("_row_hash", row_hash)
+    repeated = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_row_hash")
     return (
-        df.groupBy(*ids, row_hash.alias("_row_hash"))
+        hashed.join(repeated, "_row_hash", "left_semi")
+        .groupBy(*[column(c) for c in df.columns])
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .select(*ids, "copies")

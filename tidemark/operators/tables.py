@@ -21,6 +21,8 @@ Tables without it are read with footer merging.
 from __future__ import annotations
 
 import json
+import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,11 @@ class SchemaConflict(ValueError):
     """An increment's column types do not fit the silver table."""
 
 
+def owned_batch(entity: str, mode: str, number: int) -> int:
+    """A batch number that no other entity or load mode uses, even in a shared table."""
+    return zlib.crc32(f"{mode}/{entity}".encode()) * 1_000_000_000 + int(number)
+
+
 def batch_path(table: str, batch: int) -> str:
     return f"{table.rstrip('/')}/{BATCH_COLUMN}={int(batch)}"
 
@@ -99,13 +106,24 @@ def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
 
 
+def _merge_type(base: T.DataType, extra: T.DataType) -> T.DataType:
+    """``base`` with the struct fields that only ``extra`` has, at any depth."""
+    if isinstance(base, T.StructType) and isinstance(extra, T.StructType):
+        return _merge_struct(base, extra)
+    if isinstance(base, T.ArrayType) and isinstance(extra, T.ArrayType):
+        return T.ArrayType(_merge_type(base.elementType, extra.elementType), True)
+    if isinstance(base, T.MapType) and isinstance(extra, T.MapType):
+        return T.MapType(_merge_type(base.keyType, extra.keyType), _merge_type(base.valueType, extra.valueType), True)
+    return base
+
+
 def _merge_struct(base: T.StructType, extra: T.StructType) -> T.StructType:
     known = {f.name.lower(): f for f in extra.fields}
     fields = []
     for f in base.fields:
         other = known.get(f.name.lower())
-        if other is not None and isinstance(f.dataType, T.StructType) and isinstance(other.dataType, T.StructType):
-            f = T.StructField(f.name, _merge_struct(f.dataType, other.dataType), True, f.metadata)
+        if other is not None:
+            f = T.StructField(f.name, _merge_type(f.dataType, other.dataType), True, f.metadata)
         fields.append(f)
     seen = {f.name.lower() for f in base.fields}
     fields += [T.StructField(f.name, f.dataType, True, f.metadata) for f in extra.fields if f.name.lower() not in seen]
@@ -187,15 +205,21 @@ def append_batch(spark: SparkSession, df: DataFrame, table: str, batch: int) ->
 def replace_table(df: DataFrame, table: str) -> None:
     """Full load: the table becomes exactly ``df``, as its batch 0.
 
-    Static-mode overwrite of the table folder removes every earlier batch.
+    The export is first written in full beside the table, so a source that
+    cannot be read to its end leaves the earlier export as it is. Static-mode
+    overwrite of the table folder then removes every earlier batch.
     The source must not be read from ``table`` itself; Spark cannot overwrite a
     path that the same plan reads.
     """
+    spark = df.sparkSession
+    staged = f"{table.rstrip('/')}_incoming_{uuid.uuid4().hex}"
+    df.write.parquet(staged)
     (
-        df.withColumn(BATCH_COLUMN, F.lit(0))
+        spark.read.schema(df.schema).parquet(staged).withColumn(BATCH_COLUMN, F.lit(0))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(BATCH_COLUMN)
         .parquet(table)
     )
-    fs.write_text(df.sparkSession, schema_path(table), _nullable(df.schema).json())
+    fs.write_text(spark, schema_path(table), _nullable(df.schema).json())
+    fs.delete(spark, staged, recursive=True)

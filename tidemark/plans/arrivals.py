@@ -34,7 +34,7 @@ from tidemark.functions.columns import column
 from tidemark.functions.instants import EPOCH, instant_lit, utc_date
 from tidemark.operators import control
 from tidemark.operators.control import BATCH_MODE
-from tidemark.operators.tables import BATCH_COLUMN, check_compatible, read_table, widen_saved_schema, write_batch
+from tidemark.operators.tables import BATCH_COLUMN, check_compatible, owned_batch, read_table, widen_saved_schema, write_batch
 
 ARRIVAL = "arrival_date"
 MARK_AT_ARRIVAL = "mark_at_arrival"
@@ -142,7 +142,7 @@ def load_by_arrival(
     # One join gives each row both the mark it met and its arrival's batch number.
     loaded = (
         df.withColumn(ARRIVAL, utc_date(arrived))
-        .join(numbered.select(ARRIVAL, "mark_before", F.col("load_seq").alias(BATCH_COLUMN)), ARRIVAL)
+        .join(numbered.select(ARRIVAL, "mark_before", (F.col("load_seq") + F.lit(owned_batch(entity, BATCH_MODE, 0))).alias(BATCH_COLUMN)), ARRIVAL)
         .filter(F.col(changed) > F.col("mark_before"))
         .drop(ARRIVAL, "mark_before")
     )
@@ -199,7 +199,7 @@ def repair_missing_versions(
     """
     target = f"{silver.rstrip('/')}/{entity}"
     state = control.lookup(spark, silver, [entity])[entity]
-    batch = state.next_seq
+    batch = owned_batch(entity, "repair", state.next_seq)
     current = read_table(spark, target, without_batch=batch)
     missing = missing_versions(raw, current, ids, changed)
     check_compatible(current.schema, missing.schema)
@@ -208,5 +208,5 @@ def repair_missing_versions(
     write_batch(spark.read.parquet(staging), target, batch)
     if after_write is not None:
         after_write(entity)
-    control.record(spark, silver, [(entity, state.mark_micros, batch, state.mode or BATCH_MODE)])
+    control.record(spark, silver, [(entity, state.mark_micros, state.next_seq, state.mode or BATCH_MODE)])
     return spark.read.parquet(f"{target}/{BATCH_COLUMN}={batch}")

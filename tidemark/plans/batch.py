@@ -33,9 +33,16 @@ from pyspark.sql import types as T
 from tidemark.functions.columns import remap
 from tidemark.functions.instants import earlier_than, is_time_type, later_than, micros_of, micros_to_instant
 from tidemark.operators import control
-from tidemark.operators.control import BATCH_MODE, STREAM_MODE, MarkState
+from tidemark.operators.control import BATCH_MODE, FULL_MODE, STREAM_MODE, MarkState
 from tidemark.operators.guard import run_lock
-from tidemark.operators.tables import align_names, check_compatible, replace_table, table_schema, write_batch
+from tidemark.operators.tables import (
+    align_names,
+    check_compatible,
+    owned_batch,
+    replace_table,
+    table_schema,
+    write_batch,
+)
 from tidemark.plans.outcome import (
     EMPTY,
     FAILED,
@@ -126,8 +133,8 @@ def load_entity(
     old = state.effective_mark
     target = spec.target_path(silver)
     out = Outcome(spec.name, FAILED, old_watermark=old, target=target)
-    if state.mode == STREAM_MODE:
-        out.status, out.error = REFUSED, "entity is loaded in stream mode"
+    if state.mode in (STREAM_MODE, FULL_MODE):
+        out.status, out.error = REFUSED, f"entity is loaded in {state.mode} mode"
         return out
     try:
         source = read_source(spark, raw, spec)
@@ -143,7 +150,7 @@ def load_entity(
         observed = inc.observe(
             obs, F.count(F.lit(1)).alias("rows"), F.max(micros_of(spec.field, dtype)).alias("mark")
         )
-        write_batch(observed, target, state.next_seq)
+        write_batch(observed, target, owned_batch(spec.name, BATCH_MODE, state.next_seq))
         stats = obs.get
         if after_write is not None:
             after_write(spec.name)
@@ -156,10 +163,20 @@ def load_entity(
 
 
 def full_load_entity(spark: SparkSession, raw: str, silver: str, spec: EntitySpec) -> Outcome:
-    """Replace the entity's silver table with the whole current export."""
+    """Replace the entity's silver table with the whole current export.
+
+    An entity that is loaded incrementally is refused, since its mark would no
+    longer fit the table.
+    """
     target = spec.target_path(silver)
-    out = Outcome(spec.name, FAILED, target=target)
+    out = Outcome(spec.name, FAILED, target=target, mode=FULL_MODE)
+    state = control.lookup(spark, silver, [spec.name])[spec.name]
+    if state.mode not in (None, FULL_MODE):
+        out.status, out.error = REFUSED, f"entity is loaded in {state.mode} mode"
+        return out
     try:
+        if state.mode is None:
+            control.record(spark, silver, [(spec.name, state.mark_micros, state.next_seq, FULL_MODE)])
         source = read_source(spark, raw, spec)
         obs = Observation(observation_name("full", spec.name))
         replace_table(source.observe(obs, F.count(F.lit(1)).alias("rows")), target)

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.instants import instant_lit, utc_date
 from tidemark.operators import control
+from tidemark.operators.guard import run_lock
 from tidemark.plans.batch import EntitySpec, full_load_entity, load_entity
-from tidemark.plans.outcome import MISSING, Outcome, run_each
+from tidemark.plans.outcome import MISSING, Outcome, report_frame, run_each, write_report
 from tidemark.sources import fs
 from tidemark.sources.listing import list_entities
 
@@ -98,7 +99,10 @@ def config_driven_load(
     as_of,
     *,
     config_out: str | None = None,
+    entities: list[str] | None = None,
+    stream: bool = False,
     max_parallel: int = 1,
+    break_lock: bool = False,
 ) -> DataFrame:
     """Load the active, due entities as configured and report each.
 
@@ -107,12 +111,24 @@ def config_driven_load(
     ``last_processed_timestamp = as_of`` in the configuration written to
     ``config_out`` (when given). A configured entity without a raw folder is
     reported as 'missing'; a failing one as 'failed'; the others still load.
-    With ``max_parallel`` > 1, up to that many entities load at once.
+    With ``max_parallel`` > 1, up to that many entities load at once. With
+    ``entities``, only those of them that are due load. With ``stream``,
+    incremental entities take the files not seen before instead of the rows past
+    their mark. The run holds the silver root's lock, and its outcomes with
+    their errors are added to the run reports.
     """
-    selected = due_entities(config, as_of).collect()
+    with run_lock(spark, silver, break_lock=break_lock):
+        return _load_due(spark, raw, silver, config, as_of, config_out, entities, stream, max_parallel)
+
+
+def _load_due(spark, raw, silver, config, as_of, config_out, entities, stream, max_parallel) -> DataFrame:
+    from tidemark.streaming.load import stream_entity  # that module builds on this package
+
+    selected = [r for r in due_entities(config, as_of).collect() if entities is None or r["entity_name"] in entities]
     present = set(list_entities(spark, raw))
     names = [r["entity_name"] for r in selected]
     states = control.lookup(spark, silver, names)
+    outcomes: list[Outcome] = []
     by_name = {r["entity_name"]: r for r in selected}
 
     def load(name: str) -> tuple:
@@ -122,16 +138,18 @@ def config_driven_load(
         load_type = "incremental" if incremental else "full"
         path = f"{silver.rstrip('/')}/{target}"
         if name not in present:
-            out = Outcome(name, MISSING)
+            out = Outcome(name, MISSING, target=path)
         elif incremental:
             spec = EntitySpec(name, field=r["incremental_field"] or "modified_at", target=path)
-            out = load_entity(spark, raw, silver, spec, states[name])
+            out = (stream_entity if stream else load_entity)(spark, raw, silver, spec, states[name])
         else:
             spec = EntitySpec(name, source=_full_load_source(spark, raw, name), target=path)
             out = full_load_entity(spark, raw, silver, spec)
+        outcomes.append(out)
         return (name, target, load_type, out.status, int(out.rows_loaded if out.status == "loaded" else 0))
 
     rows = run_each(names, load, max_parallel)
+    write_report(spark, silver, report_frame(spark, outcomes))
     loaded = [row[0] for row in rows if row[3] == "loaded"]
     report = spark.createDataFrame(
         rows, "entity_name string, target string, load_type string, status string, rows_loaded long"

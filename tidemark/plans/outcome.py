@@ -54,9 +54,9 @@ def observation_name(*parts) -> str:
 
 
 def short_error(exc: Exception) -> str:
-    """First line of an error, with its type, for the report."""
-    text = str(exc).strip().splitlines()
-    return f"{type(exc).__name__}: {text[0] if text else ''}"[:1000]
+    """An error's type and whole message with its causes, without stack frames, for the report."""
+    lines = [line for line in str(exc).strip().splitlines() if not line.lstrip().startswith(("at ", "... "))]
+    return f"{type(exc).__name__}: " + "\n".join(lines)
 
 
 def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:

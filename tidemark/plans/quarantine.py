@@ -13,6 +13,8 @@ partition overwrite), so reruns never duplicate rows.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +32,12 @@ def quarantine_path(silver: str) -> str:
 
 def quarantine_entity(spark: SparkSession, raw: str, silver: str, spec: EntitySpec) -> int:
     """Replace the quarantine snapshot of one entity; return its row count."""
-    rows = unselectable_rows(read_source(spark, raw, spec), spec.field).withColumn("entity", F.lit(spec.name))
+    rows = unselectable_rows(read_source(spark, raw, spec), spec.field)
     obs = Observation(observation_name("quarantine", spec.name))
     (
         rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("entity")
-        .parquet(quarantine_path(silver))
+        .parquet(f"{quarantine_path(silver)}/entity={quote(spec.name)}")
     )
     return int(obs.get["rows"])
 
@@ -60,4 +60,6 @@ def quarantine_change_times(
 
 
 def read_quarantine(spark: SparkSession, silver: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path(silver))
+    """The quarantined rows of all entities, with the columns of all and ``entity`` as text."""
+    rows = spark.read.option("mergeSchema", "true").parquet(quarantine_path(silver))
+    return rows.withColumn("entity", F.col("entity").cast("string"))

@@ -38,7 +38,3 @@ def per_feed(spark: SparkSession, root: str, build, entities=CHANGE_FEEDS) -> Da
 def reference_sql(name: str) -> str:
     """The reference SQL of job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
-def has_reference_sql(name: str) -> bool:
-    return resources.files(__package__).joinpath(f"{name}.sql").is_file()

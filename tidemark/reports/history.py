@@ -44,11 +44,6 @@ def change_time_quarantine(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_quarantine(rows: DataFrame, out: str) -> None:
-    """Write quarantined rows to their own table, one folder per entity."""
-    rows.write.mode("overwrite").partitionBy("entity").parquet(out)
-
-
 def orphan_journal_references(spark: SparkSession, root: str) -> DataFrame:
     """Journal numbers used by lines and ledger entries that no journal header has."""
     headers = export_table(spark, root, "journal_headers")

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Default reader options per input format. CSV exports carry a header row and
-# may have line breaks inside quoted fields; surrounding blanks are data;
+# may have line breaks inside quoted fields, whose quotes are doubled; surrounding
+# blanks are data; with line breaks allowed a file is one task, so large files
+# without them should be read with ``multiLine=false``;
 # timestamps keep microseconds.
 FORMAT_DEFAULTS: dict[str, dict[str, str]] = {
     "parquet": {},
     "csv": {
         "header": "true",
         "multiLine": "true",
+        "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -45,6 +48,8 @@ def reader_options(fmt: str, options: Mapping[str, str] | None = None, *, inferr
         opts["mergeSchema"] = "true"
     if inferred and fmt == "csv":
         opts["inferSchema"] = "true"
+    if not inferred and fmt in ("csv", "json"):
+        opts["mode"] = "FAILFAST"  # a value that does not fit its column must not become NULL
     opts.update({k: str(v) for k, v in (options or {}).items()})
     return opts
 

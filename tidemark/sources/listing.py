@@ -112,12 +112,12 @@ def slot_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def stale_files(listing: DataFrame, tolerance: str = "1 day") -> DataFrame:
-    """Slot-folder data files whose modification time is more than ``tolerance``
+def stale_files(listing: DataFrame, tolerance_hours: int = 24) -> DataFrame:
+    """Slot-folder data files whose modification time is more than ``tolerance_hours``
     before the slot their folder names. Such files defeat age-based file
     pickup, so they are worth knowing about before a stream load."""
     return (
         slot_files(listing)
-        .filter(F.col("modification_time") < F.col("slot_time") - F.expr(f"INTERVAL {tolerance}"))
+        .filter(F.col("modification_time") < F.col("slot_time") - F.expr(f"INTERVAL {int(tolerance_hours)} HOURS"))
         .select("path", "entity", "slot_time", "modification_time")
     )

@@ -28,6 +28,7 @@ For each entity:
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,6 +45,7 @@ from tidemark.operators.tables import (
     align_names,
     check_compatible,
     merge_schemas,
+    owned_batch,
     read_table,
     table_exists,
     table_schema,
@@ -157,8 +159,17 @@ def stream_entity(
         out.status, out.error = REFUSED, "entity is loaded in batch mode"
         return out
     counts: list[int] = []
+    next_seq = state.next_seq
+
+    def claim() -> None:
+        """Make the entity a streamed one before its first row is written, so no batch load joins in after a failure."""
+        nonlocal next_seq
+        if state.mode is None and next_seq == state.next_seq:
+            control.record(spark, silver, [(spec.name, state.mark_micros, next_seq, STREAM_MODE)])
+            next_seq += 1
+
     progress = f"{checkpoint_dir(silver, spec.name)}/data"
-    if not fs.exists(spark, progress) and table_exists(spark, target):
+    if state.mode == STREAM_MODE and not fs.exists(spark, progress) and table_exists(spark, target):
         # Micro-batch ids restart at zero with a new checkpoint and would
         # overwrite the table's existing batches.
         out.status, out.error = REFUSED, "silver table exists but its stream checkpoint is missing; reset both"
@@ -171,12 +182,12 @@ def stream_entity(
                 raise ValueError(f"schema file of {spec.name} is malformed: {resolution.error}")
             declared = resolution.schema if resolution.source == DECLARED else None
         before = saved_schema(spark, silver, spec.name)
-        _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger, counts)
+        _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger, counts, claim)
         run_time = to_instant(clock) if clock is not None else datetime.now(UTC)
-        control.record(spark, silver, [(spec.name, run_time, state.next_seq, STREAM_MODE)])
+        control.record(spark, silver, [(spec.name, run_time, next_seq, STREAM_MODE)])
         rows = int(sum(counts))
         out.status = LOADED if rows else EMPTY
-        out.rows_loaded, out.new_watermark, out.load_seq = rows, run_time, state.next_seq
+        out.rows_loaded, out.new_watermark, out.load_seq = rows, run_time, next_seq
         if declared is None:
             out.added_columns = new_columns(before, saved_schema(spark, silver, spec.name)) if before else []
         out.audited_rows = audit(spark, target, previous)
@@ -187,13 +198,14 @@ def stream_entity(
     return out
 
 
-def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger, counts: list[int]) -> None:
+def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger, counts: list[int], claim: Callable[[], None]) -> None:
     """Drain the entity's new files into silver; each micro-batch appends its row count to ``counts``."""
     source = spec.source_path(raw)
     target = spec.target_path(silver)
     opts = reader_options(spec.fmt, spec.options, inferred=False)
-    opts["maxFileAge"] = MAX_FILE_AGE
-    opts["maxFilesPerTrigger"] = str(max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER)
+    opts.setdefault("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger or "maxFilesPerTrigger" not in opts:
+        opts["maxFilesPerTrigger"] = str(max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER)
     # A binaryFile stream lists new files without opening them: only the
     # path is selected, so no content is read.
     files = (
@@ -228,7 +240,8 @@ def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger
         check_compatible(existing, data.schema)
         obs = Observation(observation_name("stream", spec.name, batch_id))
         observed = align_names(data, existing).observe(obs, F.count(F.lit(1)).alias("rows"))
-        write_batch(observed, target, batch_id)
+        claim()
+        write_batch(observed, target, owned_batch(spec.name, STREAM_MODE, batch_id))
         counts.append(int(obs.get["rows"]))
 
     query = (

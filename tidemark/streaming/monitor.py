@@ -42,10 +42,11 @@ def arrival_counts(rows: DataFrame, changed: str = "modified_at", arrived: str =
     """Aggregation of arriving rows per entity and UTC landing hour (batch or streaming input)."""
     c, a = F.col(changed), F.col(arrived)
     lag = seconds_between(changed, arrived)
+    late = F.unix_micros(a) - F.unix_micros(c) > F.lit(LATE_AFTER_SECONDS * 1_000_000)
     dated = c > instant_lit(EPOCH)
     return rows.groupBy("entity", utc_hour(a).alias("landing_hour")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(lag > F.lit(LATE_AFTER_SECONDS), 1)).alias("late_rows"),
+        F.count(F.when(late, 1)).alias("late_rows"),
         F.count(F.when(c.isNull() | ~dated, 1)).alias("no_change_time"),
         F.max(F.when(dated, lag)).alias("max_lag_seconds"),
     )
