@@ -77,3 +77,15 @@ def test_history_reports_shuffle_once_per_feed(spark, tables_dir):
     assert _exchanges(state) == 1 and "partial_max_by" in state
     dups = _plan(history.exact_duplicate_report(spark, tables_dir))
     assert _exchanges(dups) == 3 and dups.count("partial_count") == 3
+
+
+def test_arrival_days_are_broadcast_whatever_the_static_limit(spark, tables_dir):
+    from tidemark.plans.arrivals import annotate_arrivals
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(annotate_arrivals(spark.read.parquet(f"{tables_dir}/ledger_entries.parquet")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and _exchanges(plan) == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timezone
 
 from tests.conftest import duck
+from tidemark.operators.profile import approx_distinct
 from tidemark.reports import CHANGE_FEEDS, profiles
 
 
@@ -61,3 +62,9 @@ def test_landing_lag_quantiles_within_rank_tolerance(spark, tables_dir):
             assert ranks, col
             target = p * n
             assert min(abs(i - target) for i in ranks + [ranks[-1] + 1]) <= 0.01 * n + 1
+
+
+def test_small_groups_are_counted_exactly(spark):
+    ids = spark.range(300 * 999).selectExpr("IF(id % 300 = 0, NULL, id % 300) AS company", "id AS rec_id")
+    counts = approx_distinct(ids.union(ids), ["company"], "rec_id").collect()
+    assert len(counts) == 300 and {(r["rows"], r["distinct_records"]) for r in counts} == {(2 * 999, 999)}

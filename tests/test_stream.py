@@ -130,3 +130,17 @@ def test_any_arrival_pattern_loads_each_file_once(spark, workdir, arrivals):
         stream_load(spark, raw, silver, ["ev"], specs=spec).collect()
     got = sorted(r.id for r in read_table(spark, f"{silver}/ev").collect()) if expected else []
     assert got == sorted(expected)
+
+
+def test_folder_columns_are_kept_as_in_batch_mode(spark, workdir):
+    raw = f"{workdir}/raw"
+    rows = spark.range(4).selectExpr("id", "current_timestamp() AS modified_at", "IF(id < 3, 'EU', 'US') AS region")
+    rows.write.partitionBy("region").parquet(f"{raw}/ev")
+    for schema in (None, rows.drop("region").schema, rows.schema):
+        name = "none" if schema is None else f"declared{len(schema)}"
+        specs = {"ev": EntitySpec("ev", schema=schema)}
+        stream_load(spark, raw, f"{workdir}/s-{name}", specs=specs)
+        load_incremental(spark, raw, f"{workdir}/b-{name}", ["ev"], specs=specs)
+        for side in "sb":
+            table = read_table(spark, f"{workdir}/{side}-{name}/ev")
+            assert sorted((r.id, r.region) for r in table.collect()) == [(0, "EU"), (1, "EU"), (2, "EU"), (3, "US")]

@@ -127,12 +127,11 @@ _APPEND_LOCK = threading.Lock()
 
 
 def append_rows(silver: str, rows: DataFrame) -> None:
-    """Append control rows (all :data:`CONTROL_SCHEMA` columns), one file per entity."""
+    """Append control rows (all :data:`CONTROL_SCHEMA` columns), a file per entity and task."""
     with _APPEND_LOCK:
         path = init_control(rows.sparkSession, silver)
         (
             rows.select(*[F.col(f.name).cast(f.dataType) for f in CONTROL_SCHEMA.fields])
-            .repartition("entity")
             .write.mode("append")
             .partitionBy("entity")
             .parquet(path)
@@ -208,7 +207,7 @@ def record(spark: SparkSession, silver: str, entries: list[tuple[str, object, in
         "mode",
         recorded.alias("recorded_at"),
     )
-    append_rows(silver, df)
+    append_rows(silver, df.coalesce(1))  # a few rows from the driver
 
 
 def upsert_marks(spark: SparkSession, silver: str, updates: DataFrame, mode: str | None = None) -> None:
@@ -230,7 +229,7 @@ def upsert_marks(spark: SparkSession, silver: str, updates: DataFrame, mode: str
             (F.coalesce("load_seq", F.lit(0)) + 1).cast("long").alias("load_seq"),
             (F.lit(mode) if mode else F.col("owner")).alias("mode"),
             F.current_timestamp().alias("recorded_at"),
-        ),
+        ).repartition("entity"),
     )
 
 
@@ -246,5 +245,5 @@ def seed(spark: SparkSession, silver: str, state: DataFrame) -> None:
             F.lit(0).cast("long").alias("load_seq"),
             F.lit(None).cast("string").alias("mode"),
             F.current_timestamp().alias("recorded_at"),
-        ),
+        ).repartition("entity"),
     )

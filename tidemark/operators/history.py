@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import column
 from tidemark.functions.instants import EPOCH, instant_lit
+from tidemark.session import fixed
 
 KEY = "rec_id"
 VERSION = "row_version"
@@ -59,15 +60,11 @@ def state_as_of(df: DataFrame, as_of, key: str = KEY, version: str = VERSION, ch
 def exact_duplicates(df: DataFrame, ids: tuple[str, ...] = (KEY, VERSION)) -> DataFrame:
     """Rows delivered more than once, identical in every column (NULL equals NULL).
 
-    Rows are grouped on all their columns, after a hash of them has left only
-    those that can be copies, so unique rows travel as narrow keys.
+    Rows are grouped on all their columns, counted map-side first, so they are
+    shuffled once and copies that share a task travel as one.
     """
-    row_hash = F.xxhash64(*[F.struct(column(c).isNull(), column(c)) for c in df.columns])
-    hashed = df.withColumn("_row_hash", row_hash)
-    repeated = hashed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_row_hash")
     return (
-        hashed.join(repeated, "_row_hash", "left_semi")
-        .groupBy(*[column(c) for c in df.columns])
+        df.groupBy(*[column(c) for c in df.columns])
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .select(*ids, "copies")
@@ -86,23 +83,10 @@ def version_order_violations(
     first version of a task is compared with the last version of the
     preceding non-empty task, taken from a table with one row per task.
     Partition numbers are fixed by a checkpoint so both uses see the same
-    split. Without a checkpoint folder the comparison falls back to a window
-    per record.
+    split.
     """
     versions = df.groupBy(key, version).agg(F.max(changed).alias(changed))
-    if not _has_checkpoint_dir(df):
-        w = Window.partitionBy(key).orderBy(version)
-        return (
-            versions.withColumn("prev_row_version", F.lag(version).over(w))
-            .withColumn("prev_modified_at", F.lag(changed).over(w))
-            .filter(F.col(changed) < F.col("prev_modified_at"))
-            .select(key, version, changed, "prev_row_version", "prev_modified_at")
-        )
-    ranged = (
-        versions.repartitionByRange(F.col(key), F.col(version))
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = fixed(versions.repartitionByRange(F.col(key), F.col(version)).withColumn("_part", F.spark_partition_id()))
     within = Window.partitionBy("_part").orderBy(key, version)
     row = F.struct(F.col(key).alias("k"), F.col(version).alias("v"), F.col(changed).alias("c"))
     lasts = ranged.groupBy("_part").agg(F.max_by(row, F.struct(key, version)).alias("_last"))
@@ -124,10 +108,6 @@ def version_order_violations(
     )
 
 
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    return df.sparkSession.sparkContext.getCheckpointDir() is not None
-
-
 def unselectable_reason(changed: str = CHANGED) -> Column:
     """'null' or 'pre_epoch' for change times no mark-based load can select, else NULL."""
     c = F.col(changed)

@@ -20,6 +20,9 @@ HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 
+# Groups with fewer distinct values than this are counted exactly.
+EXACT_BELOW = 1_000
+
 
 def column_profile(df: DataFrame, time_col: str = "landed_at") -> DataFrame:
     """Per top-level column: rows, NULL rows, and the first ``time_col`` at which
@@ -44,14 +47,25 @@ def _sql_str(text: str) -> str:
 
 
 def approx_distinct(df: DataFrame, group: list[str], col: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Exact row count and approximate distinct ``col`` per group.
+    """Exact row count and distinct ``col`` per group, approximate from :data:`EXACT_BELOW` on.
 
     HLL sketches are mergeable, so partial sketches per task are combined
-    after the shuffle; small groups stay in the sketch's exact list mode.
+    after the shuffle. Groups whose estimate is below the limit, or above it by
+    less than the sketch can err, are counted again exactly.
     """
-    return df.groupBy(*[column(g) for g in group]).agg(
+    counted = df.groupBy(*[column(g) for g in group]).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(column(col), lg_k)).alias("distinct_records"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(column(col), lg_k)).alias("_estimate"),
+    )
+    keys = [f"_group{i}" for i in range(len(group))]
+    named = [column(g).alias(k) for g, k in zip(group, keys)]
+    small = counted.filter(F.col("_estimate") < EXACT_BELOW * 1.1).select(*[column(g).alias(f"_small{i}") for i, g in enumerate(group)])
+    values = df.select(*named, column(col).alias("_value"))
+    is_small = [F.col(k).eqNullSafe(F.col(f"_small{i}")) for i, k in enumerate(keys)]
+    exact = values.join(small, is_small, "left_semi").groupBy(*keys).agg(F.count_distinct("_value").alias("_exact"))
+    same = [column(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)]
+    return counted.join(exact, same, "left").select(
+        *[column(g) for g in group], "rows", F.coalesce("_exact", "_estimate").alias("distinct_records")
     )
 
 

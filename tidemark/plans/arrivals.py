@@ -8,16 +8,16 @@ only ever rises to the largest change time seen, the mark in force when day
 
     W(d) = max(start, max change time of all rows that arrived before d)
 
-which needs no row-by-row loop. The plan is two aggregations and a join:
+which needs no row-by-row loop. The plan is an aggregation and a join:
 
 1. per arrival day, the row count and the largest change time later than the
    start mark (map-side partial aggregation; one row per day);
 2. a running maximum over the days (a window over a table with one row per
    calendar day, which stays small: about 365 rows per year of history);
 3. a join of that day table back onto the rows, giving every row the mark it
-   met and whether it loads. No broadcast is forced: adaptive execution sees
-   the day table's measured size after its stage and broadcasts it when it is
-   under the broadcast threshold, and shuffles both sides otherwise.
+   met and whether it loads. The day table is computed once and kept in the
+   checkpoint folder; as long as it has no more days than
+   :data:`BROADCAST_DAYS`, it is broadcast and no row is shuffled.
 
 From the annotated rows come the per-arrival report, the list of rows the
 daily load skips, a batch-versus-stream reconciliation and a repair that
@@ -35,11 +35,18 @@ from tidemark.functions.instants import EPOCH, instant_lit, utc_date
 from tidemark.operators import control
 from tidemark.operators.control import BATCH_MODE
 from tidemark.operators.tables import BATCH_COLUMN, check_compatible, owned_batch, read_table, widen_saved_schema, write_batch
+from tidemark.session import fixed
 
 ARRIVAL = "arrival_date"
 MARK_AT_ARRIVAL = "mark_at_arrival"
 LOADS = "loads"
 
+# Days (about 270 years) up to which the day table is broadcast: some 5 MB.
+BROADCAST_DAYS = 100_000
+
+# Rows of one arrival that go into one file.
+ROWS_PER_FILE = 5_000_000
+
 
 def arrival_marks(
     df: DataFrame, changed: str = "modified_at", arrived: str = "landed_at", start=EPOCH
@@ -61,27 +68,35 @@ def arrival_marks(
     )
 
 
+def _broadcast(days: DataFrame) -> DataFrame:
+    """A stored day table, to be broadcast if it is small."""
+    return F.broadcast(days) if days.count() <= BROADCAST_DAYS else days
+
+
 def annotate_arrivals(
-    df: DataFrame, changed: str = "modified_at", arrived: str = "landed_at", start=EPOCH
+    df: DataFrame, changed: str = "modified_at", arrived: str = "landed_at", start=EPOCH, marks: DataFrame | None = None
 ) -> DataFrame:
-    """Every row with its arrival day, the mark it met and whether the daily load takes it."""
-    marks = arrival_marks(df, changed, arrived, start).select(ARRIVAL, F.col("mark_before").alias(MARK_AT_ARRIVAL))
+    """Every row with its arrival day, the mark it met and whether the daily load takes it.
+
+    ``marks`` is the stored day table, if the caller has it already.
+    """
+    marks = marks if marks is not None else fixed(arrival_marks(df, changed, arrived, start))
     return (
         df.withColumn(ARRIVAL, utc_date(arrived))
-        .join(marks, ARRIVAL)
+        .join(_broadcast(marks.select(ARRIVAL, F.col("mark_before").alias(MARK_AT_ARRIVAL))), ARRIVAL)
         .withColumn(LOADS, F.coalesce(F.col(changed) > F.col(MARK_AT_ARRIVAL), F.lit(False)))
     )
 
 
 def arrival_report(df: DataFrame, changed: str = "modified_at", arrived: str = "landed_at", start=EPOCH) -> DataFrame:
     """Per arrival day: rows landed, loaded and skipped, and the mark after the day's run."""
-    loaded = (
-        annotate_arrivals(df, changed, arrived, start)
-        .groupBy(ARRIVAL)
-        .agg(F.count(F.when(F.col(LOADS), 1)).alias("rows_loaded"))
-    )
-    marks = arrival_marks(df, changed, arrived, start)
-    return marks.join(loaded, ARRIVAL).select(
+    marks = fixed(arrival_marks(df, changed, arrived, start))
+    rows = annotate_arrivals(df, changed, arrived, start, marks)
+    return _report(marks, rows.groupBy(ARRIVAL).agg(F.count(F.when(F.col(LOADS), 1)).alias("rows_loaded")), ARRIVAL)
+
+
+def _report(marks: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    return marks.where(F.col(ARRIVAL).isNotNull()).join(loaded, key, "left").withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0))).select(
         ARRIVAL,
         "rows_landed",
         "rows_loaded",
@@ -129,27 +144,31 @@ def load_by_arrival(
     table, ``seq`` being the entity's last sequence number, and the mark after
     every arrival is appended to the control table with that sequence number.
     Silver partitions are replaced dynamically, so a rerun replaces its own
-    batches. Returns the per-arrival report.
+    batches. The raw rows are read twice: for the day table and for the write.
+    Returns the per-arrival report, with loaded rows as counted in silver.
     """
     state = control.lookup(spark, silver, [entity])[entity]
     start = state.effective_mark
     target = f"{silver.rstrip('/')}/{entity}"
     widen_saved_schema(spark, target, df.schema)
     marks = arrival_marks(df, changed, arrived, start)
-    numbered = marks.withColumn(
-        "load_seq", (F.row_number().over(Window.orderBy(ARRIVAL)) + F.lit(state.load_seq)).cast("long")
-    )
+    seq = (F.row_number().over(Window.orderBy(ARRIVAL)) + F.lit(state.load_seq)).cast("long")
+    batch = (F.col("load_seq") + F.lit(owned_batch(entity, BATCH_MODE, 0))).alias(BATCH_COLUMN)
+    numbered = fixed(marks.withColumn("load_seq", seq).select("*", batch))
+    files = F.ceil(F.col("rows_landed") / ROWS_PER_FILE).alias("_files")
     # One join gives each row both the mark it met and its arrival's batch number.
     loaded = (
         df.withColumn(ARRIVAL, utc_date(arrived))
-        .join(numbered.select(ARRIVAL, "mark_before", (F.col("load_seq") + F.lit(owned_batch(entity, BATCH_MODE, 0))).alias(BATCH_COLUMN)), ARRIVAL)
+        .join(_broadcast(numbered.select(ARRIVAL, "mark_before", BATCH_COLUMN, files)), ARRIVAL)
         .filter(F.col(changed) > F.col("mark_before"))
-        .drop(ARRIVAL, "mark_before")
+        .withColumn("_file", F.pmod(F.xxhash64(*[column(c) for c in df.columns]), "_files"))
+        .drop(ARRIVAL, "mark_before", "_files")
     )
-    # Range-partition on (batch, row hash): a day holding a large share of the
-    # rows is split over several tasks, and each batch still gets few files.
+    # A day holding a large share of the rows is split over several tasks, and
+    # each batch still gets few files.
     (
-        loaded.repartitionByRange(F.col(BATCH_COLUMN), F.xxhash64(*[column(c) for c in df.columns]))
+        loaded.repartition(BATCH_COLUMN, "_file")
+        .drop("_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
@@ -163,9 +182,10 @@ def load_by_arrival(
             "load_seq",
             F.lit(BATCH_MODE).alias("mode"),
             F.current_timestamp().alias("recorded_at"),
-        ),
+        ).coalesce(1),
     )
-    return arrival_report(df, changed, arrived, start)
+    written = spark.read.schema(f"{BATCH_COLUMN} long").parquet(target).groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    return _report(numbered, written, BATCH_COLUMN)
 
 
 def missing_versions(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a session that runs loads. Timestamps are written as
 # TIMESTAMP_MICROS so that Parquet row-group statistics can skip data at or
@@ -22,3 +24,18 @@ def configure(spark: SparkSession, **overrides: str) -> SparkSession:
     for key, value in {**RECOMMENDED_CONF, **overrides}.items():
         spark.conf.set(key, value)
     return spark
+
+
+def fixed(table: DataFrame) -> DataFrame:
+    """``table`` computed once and kept in the checkpoint folder, which all executors share.
+
+    A session without ``spark.checkpoint.dir`` gets a temporary folder if it is
+    local; on a cluster executors could not see that, so it is an error there.
+    """
+    context = table.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = table.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tidemark-"))
+    return table.checkpoint(eager=True)

@@ -32,6 +32,11 @@ def escape_glob(text: str) -> str:
     return _GLOB_CHARS.sub(r"\\\1", text)
 
 
+def unescape_glob(path: str) -> str:
+    """The literal path behind one that :func:`escape_glob` made."""
+    return re.sub(r"\\([*?\[\]{}\\])", r"\1", path)
+
+
 _GLOB_CHARS = re.compile(r"([*?\[\]{}\\])")
 
 

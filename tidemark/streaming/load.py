@@ -65,7 +65,7 @@ from tidemark.plans.outcome import (
     write_report,
 )
 from tidemark.sources import DECLARED, FAILED as SCHEMA_FAILED, fs, list_entities, resolve_schema
-from tidemark.sources.entity import escape_glob, reader_options
+from tidemark.sources.entity import escape_glob, reader_options, unescape_glob
 
 CHECKPOINTS = "_checkpoints"
 
@@ -92,10 +92,21 @@ def save_schema(spark: SparkSession, silver: str, entity: str, schema: T.StructT
     fs.write_text(spark, _schema_file(silver, entity), schema.json())
 
 
-def infer_files_schema(spark: SparkSession, paths: list[str], fmt: str, options) -> T.StructType:
+def file_options(source: str, fmt: str, options, *, inferred: bool) -> dict[str, str]:
+    """Options to read single files of a source folder as the whole folder is read.
+
+    ``key=value`` folders below the source become columns, unless
+    ``recursiveFileLookup`` is on, which turns that off for folders too.
+    """
+    opts = reader_options(fmt, options, inferred=inferred)
+    if str(opts.pop("recursiveFileLookup", "false")).lower() != "true":
+        opts.setdefault("basePath", unescape_glob(source))
+    return opts
+
+
+def infer_files_schema(spark: SparkSession, paths: list[str], source: str, fmt: str, options) -> T.StructType:
     """Schema merged over the given files (their footers, for Parquet)."""
-    opts = reader_options(fmt, options, inferred=True)
-    opts.pop("recursiveFileLookup", None)
+    opts = file_options(source, fmt, options, inferred=True)
     return spark.read.format(fmt).options(**opts).load(paths).schema
 
 
@@ -121,6 +132,7 @@ _BINARY_FILE_SCHEMA = T.StructType(
 # ``cleanSource`` with ``sourceArchiveDir`` lets Spark archive loaded files,
 # which keeps the folder each run lists from growing with history.
 _LISTING_OPTIONS = {
+    "basePath",
     "maxFileAge",
     "maxFilesPerTrigger",
     "recursiveFileLookup",
@@ -206,17 +218,16 @@ def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger
     opts.setdefault("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger or "maxFilesPerTrigger" not in opts:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER)
+    read_opts = file_options(source, spec.fmt, spec.options, inferred=False)
     # A binaryFile stream lists new files without opening them: only the
     # path is selected, so no content is read.
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(**{k: v for k, v in opts.items() if k in _LISTING_OPTIONS})
+        .options(**{k: v for k, v in (read_opts | opts).items() if k in _LISTING_OPTIONS})
         .load(source)
         .select(F.col("path").alias("_file"))
     )
-    read_opts = reader_options(spec.fmt, spec.options, inferred=False)
-    read_opts.pop("recursiveFileLookup", None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A source path with escaped glob characters can list a file more than
@@ -227,7 +238,7 @@ def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger
         schema = declared
         if schema is None:
             saved = saved_schema(spark, silver, spec.name)
-            schema = merge_schemas(saved, infer_files_schema(spark, paths, spec.fmt, spec.options))
+            schema = merge_schemas(saved, infer_files_schema(spark, paths, source, spec.fmt, spec.options))
             if saved is None or schema.json() != saved.json():
                 save_schema(spark, silver, spec.name, schema)
         data = spark.read.format(spec.fmt).schema(schema).options(**read_opts).load(paths)
