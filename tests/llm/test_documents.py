@@ -161,6 +161,20 @@ def test_mixing_meets_its_targets(spark):
     assert mix(docs.limit(0), ["source"], Scratch(spark, "test")).collect() == []
 
 
+def test_a_rare_cell_does_not_lower_the_sampled_share(spark):
+    rows = [(i, "ab"[i % 10 == 0], "xy"[i % 3 == 0], 50) for i in range(3000)] + [(3000, "a", "rare", 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens long")
+    for share in (0.5, 0.8):
+        mixed = mix(docs, ["source", "lang"], Scratch(spark, "test"), share=share).toPandas()
+        expected = mixed["probability"] * mixed["n_tokens"]
+        assert abs(expected.sum() / mixed["n_tokens"].sum() - share) < 1e-3
+        assert mixed["probability"].max() <= 1 and mixed.loc[3000, "probability"] > 0.999
+        large = mixed["lang"] != "rare"
+        sums, parts = mixed[large].groupby("lang")["n_tokens"].sum(), expected[large].groupby(mixed["lang"]).sum()
+        if share == 0.5:
+            assert np.allclose(parts / parts.sum(), sums**0.8 / (sums**0.8).sum(), atol=2e-3)
+
+
 def test_pipeline_stages_take_odd_rows(spark):
     folder = f"{data_root()}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("n_tokens", F.lit("own"))

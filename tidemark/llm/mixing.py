@@ -1,8 +1,9 @@
 """Mix a corpus to target shares of tokens by iterative proportional fitting.
 
 The tokens of every combination of the columns are raked until the sums over
-each column's values meet their targets. A document's chance to be sampled is its
-combination's raked weight over what it holds, scaled so that none exceeds 1.
+each column's values meet their targets, which add up to a stated share of all
+tokens. A document's chance to be sampled is its combination's raked weight over
+what it holds, 1 at most.
 """
 
 from __future__ import annotations
@@ -32,53 +33,78 @@ def word_count(text: Column) -> Column:
     return F.when(text.isNull() | (text == ""), F.lit(0)).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
 
 
-def raked(cells: DataFrame, columns: list[str], power: float, scratch: Scratch, tolerance: float = 1e-3, most: int = 25) -> DataFrame:
-    """``ratio`` of raked weight to tokens of every cell, a row for each combination of the columns.
+def _factor(rows: DataFrame, group: list[str], target: Column) -> DataFrame:
+    """``ratio`` scaled in each group so that the tokens times the ratio, which counts as 1 at most, sum to the target."""
+    whole = Window.partitionBy(*group)
+    down = whole.orderBy(F.desc("ratio"))
+    weight = F.col("tokens") * F.col("ratio")
+    # What the group holds if this row's ratio is scaled to 1: the rows down to it in full, the others in part.
+    reached = F.sum("tokens").over(down) + (F.sum(weight).over(whole) - F.sum(weight).over(down)) / F.col("ratio")
+    rows = rows.withColumn("full", reached <= target * (1 + 1e-12))
+    left = target - F.coalesce(F.sum(F.when(F.col("full"), F.col("tokens"))).over(whole), F.lit(0))
+    factor = F.greatest(left / F.sum(F.when(~F.col("full"), weight)).over(whole), F.max(F.when(F.col("full"), 1 / F.col("ratio"))).over(whole))
+    return rows.withColumn("ratio", F.col("ratio") * factor).drop("full")
 
-    A value's target is its share of all tokens to the given power, scaled so
-    that the targets sum to 1: below 1, small values gain and large ones lose.
-    Raking stops when no value is off by more than the tolerance.
+
+def raked(
+    cells: DataFrame, columns: list[str], power: float, share: float, scratch: Scratch, tolerance: float = 1e-3, most: int = 25
+) -> DataFrame:
+    """``chance`` of every cell's tokens to be sampled, a row for each combination of the columns.
+
+    The chances sample the given share of all tokens. A value's target is its
+    part of all tokens to the given power, scaled so that the targets sum to
+    that share: below 1, small values gain and large ones lose. A value whose
+    target is more than it holds is taken in full, and the others share the rest.
+    Cells that reach a chance of 1 are held there while the others are raked on.
+    Raking stops when no value is off by more than the tolerance, or when it no
+    longer comes closer, as the targets of several columns can exclude each other.
     """
-    total = Window.partitionBy()
-    targets = {}
-    weighted = cells.where("tokens > 0").withColumn("weight", F.col("tokens") / F.lit(1.0))
+    cells = cells.where("tokens > 0")
+    budget = F.lit(share) * F.sum("tokens").over(Window.partitionBy())
+    fitted = cells.withColumn("ratio", F.lit(1.0))
     for c in columns:
-        sums = cells.where("tokens > 0").groupBy(c).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("raised"))
-        targets[c] = sums.select(F.col(c).alias("value"), (F.col("raised") / F.sum("raised").over(total)).alias(f"{c}_target"))
-        weighted = weighted.join(targets[c], F.col(c).eqNullSafe(F.col("value"))).drop("value")
-    weighted = scratch.save(weighted)
+        sums = cells.groupBy(c).agg(F.sum("tokens").alias("tokens"))
+        sums = sums.withColumns({"ratio": F.pow("tokens", F.lit(power - 1.0)), "budget": budget})
+        target = F.col("tokens") * F.least("ratio", F.lit(1.0))
+        targets = _factor(sums, [], F.col("budget")).select(F.col(c).alias("value"), target.alias(f"{c}_target"))
+        fitted = fitted.join(targets, F.col(c).eqNullSafe(F.col("value"))).drop("value")
+    fitted = scratch.save(fitted)
+    few = fitted.count() <= BROADCAST_CELLS
+    before = float("inf")
     for _ in range(most):
-        fitted = weighted
+        start = fitted
+        if few:
+            fitted = fitted.coalesce(1)  # one task rakes them all without a shuffle
         for _ in range(SWEEPS):
             for c in columns:
-                fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"{c}_target") / F.sum("weight").over(Window.partitionBy(c)))
+                fitted = _factor(fitted, [c], F.col(f"{c}_target"))
         fitted = scratch.save(fitted)
-        scratch.drop(weighted)
-        weighted = fitted
-        off = [weighted.groupBy(c).agg(F.abs(F.sum("weight") / F.first(f"{c}_target") - 1).alias("off")) for c in columns]
+        scratch.drop(start)
+        held = F.sum(F.col("tokens") * F.least("ratio", F.lit(1.0)))
+        off = [fitted.groupBy(c).agg(F.abs(held / F.first(f"{c}_target") - 1).alias("off")) for c in columns]
         worst = off[0]
         for other in off[1:]:
             worst = worst.union(other)
-        if (worst.agg(F.max("off")).first()[0] or 0) <= tolerance:
+        deviation = worst.agg(F.max("off")).first()[0] or 0
+        if deviation <= tolerance or deviation > 0.99 * before:
             break
-    return weighted.select(*columns, (F.col("weight") / F.col("tokens")).alias("ratio"))
+        before = deviation
+    return fitted.select(*columns, F.least("ratio", F.lit(1.0)).alias("chance"))
 
 
-def mix(docs: DataFrame, columns: list[str], scratch: Scratch, power: float = 0.8, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, columns: list[str], scratch: Scratch, power: float = 0.8, seed: int = 0, share: float = 0.5) -> DataFrame:
     """All columns of docs, each row's ``probability`` to be sampled, and ``sampled``; columns of these names are replaced.
 
     docs has ``doc_id``, ``n_tokens`` and the columns to balance; their nulls are
-    a value of their own. Expected tokens of the sampled rows meet the targets
-    of every column. Rows without tokens have probability 0 and are left out.
+    a value of their own. The sampled rows are expected to hold the given share of
+    all tokens and to meet the targets of every column. Rows without tokens have probability 0 and are left out.
     The draw depends on doc_id and seed only, so it can be repeated.
     """
     keys = [f"_key{i}" for i in range(len(columns))]
     named = [F.col(c).alias(k) for c, k in zip(columns, keys, strict=True)]
     cells = scratch.save(docs.groupBy(*named).agg(F.sum("n_tokens").alias("tokens")))
-    ratios = scratch.save(raked(cells, keys, power, scratch))
-    row = ratios.agg(F.max("ratio"), F.count("*")).first()
-    chances = ratios.select(*keys, (F.col("ratio") / F.lit(row[0] or 1.0)).alias("_chance"))
-    if row[1] <= BROADCAST_CELLS:
+    chances = scratch.save(raked(cells, keys, power, share, scratch).withColumnRenamed("chance", "_chance"))
+    if chances.count() <= BROADCAST_CELLS:
         chances = F.broadcast(chances)
     same = [docs[c].eqNullSafe(chances[k]) for c, k in zip(columns, keys, strict=True)]
     probability = F.when(docs["n_tokens"] > 0, F.coalesce("_chance", F.lit(0.0))).otherwise(0.0)
