@@ -17,11 +17,6 @@ from tidemark.llm.queries import tokenizer
 from tidemark.llm.storage import Scratch
 
 
-def _kept(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of docs with a chosen ``doc_id``; rows without an id stay."""
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity below 0.5, by the labelled ones among all documents of the folder."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
@@ -35,9 +30,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % or more of its five-word shingles."""
-    groups = near_duplicates(docs, Scratch(spark, "near-duplicates"), size=5, percent=80)
-    return _kept(docs, groups.where("kept")).dropDuplicates(["doc_id"])
+    """One document of each group that shares 80 % or more of its five-word shingles, the one with the smallest id.
+
+    Different texts with the same ``doc_id`` are documents of their own; rows without an id stay.
+    """
+    known = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+    texts = known.select(F.col("_row").alias("doc_id"), "text")
+    groups = near_duplicates(texts, Scratch(spark, "near-duplicates"), size=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(known.select("_row", "doc_id").distinct(), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    kept = known.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id", "text"])
+    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

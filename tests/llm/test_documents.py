@@ -175,6 +175,15 @@ def test_a_rare_cell_does_not_lower_the_sampled_share(spark):
             assert np.allclose(parts / parts.sum(), sums**0.8 / (sums**0.8).sum(), atol=2e-3)
 
 
+def test_near_duplicate_stage_keeps_other_texts(spark):
+    # made-up texts: 1 and 2 are copies, 2 is also the id of another text, and some rows have no id
+    one, two, three = ("".join(f"{c}{i} " for i in range(30)) for c in "abc")
+    rows = [(1, one), (2, one), (2, two), (2, two), (3, three), (None, three), (None, "alone"), (4, None)]
+    docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, two), (3, three), (None, three), (None, "alone"), (4, None)], key=str)
+
+
 def test_pipeline_stages_take_odd_rows(spark):
     folder = f"{data_root()}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("n_tokens", F.lit("own"))
