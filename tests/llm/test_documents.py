@@ -15,7 +15,7 @@ import corpus_pipeline
 from tests.conftest import data_root
 from tidemark.llm import language, toxicity
 from tidemark.llm.components import components
-from tidemark.llm.mixing import mix
+from tidemark.llm.mixing import mix, word_count
 from tidemark.llm.near_duplicates import likelihood_similarity, near_duplicates, shingles, sketch
 from tidemark.llm.queries import document_languages, document_toxicity
 from tidemark.llm.storage import Scratch, id_hash
@@ -184,6 +184,12 @@ def test_near_duplicate_stage_keeps_other_texts(spark):
     assert sorted(kept, key=str) == sorted([(1, one), (2, two), (3, three), (None, three), (None, "alone"), (4, None)], key=str)
 
 
+def test_words_of_scripts_without_blanks(spark):
+    texts = ["two words", "größer été", "我们今天去公园", "ひらがなとカタカナ", "ภาษาไทย", "한국어 문장", "", None]
+    counts = spark.createDataFrame([(t,) for t in texts], "text string").select(word_count(F.col("text"))).collect()
+    assert [r[0] for r in counts] == [2, 2, 8, 10, 8, 2, 0, 0]
+
+
 def test_pipeline_stages_take_odd_rows(spark):
     folder = f"{data_root()}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("n_tokens", F.lit("own"))

@@ -28,9 +28,15 @@ def topic_of(text: Column) -> Column:
     )
 
 
+# Chinese and Japanese characters, and the letters of Thai, Lao, Tibetan, Burmese and Khmer.
+UNSPACED = r"[\u0E00-\x{3FFFF}&&[\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]]+"
+
+
 def word_count(text: Column) -> Column:
-    """Words of a text as its blanks plus one, a cheap measure of its tokens; 0 for null and empty."""
-    return F.when(text.isNull() | (text == ""), F.lit(0)).otherwise(F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1)
+    """Blanks plus one, and the characters of scripts that put no blanks between words: a cheap measure of tokens; 0 for null and empty."""
+    blanks = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+    unspaced = F.length(text) - F.length(F.regexp_replace(text, UNSPACED, ""))
+    return F.when(text.isNull() | (text == ""), F.lit(0)).otherwise(blanks + unspaced + 1)
 
 
 def _factor(rows: DataFrame, group: list[str], target: Column) -> DataFrame:
