@@ -1,8 +1,9 @@
-"""Near-duplicate vectors by sorted passes over random projections.
+"""Near-duplicate vectors by the signs of random projections, in several passes.
 
-Each pass orders the vectors by the signs of random projections, most
-significant first. Vectors that agree in the leading signs stand next to each
-other and form a window; all pairs in a window are compared exactly. Windows
+Each pass draws projections of its own and groups the vectors whose signs are
+all equal into a window; all pairs in a window are compared exactly. A pair that
+differs in a sign is left to the other passes, whose number is chosen so that
+few pairs at the threshold are missed by all (``MISSED``). Windows
 beyond a fixed size are cut into tiles, and pairs of tiles are compared apart,
 so no task holds more than two tiles and no pair of the window is left out.
 """
@@ -27,7 +28,7 @@ MISSED = 1e-3  # chance that no pass puts a pair at the threshold into one windo
 
 
 def passes(vectors: int, threshold: float) -> tuple[int, int]:
-    """Leading signs that make a window, and passes needed for the wanted recall."""
+    """Signs that make a window, and passes needed for the wanted recall."""
     signs = min(60, max(1, round(log2(max(2, vectors / WINDOW)))))
     together = (1 - np.arccos(threshold) / np.pi) ** signs
     return signs, ceil(log(MISSED) / log(1 - together))
