@@ -146,6 +146,13 @@ def test_odd_texts_are_scored(spark):
     assert {r["score"] for r in toxicity.score(odd, toxicity.fit(empty, Scratch(spark, "test"))).collect()} == {0.0}
 
 
+def test_number_of_languages_is_a_parameter(spark):
+    rows = [(i, f"word{i % 5} more{i % 5}", f"l{i % 5}") for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(language.fit(docs, languages=2).langs) == ["l0", "l1"]
+    assert len(language.fit(docs).langs) == 5
+
+
 def test_mixing_meets_its_targets(spark):
     draw = random.Random(2)
     rows = [(i, draw.choice("aaaab"), draw.choice(["x", "x", "y", None]), draw.randrange(0, 90)) for i in range(4000)]

@@ -112,15 +112,17 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["lang"].slice(a, b - a).filter(pa.array(known)), vectors], ["lang", "x"])
 
 
-def fit(labelled: DataFrame, per_language: int = 1000, least: int = 3) -> LanguageModel:
+def fit(labelled: DataFrame, per_language: int = 1000, least: int = 3, languages: int = 200) -> LanguageModel:
     """Fit on rows of ``doc_id``, ``text`` and ``lang``.
 
     About per_language texts of each language are used, chosen by their id;
-    languages with fewer than least texts are not learned. Rows whose text or
+    languages with fewer than least texts are not learned. Of more than the given
+    number of languages, the most frequent are learned, as the machines grow with
+    the square of that number; texts in others get one of the learned ones. Rows whose text or
     language is null are left out.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    counts = labelled.groupBy("lang").count().where(F.col("count") >= least).orderBy(F.desc("count")).limit(200).collect()
+    counts = labelled.groupBy("lang").count().where(F.col("count") >= least).orderBy(F.desc("count"), "lang").limit(languages).collect()
     if not counts:
         return LanguageModel({}, {})
     share = F.coalesce(*[F.when(F.col("lang") == r["lang"], per_language / r["count"]) for r in counts])
