@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; a missing ``lang`` is filled in."""
+    """Documents whose text has a letter; a missing ``lang`` is filled in by the closest of the labelled languages."""
     return language.filtered(docs, language.fit(docs))
 
 

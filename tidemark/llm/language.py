@@ -162,7 +162,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def filtered(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of docs whose text has a language that the model knows, with a null ``lang`` filled in."""
+    """The rows of docs whose text has a letter, with a null ``lang`` filled in by the closest learned language.
+
+    A ``lang`` that is there stays, also if the model predicts another one.
+    """
     packed = pickle.dumps(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
