@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import control
-from tidemark.operators.guard import ConcurrentRunError, run_lock
+from tidemark.operators.guard import ConcurrentRunError, DisplacedRunError, run_lock
 from tidemark.operators.tables import read_table
-from tidemark.plans.batch import EntitySpec, load_incremental
+from tidemark.plans.batch import EntitySpec, load_entity, load_incremental
 from tidemark.sources import fs, list_entities, resolve_schema
 
 UTC = timezone.utc
@@ -120,24 +120,18 @@ def test_type_conflict_leaves_silver_and_mark(spark, workdir):
 
 
 def test_a_second_run_on_the_same_root_is_refused(spark, workdir):
-    import json
-
     raw, silver = f"{workdir}/raw", f"{workdir}/silver"
     _rows(spark, [(1, "a", "2024-01-10 00:00:00")]).write.parquet(f"{raw}/ev")
-    # made-up lock of another application that is still running
-    other = json.dumps({"token": "t", "app": "app-other", "host": "h", "pid": 1, "since": __import__("time").time()})
-    fs.write_text(spark, f"{silver}/_run.lock", other)
-    with pytest.raises(ConcurrentRunError):
-        load_incremental(spark, raw, silver)
-    assert load_incremental(spark, raw, silver, break_lock=True).collect()[0].status == "loaded"
-    assert not fs.exists(spark, f"{silver}/_run.lock")
-    # a second load in the same application is refused as well
-    with run_lock(spark, silver):
+    with run_lock(spark, silver) as first:
         with pytest.raises(ConcurrentRunError):
             load_incremental(spark, raw, silver)
-    # a lock older than the longest allowed run is taken over
-    stale = json.dumps({"token": "t", "app": "app-gone", "host": "h", "pid": 1, "since": 0})
-    fs.write_text(spark, f"{silver}/_run.lock", stale)
+        # an operator who knows better breaks the lock; the displaced run can no longer commit
+        assert load_incremental(spark, raw, silver, break_lock=True).collect()[0].status == "loaded"
+        with pytest.raises(DisplacedRunError):
+            first.check()
+        late = load_entity(spark, raw, silver, EntitySpec("ev"), control.MarkState("ev"), check=first.check)
+        assert late.status == "failed" and "taken over" in late.error
+    assert read_table(spark, f"{silver}/ev").count() == 1
     assert load_incremental(spark, raw, silver).collect()[0].status == "empty"
 
 

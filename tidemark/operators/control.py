@@ -12,6 +12,10 @@ without rewriting a table that other readers may be scanning.
 switch between the two, which would skip or duplicate rows because one stores
 data time and the other wall-clock time, can be refused.
 
+``processed_at`` is the run time of a configured load, from which the entity's
+next due time follows. It is stored in the same row as the mark, so the two never
+disagree.
+
 The log is partitioned by entity, so looking up the marks of the entities a
 run loads reads only their folders. It lives in generations,
 ``_control_table/gen=<g>/entity=<e>/``: readers and writers use the newest
@@ -22,15 +26,18 @@ commits the history holds. Earlier generations are left as they are.
 
 from __future__ import annotations
 
+import io
 import threading
 from dataclasses import dataclass
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.instants import EPOCH, instant_to_micros, micros_to_instant
+from tidemark.functions.instants import EPOCH, UTC, instant_to_micros, micros_to_instant
 from tidemark.operators.guard import run_lock
 from tidemark.sources import fs
 
@@ -43,9 +50,18 @@ CONTROL_SCHEMA = T.StructType(
         T.StructField("load_seq", T.LongType()),
         T.StructField("mode", T.StringType()),
         T.StructField("recorded_at", T.TimestampType()),
+        T.StructField("processed_at", T.TimestampType()),
     ]
 )
 
+_ROW_TYPES = {
+    "last_watermark": pa.timestamp("us", "UTC"),
+    "load_seq": pa.int64(),
+    "mode": pa.string(),
+    "recorded_at": pa.timestamp("us", "UTC"),
+    "processed_at": pa.timestamp("us", "UTC"),
+}
+
 BATCH_MODE = "batch"
 STREAM_MODE = "stream"
 FULL_MODE = "full"
@@ -60,6 +76,7 @@ class MarkState:
     mark_micros: int | None = None
     load_seq: int = 0
     mode: str | None = None
+    processed_micros: int | None = None
 
     @property
     def effective_mark(self) -> datetime:
@@ -130,6 +147,8 @@ def append_rows(silver: str, rows: DataFrame) -> None:
     """Append control rows (all :data:`CONTROL_SCHEMA` columns), a file per entity and task."""
     with _APPEND_LOCK:
         path = init_control(rows.sparkSession, silver)
+        if "processed_at" not in rows.columns:
+            rows = rows.withColumn("processed_at", F.lit(None).cast("timestamp"))
         (
             rows.select(*[F.col(f.name).cast(f.dataType) for f in CONTROL_SCHEMA.fields])
             .write.mode("append")
@@ -153,20 +172,22 @@ def compact_control(spark: SparkSession, silver: str) -> int:
         if gen is None:
             init_control(spark, silver)
             return 0
-        latest = F.max_by(F.struct(*[f.name for f in CONTROL_SCHEMA.fields]), "load_seq")
-        state = control_log(spark, silver).groupBy("entity").agg(latest.alias("s")).select("s.*")
+        latest = F.max_by(F.struct(*[f.name for f in CONTROL_SCHEMA.fields if f.name != "processed_at"]), "load_seq")
+        state = control_log(spark, silver).groupBy("entity").agg(latest.alias("s"), F.max("processed_at").alias("processed_at"))
+        state = state.select("s.*", "processed_at")
         _write_generation(silver, gen + 1, state)
         return gen + 1
 
 
 def current_state(spark: SparkSession, silver: str) -> DataFrame:
-    """Latest control row per entity: ``entity, last_watermark, load_seq, mode``."""
+    """Latest control row per entity, and when a configured load last processed it:
+    ``entity, last_watermark, load_seq, mode, processed_at``."""
     latest = F.max_by(F.struct("last_watermark", "load_seq", "mode"), "load_seq")
     return (
         control_log(spark, silver)
         .groupBy("entity")
-        .agg(latest.alias("s"))
-        .select("entity", "s.last_watermark", "s.load_seq", "s.mode")
+        .agg(latest.alias("s"), F.max("processed_at").alias("processed_at"))
+        .select("entity", "s.last_watermark", "s.load_seq", "s.mode", "processed_at")
     )
 
 
@@ -182,32 +203,43 @@ def lookup(spark: SparkSession, silver: str, entities: list[str]) -> dict[str, M
     so quotes and other characters in names are harmless.
     """
     found = {
-        r["entity"]: MarkState(r["entity"], True, r["micros"], int(r["load_seq"] or 0), r["mode"])
+        r["entity"]: MarkState(r["entity"], True, r["micros"], int(r["load_seq"] or 0), r["mode"], r["processed"])
         for r in current_state(spark, silver)
         .filter(F.col("entity").isin(list(entities)))
-        .select("entity", F.unix_micros("last_watermark").alias("micros"), "load_seq", "mode")
+        .select(
+            "entity",
+            F.unix_micros("last_watermark").alias("micros"),
+            "load_seq",
+            "mode",
+            F.unix_micros("processed_at").alias("processed"),
+        )
         .collect()
     }
     return {e: found.get(e, MarkState(e)) for e in entities}
 
 
-def record(spark: SparkSession, silver: str, entries: list[tuple[str, object, int, str | None]], clock=None) -> None:
+class SequenceTaken(RuntimeError):
+    """Another run has stored a mark with the same sequence number."""
+
+
+def record(
+    spark: SparkSession, silver: str, entries: list[tuple[str, object, int, str | None]], clock=None, processed_at=None
+) -> None:
     """Append control rows ``(entity, mark, load_seq, mode)``.
 
-    Marks go in as epoch microseconds, so no time zone touches them.
+    Each row becomes a file of its own, named by its sequence number and created
+    only if there is none, so of two runs that started from one state the second
+    fails. Marks go in as epoch microseconds, so no time zone touches them.
     """
-    init_control(spark, silver)
-    rows = [(e, instant_to_micros(m), int(seq), mode) for e, m, seq, mode in entries]
-    schema = "entity string, micros long, load_seq long, mode string"
-    recorded = F.current_timestamp() if clock is None else F.timestamp_micros(F.lit(instant_to_micros(clock)))
-    df = spark.createDataFrame(rows, schema).select(
-        "entity",
-        F.timestamp_micros("micros").alias("last_watermark"),
-        "load_seq",
-        "mode",
-        recorded.alias("recorded_at"),
-    )
-    append_rows(silver, df.coalesce(1))  # a few rows from the driver
+    root = init_control(spark, silver)
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    recorded = instant_to_micros(clock if clock is not None else datetime.now(UTC))
+    for entity, mark, seq, mode in entries:
+        values = [instant_to_micros(mark), int(seq), mode, recorded, instant_to_micros(processed_at)]
+        body = io.BytesIO()
+        pq.write_table(pa.table([pa.array([v], t) for v, t in zip(values, _ROW_TYPES.values(), strict=True)], list(_ROW_TYPES)), body)
+        if not fs.create_new(spark, f"{root}/entity={escape(entity)}/seq-{int(seq)}.parquet", body.getvalue()):
+            raise SequenceTaken(f"{entity}: another run has stored mark number {seq}")
 
 
 def upsert_marks(spark: SparkSession, silver: str, updates: DataFrame, mode: str | None = None) -> None:

@@ -1,16 +1,18 @@
 """A run lock per silver root, so two loads never write the same batches or marks.
 
 Batch numbers and mark sequence numbers are allocated from the control table
-at the start of a load. Two loads of one silver root running at once would
-allocate the same numbers and overwrite or double each other's output, so a
-load takes ``<silver>/_run.lock`` first. The lock is a file created with
-"fail if it exists", which storage systems Spark writes to implement
-atomically, and it names the Spark application holding it. The holder renews it
-by a heartbeat file as long as its process lives, however long the load takes. A
-load that fails inside its process releases the lock; one whose process died
-leaves it behind, and the next run takes it over once no heartbeat has come for
-``stale_after_seconds``, or when ``break_lock`` is set by an operator who knows
-the holder is gone. Takeover moves the old lock away, which one run can do only.
+at the start of a load, so two loads of one silver root at once would overwrite
+or double each other's output. Every run therefore claims the next number under
+``<silver>/_locks``: a file created only if it does not exist, so of two runs
+that want the same number one wins. The run with the highest number holds the
+root until it writes ``<number>.end``.
+
+The holder renews its lock by a heartbeat file as long as its process lives,
+however long the load takes; a renewal that fails is tried again. A run whose
+process died leaves its lock behind, and the next run claims the number after it
+once no heartbeat has come for ``stale_after_seconds``, or at once with
+``break_lock``. The number is also a fence: every commit first calls
+:meth:`RunLock.check`, which fails in a run that a later one has displaced.
 """
 
 from __future__ import annotations
@@ -20,41 +22,73 @@ import os
 import socket
 import threading
 import time
-import uuid
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from tidemark.sources import fs
 
-LOCK_FILE = "_run.lock"
+LOCK_FOLDER = "_locks"
+HEARTBEAT_SECONDS = 30
+DEFAULT_STALE_AFTER_SECONDS = 20 * HEARTBEAT_SECONDS
 
 
 class ConcurrentRunError(RuntimeError):
     """Another load holds the silver root."""
 
 
-def lock_path(silver: str) -> str:
-    return f"{silver.rstrip('/')}/{LOCK_FILE}"
+class DisplacedRunError(ConcurrentRunError):
+    """A later run has taken the silver root over from this one."""
+
+
+def lock_folder(silver: str) -> str:
+    return f"{silver.rstrip('/')}/{LOCK_FOLDER}"
+
+
+def _newest(names: list[str]) -> int:
+    return max((int(n) for n in names if n.isdigit()), default=0)
 
 
-def _holder(path_text: str) -> dict:
+def _read(spark: SparkSession, path: str) -> dict:
     try:
-        return json.loads(path_text)
-    except ValueError:
-        return {}
+        return json.loads(fs.read_text(spark, path))
+    except ValueError:  # a heartbeat that is just being written
+        return {"at": time.time()}
 
 
-HEARTBEAT_SECONDS = 30
-DEFAULT_STALE_AFTER_SECONDS = 20 * HEARTBEAT_SECONDS
+@dataclass(frozen=True)
+class RunLock:
+    """The claim of one run on a silver root."""
+
+    spark: SparkSession
+    silver: str
+    number: int
+
+    def check(self) -> None:
+        """Fail if a later run has taken over; to be called before every commit."""
+        newest = _newest(fs.list_names(self.spark, lock_folder(self.silver)))
+        if newest != self.number:
+            raise DisplacedRunError(f"{self.silver}: run {newest} has taken over from run {self.number}")
+
+
+def unfenced() -> None:
+    """The check of a load that runs without a lock."""
 
 
-def _last_sign(spark: SparkSession, path: str, held: dict) -> float:
-    """When the lock's holder was last known to live, in seconds since the epoch."""
-    beat = f"{path}.{held.get('token')}"
-    # a heartbeat that is just being written reads as empty
-    renewed = _holder(fs.read_text(spark, beat)).get("at", time.time()) if fs.exists(spark, beat) else 0
-    return max(float(held.get("since", 0)), float(renewed))
+def _claim(spark: SparkSession, silver: str, stale_after_seconds: float, break_lock: bool) -> RunLock:
+    folder = lock_folder(silver)
+    names = fs.list_names(spark, folder)
+    newest = _newest(names)
+    if newest and f"{newest}.end" not in names and not break_lock:
+        held = _read(spark, f"{folder}/{newest}")
+        seen = _read(spark, f"{folder}/{newest}.beat") if f"{newest}.beat" in names else held
+        if time.time() - float(seen["at"]) < stale_after_seconds:
+            raise ConcurrentRunError(f"{silver} is being loaded by application {held.get('app')} on {held.get('host')}")
+    holder = {"app": spark.sparkContext.applicationId, "host": socket.gethostname(), "pid": os.getpid(), "at": time.time()}
+    if not fs.create_new(spark, f"{folder}/{newest + 1}", json.dumps(holder)):
+        raise ConcurrentRunError(f"{silver}: another run has just taken the lock")
+    return RunLock(spark, silver, newest + 1)
 
 
 @contextmanager
@@ -63,44 +97,27 @@ def run_lock(
     silver: str,
     stale_after_seconds: float = DEFAULT_STALE_AFTER_SECONDS,
     break_lock: bool = False,
+    heartbeat_seconds: float = HEARTBEAT_SECONDS,
 ):
     """Hold the run lock of ``silver`` for the duration of the block."""
-    path = lock_path(silver)
-    token = uuid.uuid4().hex
-    app = spark.sparkContext.applicationId
-    body = json.dumps(
-        {"token": token, "app": app, "host": socket.gethostname(), "pid": os.getpid(), "since": time.time()}
-    )
-    fs.mkdirs(spark, silver)
-    if not fs.create_new(spark, path, body):
-        held = _holder(fs.read_text(spark, path))
-        age = time.time() - _last_sign(spark, path, held)
-        if not (break_lock or age >= stale_after_seconds):
-            raise ConcurrentRunError(
-                f"{silver} is being loaded by application {held.get('app')} on {held.get('host')}"
-            )
-        try:
-            fs.rename(spark, path, f"{path}.left-{token}")
-            moved = True
-        except OSError:
-            moved = False
-        if not moved or not fs.create_new(spark, path, body):
-            raise ConcurrentRunError(f"{silver}: another run has just taken over the lock")
+    lock = _claim(spark, silver, stale_after_seconds, break_lock)
+    own = f"{lock_folder(silver)}/{lock.number}"
     ended = threading.Event()
-    beat = f"{path}.{token}"
 
     def renew() -> None:
-        while not ended.wait(HEARTBEAT_SECONDS):
-            fs.write_text(spark, beat, json.dumps({"at": time.time()}))
+        while not ended.wait(heartbeat_seconds):
+            try:
+                fs.write_text(spark, f"{own}.beat", json.dumps({"at": time.time()}))
+            except Exception:
+                continue  # storage may be back at the next beat; check() tells if it came too late
 
     heart = threading.Thread(target=renew, name="tidemark-run-lock", daemon=True)
     heart.start()
     try:
-        yield token
+        yield lock
     finally:
         ended.set()
         heart.join()
-        if fs.exists(spark, beat):
-            fs.delete(spark, beat)
-        if fs.exists(spark, path) and _holder(fs.read_text(spark, path)).get("token") == token:
-            fs.delete(spark, path)
+        fs.write_text(spark, f"{own}.end", json.dumps({"at": time.time()}))
+        if fs.exists(spark, f"{own}.beat"):
+            fs.delete(spark, f"{own}.beat")

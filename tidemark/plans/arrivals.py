@@ -34,7 +34,8 @@ from tidemark.functions.columns import column
 from tidemark.functions.instants import EPOCH, instant_lit, utc_date
 from tidemark.operators import control
 from tidemark.operators.control import BATCH_MODE
-from tidemark.operators.tables import BATCH_COLUMN, check_compatible, owned_batch, read_table, widen_saved_schema, write_batch
+from tidemark.operators.guard import run_lock
+from tidemark.operators.tables import BATCH_COLUMN, check_compatible, contents, owned_batch, read_table, widen_saved_schema, write_batch
 from tidemark.session import fixed
 
 ARRIVAL = "arrival_date"
@@ -147,45 +148,52 @@ def load_by_arrival(
     batches. The raw rows are read twice: for the day table and for the write.
     Returns the per-arrival report, with loaded rows as counted in silver.
     """
-    state = control.lookup(spark, silver, [entity])[entity]
-    start = state.effective_mark
-    target = f"{silver.rstrip('/')}/{entity}"
-    widen_saved_schema(spark, target, df.schema)
-    marks = arrival_marks(df, changed, arrived, start)
-    seq = (F.row_number().over(Window.orderBy(ARRIVAL)) + F.lit(state.load_seq)).cast("long")
-    batch = (F.col("load_seq") + F.lit(owned_batch(entity, BATCH_MODE, 0))).alias(BATCH_COLUMN)
-    numbered = fixed(marks.withColumn("load_seq", seq).select("*", batch))
-    files = F.ceil(F.col("rows_landed") / ROWS_PER_FILE).alias("_files")
-    # One join gives each row both the mark it met and its arrival's batch number.
-    loaded = (
-        df.withColumn(ARRIVAL, utc_date(arrived))
-        .join(_broadcast(numbered.select(ARRIVAL, "mark_before", BATCH_COLUMN, files)), ARRIVAL)
-        .filter(F.col(changed) > F.col("mark_before"))
-        .withColumn("_file", F.pmod(F.xxhash64(*[column(c) for c in df.columns]), "_files"))
-        .drop(ARRIVAL, "mark_before", "_files")
-    )
-    # A day holding a large share of the rows is split over several tasks, and
-    # each batch still gets few files.
-    (
-        loaded.repartition(BATCH_COLUMN, "_file")
-        .drop("_file")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(target)
-    )
-    control.append_rows(
-        silver,
-        numbered.select(
-            F.lit(entity).alias("entity"),
-            F.col("mark_after").alias("last_watermark"),
-            "load_seq",
-            F.lit(BATCH_MODE).alias("mode"),
-            F.current_timestamp().alias("recorded_at"),
-        ).coalesce(1),
-    )
-    written = spark.read.schema(f"{BATCH_COLUMN} long").parquet(target).groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("rows_loaded"))
-    return _report(numbered, written, BATCH_COLUMN)
+    with run_lock(spark, silver) as held:
+        state = control.lookup(spark, silver, [entity])[entity]
+        if state.mode not in (None, BATCH_MODE):
+            raise ValueError(f"{entity} is loaded in {state.mode} mode")
+        start = state.effective_mark
+        target = f"{silver.rstrip('/')}/{entity}"
+        if f"{BATCH_COLUMN}={owned_batch(entity, BATCH_MODE, state.next_seq)}" in contents(spark, target).replaced:
+            raise ValueError(f"{target} was compacted with an unfinished replay in it")
+        widen_saved_schema(spark, target, df.schema)
+        marks = arrival_marks(df, changed, arrived, start)
+        seq = (F.row_number().over(Window.orderBy(ARRIVAL)) + F.lit(state.load_seq)).cast("long")
+        batch = (F.col("load_seq") + F.lit(owned_batch(entity, BATCH_MODE, 0))).alias(BATCH_COLUMN)
+        numbered = fixed(marks.withColumn("load_seq", seq).select("*", batch))
+        files = F.ceil(F.col("rows_landed") / ROWS_PER_FILE).alias("_files")
+        # One join gives each row both the mark it met and its arrival's batch number.
+        loaded = (
+            df.withColumn(ARRIVAL, utc_date(arrived))
+            .join(_broadcast(numbered.select(ARRIVAL, "mark_before", BATCH_COLUMN, files)), ARRIVAL)
+            .filter(F.col(changed) > F.col("mark_before"))
+            .withColumn("_file", F.pmod(F.xxhash64(*[column(c) for c in df.columns]), "_files"))
+            .drop(ARRIVAL, "mark_before", "_files")
+        )
+        held.check()
+        # A day holding a large share of the rows is split over several tasks, and
+        # each batch still gets few files.
+        (
+            loaded.repartition(BATCH_COLUMN, "_file")
+            .drop("_file")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COLUMN)
+            .parquet(target)
+        )
+        held.check()
+        control.append_rows(
+            silver,
+            numbered.select(
+                F.lit(entity).alias("entity"),
+                F.col("mark_after").alias("last_watermark"),
+                "load_seq",
+                F.lit(BATCH_MODE).alias("mode"),
+                F.current_timestamp().alias("recorded_at"),
+            ).coalesce(1),
+        )
+        written = spark.read.schema(f"{BATCH_COLUMN} long").parquet(target).groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("rows_loaded"))
+        return _report(numbered, written, BATCH_COLUMN)
 
 
 def missing_versions(
@@ -218,15 +226,21 @@ def repair_missing_versions(
     between the write and the commit rebuilds the same batch.
     """
     target = f"{silver.rstrip('/')}/{entity}"
-    state = control.lookup(spark, silver, [entity])[entity]
-    batch = owned_batch(entity, "repair", state.next_seq)
-    current = read_table(spark, target, without_batch=batch)
-    missing = missing_versions(raw, current, ids, changed)
-    check_compatible(current.schema, missing.schema)
-    staging = f"{silver.rstrip('/')}/_repairs/{entity}/{BATCH_COLUMN}={batch}"
-    missing.write.mode("overwrite").parquet(staging)
-    write_batch(spark.read.parquet(staging), target, batch)
-    if after_write is not None:
-        after_write(entity)
-    control.record(spark, silver, [(entity, state.mark_micros, state.next_seq, state.mode or BATCH_MODE)])
-    return spark.read.parquet(f"{target}/{BATCH_COLUMN}={batch}")
+    target = f"{silver.rstrip('/')}/{entity}"
+    with run_lock(spark, silver) as held:
+        state = control.lookup(spark, silver, [entity])[entity]
+        if state.mode not in (None, BATCH_MODE):
+            raise ValueError(f"{entity} is loaded in {state.mode} mode")
+        batch = owned_batch(entity, "repair", state.next_seq)
+        current = read_table(spark, target, without_batch=batch)
+        missing = missing_versions(raw, current, ids, changed)
+        check_compatible(current.schema, missing.schema)
+        staging = f"{silver.rstrip('/')}/_repairs/{entity}/{BATCH_COLUMN}={batch}"
+        missing.write.mode("overwrite").parquet(staging)
+        held.check()
+        write_batch(spark.read.parquet(staging), target, batch)
+        if after_write is not None:
+            after_write(entity)
+        held.check()
+        control.record(spark, silver, [(entity, state.mark_micros, state.next_seq, state.mode or BATCH_MODE)])
+        return spark.read.parquet(f"{target}/{BATCH_COLUMN}={batch}")

@@ -31,14 +31,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import remap
-from tidemark.functions.instants import earlier_than, is_time_type, later_than, micros_of, micros_to_instant
+from tidemark.functions.instants import EPOCH, earlier_than, is_time_type, later_than, micros_of, micros_to_instant
 from tidemark.operators import control
 from tidemark.operators.control import BATCH_MODE, FULL_MODE, STREAM_MODE, MarkState
-from tidemark.operators.guard import run_lock
+from tidemark.operators.guard import run_lock, unfenced
 from tidemark.operators.tables import (
     align_names,
     check_compatible,
     owned_batch,
+    read_table,
     replace_table,
     table_schema,
     write_batch,
@@ -56,10 +57,14 @@ from tidemark.plans.outcome import (
     write_report,
 )
 from tidemark.sources import DECLARED, FAILED as SCHEMA_FAILED, entity_path, list_entities, read_entity, resolve_schema
+from tidemark.sources.inferred import recorded_schema
 
 # Change column that batch mode reads unless an entity is configured otherwise.
 DEFAULT_FIELD = "modified_at"
 
+# Folder under the silver root for the inferred schemas of large raw folders.
+RAW_SCHEMAS = "_raw_schemas"
+
 
 @dataclass(frozen=True)
 class EntitySpec:
@@ -82,15 +87,20 @@ class EntitySpec:
         return self.target or f"{silver.rstrip('/')}/{self.name}"
 
 
-def read_source(spark: SparkSession, raw: str, spec: EntitySpec) -> DataFrame:
+def read_source(spark: SparkSession, raw: str, spec: EntitySpec, silver: str | None = None) -> DataFrame:
     """The entity as read from the raw zone, with its schema file applied and
-    its configured mapping and transformation."""
+    its configured mapping and transformation. With ``silver``, the schema
+    inferred for a large folder is recorded there, so that the next read opens
+    the footers of new files only."""
     schema = spec.schema
     if schema is None:
         resolution = resolve_schema(spark, raw, spec.name)
         if resolution.source == SCHEMA_FAILED:
             raise ValueError(f"schema file of {spec.name} is malformed: {resolution.error}")
         schema = resolution.schema if resolution.source == DECLARED else None
+    if schema is None and silver is not None and spec.fmt == "parquet":
+        record = f"{silver.rstrip('/')}/{RAW_SCHEMAS}/{spec.name}"
+        schema = recorded_schema(spark, spec.source_path(raw), record, spec.options)
     df = read_entity(spark, spec.source_path(raw), schema, spec.fmt, spec.options)
     if spec.mapping:
         df = remap(df, spec.mapping)
@@ -127,8 +137,14 @@ def load_entity(
     *,
     until=None,
     after_write: Callable[[str], None] | None = None,
+    processed_at=None,
+    check: Callable[[], None] = unfenced,
 ) -> Outcome:
-    """Load one entity incrementally; never raises for entity-level problems."""
+    """Load one entity incrementally; never raises for entity-level problems.
+
+    ``processed_at`` is stored with the mark as the run time of a configured load.
+    ``check`` is called before each commit and fails in a run that lost its lock.
+    """
     state = state or control.lookup(spark, silver, [spec.name])[spec.name]
     old = state.effective_mark
     target = spec.target_path(silver)
@@ -137,7 +153,7 @@ def load_entity(
         out.status, out.error = REFUSED, f"entity is loaded in {state.mode} mode"
         return out
     try:
-        source = read_source(spark, raw, spec)
+        source = read_source(spark, raw, spec, silver)
         inc = increment(source, spec.field, old, until)
         existing = table_schema(spark, target)
         check_compatible(existing, inc.schema)
@@ -150,23 +166,33 @@ def load_entity(
         observed = inc.observe(
             obs, F.count(F.lit(1)).alias("rows"), F.max(micros_of(spec.field, dtype)).alias("mark")
         )
+        check()
         write_batch(observed, target, owned_batch(spec.name, BATCH_MODE, state.next_seq))
         stats = obs.get
         if after_write is not None:
             after_write(spec.name)
         new_mark = micros_to_instant(stats["mark"])
-        control.record(spark, silver, [(spec.name, new_mark, state.next_seq, BATCH_MODE)])
+        check()
+        control.record(spark, silver, [(spec.name, new_mark, state.next_seq, BATCH_MODE)], processed_at=processed_at)
         out.status, out.rows_loaded, out.new_watermark, out.load_seq = LOADED, int(stats["rows"]), new_mark, state.next_seq
     except Exception as exc:
         out.status, out.error, out.new_watermark = FAILED, short_error(exc), None
     return out
 
 
-def full_load_entity(spark: SparkSession, raw: str, silver: str, spec: EntitySpec) -> Outcome:
-    """Replace the entity's silver table with the whole current export.
+def full_load_entity(
+    spark: SparkSession,
+    raw: str,
+    silver: str,
+    spec: EntitySpec,
+    *,
+    processed_at=None,
+    check: Callable[[], None] = unfenced,
+) -> Outcome:
+    """Replace what the entity has in its silver table with the whole current export.
 
-    An entity that is loaded incrementally is refused, since its mark would no
-    longer fit the table.
+    Rows of other entities in the same table stay. An entity that is loaded
+    incrementally is refused, since its mark would no longer fit the table.
     """
     target = spec.target_path(silver)
     out = Outcome(spec.name, FAILED, target=target, mode=FULL_MODE)
@@ -175,18 +201,42 @@ def full_load_entity(spark: SparkSession, raw: str, silver: str, spec: EntitySpe
         out.status, out.error = REFUSED, f"entity is loaded in {state.mode} mode"
         return out
     try:
+        seq = state.next_seq
         if state.mode is None:
-            control.record(spark, silver, [(spec.name, state.mark_micros, state.next_seq, FULL_MODE)])
-        source = read_source(spark, raw, spec)
+            check()
+            control.record(spark, silver, [(spec.name, state.mark_micros, seq, FULL_MODE)])
+            seq += 1
+        source = read_source(spark, raw, spec, silver)
         obs = Observation(observation_name("full", spec.name))
-        replace_table(source.observe(obs, F.count(F.lit(1)).alias("rows")), target)
+        replace_table(source.observe(obs, F.count(F.lit(1)).alias("rows")), target, spec.name, check)
         rows = int(obs.get["rows"])
+        if processed_at is not None and rows:
+            control.record(spark, silver, [(spec.name, state.mark_micros, seq, FULL_MODE)], processed_at=processed_at)
         out.status, out.rows_loaded = (LOADED if rows else EMPTY), rows
     except Exception as exc:
         out.error = short_error(exc)
     return out
 
 
+def enable_incremental(
+    spark: SparkSession, silver: str, spec: EntitySpec, check: Callable[[], None] = unfenced
+) -> MarkState:
+    """Go on incrementally with an entity that was loaded in full so far; return its new state.
+
+    Its rows stay in place. Its mark becomes the latest change time among them, the
+    epoch at least, so the next load takes what changed after the last full one.
+    """
+    state = control.lookup(spark, silver, [spec.name])[spec.name]
+    if state.mode != FULL_MODE:
+        raise ValueError(f"{spec.name} is not loaded in full")
+    rows = read_table(spark, spec.target_path(silver), entity=spec.name)
+    latest = rows.agg(F.max(micros_of(spec.field, field_type(rows, spec.field)))).collect()[0][0]
+    mark = max(EPOCH, micros_to_instant(latest) or EPOCH)
+    check()
+    control.record(spark, silver, [(spec.name, mark, state.next_seq, BATCH_MODE)])
+    return control.lookup(spark, silver, [spec.name])[spec.name]
+
+
 def load_incremental(
     spark: SparkSession,
     raw: str,
@@ -210,7 +260,7 @@ def load_incremental(
     names = list_entities(spark, raw) if entities is None else list(entities)
     specs = dict(specs or {})
 
-    def run() -> DataFrame:
+    def run(check: Callable[[], None]) -> DataFrame:
         control.init_control(spark, silver)
         states = control.lookup(spark, silver, names)
         outcomes = run_each(
@@ -223,6 +273,7 @@ def load_incremental(
                 states[name],
                 until=until,
                 after_write=after_write,
+                check=check,
             ),
             max_parallel,
         )
@@ -231,6 +282,6 @@ def load_incremental(
         return report
 
     if not lock:
-        return run()
-    with run_lock(spark, silver, break_lock=break_lock):
-        return run()
+        return run(unfenced)
+    with run_lock(spark, silver, break_lock=break_lock) as held:
+        return run(held.check)

@@ -10,18 +10,26 @@ configured change column, or as a full replacement.
 The table is small and hand-kept, so the selection logic runs as Spark
 expressions and only the handful of selected rows reach the driver to drive
 the per-entity loads.
+
+Runs never change the configuration table. When an entity was last processed is
+stored in the control table, in the same row as its mark, and counts together
+with the configuration's own ``last_processed_timestamp``, whichever is later. So
+a schedule only has to start runs; marks and due times carry over between them.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.instants import instant_lit, utc_date
 from tidemark.operators import control
+from tidemark.operators.control import FULL_MODE
 from tidemark.operators.guard import run_lock
-from tidemark.plans.batch import EntitySpec, full_load_entity, load_entity
-from tidemark.plans.outcome import MISSING, Outcome, report_frame, run_each, write_report
+from tidemark.plans.batch import DEFAULT_FIELD, EntitySpec, enable_incremental, full_load_entity, load_entity
+from tidemark.plans.outcome import FAILED, LOADED, MISSING, Outcome, report_frame, run_each, short_error, write_report
 from tidemark.sources import fs
 from tidemark.sources.listing import list_entities
 
@@ -91,6 +99,28 @@ def _full_load_source(spark: SparkSession, raw: str, entity: str) -> str:
     return current if fs.is_dir(spark, current) else folder
 
 
+def with_run_times(config: DataFrame, processed: DataFrame) -> DataFrame:
+    """The configuration with the run times ``(entity, processed_at)`` that loads have stored since."""
+    later = processed.select(F.col("entity").alias("entity_name"), "processed_at")
+    latest = F.greatest("last_processed_timestamp", "processed_at").alias("last_processed_timestamp")
+    columns = [latest if c == "last_processed_timestamp" else F.col(c) for c in config.columns]
+    return config.join(F.broadcast(later), "entity_name", "left").select(*columns)  # both have a row per entity
+
+
+def _location(path: str) -> tuple[str, str]:
+    parts = urlparse(path)
+    return parts.netloc, unquote(parts.path).rstrip("/")
+
+
+def _refuse_own_source(config: DataFrame, out: str) -> None:
+    """Spark cannot replace a table that the same plan reads; trying would destroy it."""
+    host, folder = _location(out)
+    for file in config.inputFiles():
+        source_host, source = _location(file)
+        if source_host == host and (source == folder or source.startswith(folder + "/")):
+            raise ValueError(f"{out} is the configuration being read; write the updated one elsewhere")
+
+
 def config_driven_load(
     spark: SparkSession,
     raw: str,
@@ -101,62 +131,85 @@ def config_driven_load(
     config_out: str | None = None,
     entities: list[str] | None = None,
     stream: bool = False,
+    clock=None,
     max_parallel: int = 1,
     break_lock: bool = False,
 ) -> DataFrame:
     """Load the active, due entities as configured and report each.
 
-    Report: ``entity_name, target, load_type, status, rows_loaded``. Marks of
-    incremental entities go to the control table; loaded entities get
-    ``last_processed_timestamp = as_of`` in the configuration written to
-    ``config_out`` (when given). A configured entity without a raw folder is
-    reported as 'missing'; a failing one as 'failed'; the others still load.
+    Report: ``entity_name, target, load_type, status, rows_loaded, new_mark,
+    error``. ``new_mark`` is the mark of an incremental entity after the run.
+    Loaded entities get ``as_of`` as their last run time, together with their mark
+    in the control table; other outcomes change neither. A configured entity
+    without a raw folder is reported as 'missing'; a failing one as 'failed'; the
+    others still load. An entity that was loaded in full and is now configured as
+    incremental goes on from the latest change time in its table.
+
     With ``max_parallel`` > 1, up to that many entities load at once. With
     ``entities``, only those of them that are due load. With ``stream``,
     incremental entities take the files not seen before instead of the rows past
-    their mark. The run holds the silver root's lock, and its outcomes with
-    their errors are added to the run reports.
+    their mark, stamped with ``clock`` (default: now). ``config_out`` names a folder
+    for a copy of the configuration with the new run times. The run holds the silver
+    root's lock, and its outcomes with their errors are added to the run reports.
     """
-    with run_lock(spark, silver, break_lock=break_lock):
-        return _load_due(spark, raw, silver, config, as_of, config_out, entities, stream, max_parallel)
+    if config_out is not None:
+        _refuse_own_source(config, config_out)
+    with run_lock(spark, silver, break_lock=break_lock) as held:
+        control.init_control(spark, silver)
+        timed = with_run_times(config, control.current_state(spark, silver))
+        report = _load_due(spark, raw, silver, timed, as_of, entities, stream, clock, max_parallel, held.check)
+        if config_out is not None:
+            with_run_times(config, control.current_state(spark, silver)).write.mode("overwrite").parquet(config_out)
+        return report
+
 
+_REPORT = (
+    "entity_name string, target string, load_type string, status string, rows_loaded long, new_micros long, error string"
+)
 
-def _load_due(spark, raw, silver, config, as_of, config_out, entities, stream, max_parallel) -> DataFrame:
+
+def _load_due(spark, raw, silver, config, as_of, entities, stream, clock, max_parallel, check) -> DataFrame:
     from tidemark.streaming.load import stream_entity  # that module builds on this package
 
     selected = [r for r in due_entities(config, as_of).collect() if entities is None or r["entity_name"] in entities]
     present = set(list_entities(spark, raw))
     names = [r["entity_name"] for r in selected]
     states = control.lookup(spark, silver, names)
-    outcomes: list[Outcome] = []
     by_name = {r["entity_name"]: r for r in selected}
 
-    def load(name: str) -> tuple:
+    def load(name: str) -> Outcome:
         r = by_name[name]
-        target = f"{r['target_schema']}/{r['target_table']}"
-        incremental = bool(r["incremental_load"])
-        load_type = "incremental" if incremental else "full"
-        path = f"{silver.rstrip('/')}/{target}"
+        path = f"{silver.rstrip('/')}/{r['target_schema']}/{r['target_table']}"
+        common = {"processed_at": as_of, "check": check}
         if name not in present:
-            out = Outcome(name, MISSING, target=path)
-        elif incremental:
-            spec = EntitySpec(name, field=r["incremental_field"] or "modified_at", target=path)
-            out = (stream_entity if stream else load_entity)(spark, raw, silver, spec, states[name])
-        else:
+            return Outcome(name, MISSING, target=path)
+        if not r["incremental_load"]:
             spec = EntitySpec(name, source=_full_load_source(spark, raw, name), target=path)
-            out = full_load_entity(spark, raw, silver, spec)
-        outcomes.append(out)
-        return (name, target, load_type, out.status, int(out.rows_loaded if out.status == "loaded" else 0))
-
-    rows = run_each(names, load, max_parallel)
+            return full_load_entity(spark, raw, silver, spec, **common)
+        spec, state = EntitySpec(name, field=r["incremental_field"] or DEFAULT_FIELD, target=path), states[name]
+        if stream:
+            return stream_entity(spark, raw, silver, spec, state, clock=clock, **common)
+        try:
+            state = enable_incremental(spark, silver, spec, check) if state.mode == FULL_MODE else state
+        except Exception as exc:
+            return Outcome(name, FAILED, error=short_error(exc), target=path)
+        return load_entity(spark, raw, silver, spec, state, **common)
+
+    outcomes = run_each(names, load, max_parallel)
     write_report(spark, silver, report_frame(spark, outcomes))
-    loaded = [row[0] for row in rows if row[3] == "loaded"]
-    report = spark.createDataFrame(
-        rows, "entity_name string, target string, load_type string, status string, rows_loaded long"
-    )
-    if config_out is not None:
-        stamped = F.when(F.col("entity_name").isin(loaded), instant_lit(as_of)).otherwise(
-            F.col("last_processed_timestamp")
-        )
-        config.withColumn("last_processed_timestamp", stamped).write.mode("overwrite").parquet(config_out)
-    return report
+    marks = control.lookup(spark, silver, names)
+    rows = []
+    for out in outcomes:
+        r = by_name[out.entity]
+        incremental = bool(r["incremental_load"])
+        rows.append((
+            out.entity,
+            f"{r['target_schema']}/{r['target_table']}",
+            "incremental" if incremental else "full",
+            out.status,
+            out.rows_loaded if out.status == LOADED else 0,
+            (marks[out.entity].mark_micros or 0) if incremental else None,
+            out.error,
+        ))
+    report = spark.createDataFrame(rows, _REPORT)
+    return report.withColumn("new_micros", F.timestamp_micros("new_micros")).withColumnRenamed("new_micros", "new_mark")

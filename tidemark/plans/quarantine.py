@@ -18,6 +18,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.guard import run_lock
 from tidemark.operators.history import unselectable_rows
 from tidemark.plans.batch import DEFAULT_FIELD, EntitySpec, read_source
 from tidemark.plans.outcome import observation_name, run_each
@@ -53,9 +54,10 @@ def quarantine_change_times(
 ) -> dict[str, int]:
     """Quarantine the unselectable rows of every entity (or the given ones)."""
     names = list_entities(spark, raw) if entities is None else list(entities)
-    counts = run_each(
-        names, lambda name: quarantine_entity(spark, raw, silver, EntitySpec(name, field=field)), max_parallel
-    )
+    with run_lock(spark, silver):
+        counts = run_each(
+            names, lambda name: quarantine_entity(spark, raw, silver, EntitySpec(name, field=field)), max_parallel
+        )
     return dict(zip(names, counts))
 
 

@@ -55,6 +55,8 @@ def reader_options(fmt: str, options: Mapping[str, str] | None = None, *, inferr
         opts["inferSchema"] = "true"
     if not inferred and fmt in ("csv", "json"):
         opts["mode"] = "FAILFAST"  # a value that does not fit its column must not become NULL
+    if not inferred and fmt == "csv":
+        opts["enforceSchema"] = "false"  # a header in another order must not swap columns
     opts.update({k: str(v) for k, v in (options or {}).items()})
     return opts
 

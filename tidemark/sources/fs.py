@@ -8,6 +8,8 @@ an existence check, a marker file.
 
 from __future__ import annotations
 
+import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -63,6 +65,32 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(out, key=lambda e: e.name)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of a folder's direct children, sorted, fetched in one call; empty if there is no folder."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    jvm = _jvm(spark)
+    found = fs.listStatus(p)
+    if len(found) == 0:
+        return []
+    paths = jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+    parent = found[0].getPath().getParent().toString().rstrip("/")
+    return sorted(f",{paths[1:-1]}".split(f",{parent}/")[1:])
+
+
+def size_and_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Bytes and number of visible files below a folder."""
+    fs, p = _fs_and_path(spark, path)
+    size = count = 0
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        status = it.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            size, count = size + int(status.getLen()), count + 1
+    return size, count
+
+
 def has_files(spark: SparkSession, path: str) -> bool:
     """True when some visible file sits anywhere below ``path``."""
     fs, p = _fs_and_path(spark, path)
@@ -99,18 +127,33 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True
         out.close()
 
 
-def create_new(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a file only if it does not exist; False when it already did."""
+# Local storage lets a rename replace a file, so claims within one process take turns.
+_CLAIM = threading.Lock()
+
+
+def create_new(spark: SparkSession, path: str, content: str | bytes) -> bool:
+    """Create a file, whole, only if there is none of that name; False when there is.
+
+    The content is written beside it and renamed into place, so no reader ever
+    meets an empty or half-written file, and of two writers one fails.
+    """
     fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p.getParent())
+    draft = f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+    out = fs.create(_fs_and_path(spark, draft)[1], False)
     try:
-        out = fs.create(p, False)
-    except Exception:  # FileAlreadyExistsException surfaces as a Py4J error
-        return False
-    try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(content.encode("utf-8") if isinstance(content, str) else content))
     finally:
         out.close()
-    return True
+    with _CLAIM:
+        try:
+            if not fs.exists(p) and fs.rename(_fs_and_path(spark, draft)[1], p):
+                return True
+        except Exception:  # some storage systems raise where others return False
+            if not fs.exists(p):
+                raise
+    delete(spark, draft)
+    return False
 
 
 def delete(spark: SparkSession, path: str, recursive: bool = False) -> bool:

@@ -1,7 +1,6 @@
 """Structured Streaming loads and monitors over raw-zone entity folders."""
 
 from tidemark.streaming.load import (
-    audit,
     checkpoint_dir,
     merge_schemas,
     saved_schema,
@@ -10,10 +9,10 @@ from tidemark.streaming.load import (
     unloaded_columns,
 )
 from tidemark.streaming.monitor import arrival_counts, monitor_result, run_arrival_monitor
+from tidemark.streaming.switch import switch_to_stream
 
 __all__ = [
     "arrival_counts",
-    "audit",
     "checkpoint_dir",
     "merge_schemas",
     "monitor_result",
@@ -21,5 +20,6 @@ __all__ = [
     "saved_schema",
     "stream_entity",
     "stream_load",
+    "switch_to_stream",
     "unloaded_columns",
 ]

@@ -2,7 +2,7 @@
 
 For each entity:
 
-1. refuse if the control table says batch mode owns the entity;
+1. refuse if the control table says that another mode owns the entity;
 2. let Spark's file stream source find the files not seen before. Its
    checkpoint records every file it has handed out, so a restart reads only
    new files; ``maxFileAge`` is raised so that a new file with an old
@@ -22,7 +22,8 @@ For each entity:
    ``observe`` on that single write;
 6. drain what is available (``availableNow``) and stop;
 7. store the run's time as the entity's mark, even when no file arrived, and
-   count silver rows ingested since the previous run's time.
+   count silver rows ingested since the previous run's time, from the counts
+   noted with each micro-batch.
 """
 
 from __future__ import annotations
@@ -35,18 +36,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import INGESTION_TIME, remap, stamp
-from tidemark.functions.instants import UTC, instant_lit, to_instant
+from tidemark.functions.columns import remap, stamp
+from tidemark.functions.instants import UTC, instant_to_micros, to_instant
 from tidemark.operators import control
-from tidemark.operators.control import BATCH_MODE, STREAM_MODE, MarkState
-from tidemark.operators.guard import run_lock
+from tidemark.operators.control import STREAM_MODE, MarkState
+from tidemark.operators.guard import run_lock, unfenced
 from tidemark.operators.tables import (
     SchemaConflict,
     align_names,
     check_compatible,
     merge_schemas,
+    note_batch,
     owned_batch,
-    read_table,
+    rows_noted_since,
     table_exists,
     table_schema,
     write_batch,
@@ -161,14 +163,20 @@ def stream_entity(
     *,
     clock=None,
     max_files_per_trigger: int | None = None,
+    processed_at=None,
+    check: Callable[[], None] = unfenced,
 ) -> Outcome:
-    """Run one stream load of one entity; never raises for entity-level problems."""
+    """Run one stream load of one entity; never raises for entity-level problems.
+
+    ``processed_at`` is stored with the mark as the run time of a configured load.
+    ``check`` is called before each commit and fails in a run that lost its lock.
+    """
     state = state or control.lookup(spark, silver, [spec.name])[spec.name]
     previous = state.effective_mark
     target = spec.target_path(silver)
     out = Outcome(spec.name, FAILED, old_watermark=previous, target=target, mode=STREAM_MODE)
-    if state.mode == BATCH_MODE:
-        out.status, out.error = REFUSED, "entity is loaded in batch mode"
+    if state.mode not in (None, STREAM_MODE):
+        out.status, out.error = REFUSED, f"entity is loaded in {state.mode} mode"
         return out
     counts: list[int] = []
     next_seq = state.next_seq
@@ -176,6 +184,7 @@ def stream_entity(
     def claim() -> None:
         """Make the entity a streamed one before its first row is written, so no batch load joins in after a failure."""
         nonlocal next_seq
+        check()
         if state.mode is None and next_seq == state.next_seq:
             control.record(spark, silver, [(spec.name, state.mark_micros, next_seq, STREAM_MODE)])
             next_seq += 1
@@ -196,13 +205,16 @@ def stream_entity(
         before = saved_schema(spark, silver, spec.name)
         _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger, counts, claim)
         run_time = to_instant(clock) if clock is not None else datetime.now(UTC)
-        control.record(spark, silver, [(spec.name, run_time, next_seq, STREAM_MODE)])
+        check()
         rows = int(sum(counts))
+        control.record(
+            spark, silver, [(spec.name, run_time, next_seq, STREAM_MODE)], processed_at=processed_at if rows else None
+        )
         out.status = LOADED if rows else EMPTY
         out.rows_loaded, out.new_watermark, out.load_seq = rows, run_time, next_seq
         if declared is None:
             out.added_columns = new_columns(before, saved_schema(spark, silver, spec.name)) if before else []
-        out.audited_rows = audit(spark, target, previous)
+        out.audited_rows = rows_noted_since(spark, target, spec.name, STREAM_MODE, instant_to_micros(previous))
     except Exception as exc:
         # Micro-batches committed before the failure stay written (the
         # checkpoint will not replay them), so they are reported.
@@ -210,25 +222,42 @@ def stream_entity(
     return out
 
 
-def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger, counts: list[int], claim: Callable[[], None]) -> None:
-    """Drain the entity's new files into silver; each micro-batch appends its row count to ``counts``."""
+def new_files(spark: SparkSession, raw: str, spec: EntitySpec, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the entity's files, as ``_file`` paths; none is opened."""
     source = spec.source_path(raw)
-    target = spec.target_path(silver)
     opts = reader_options(spec.fmt, spec.options, inferred=False)
     opts.setdefault("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger or "maxFilesPerTrigger" not in opts:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER)
-    read_opts = file_options(source, spec.fmt, spec.options, inferred=False)
-    # A binaryFile stream lists new files without opening them: only the
-    # path is selected, so no content is read.
-    files = (
+    listing = file_options(source, spec.fmt, spec.options, inferred=False) | opts
+    return (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(**{k: v for k, v in (read_opts | opts).items() if k in _LISTING_OPTIONS})
+        .options(**{k: v for k, v in listing.items() if k in _LISTING_OPTIONS})
         .load(source)
         .select(F.col("path").alias("_file"))
     )
 
+
+def drain(spark: SparkSession, silver: str, entity: str, files: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
+    """Hand the files that the entity's checkpoint has not seen to ``write``, then stop."""
+    query = (
+        files.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{checkpoint_dir(silver, entity)}/data")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger, counts: list[int], claim: Callable[[], None]) -> None:
+    """Drain the entity's new files into silver; each micro-batch appends its row count to ``counts``."""
+    source = spec.source_path(raw)
+    target = spec.target_path(silver)
+    read_opts = file_options(source, spec.fmt, spec.options, inferred=False)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # A source path with escaped glob characters can list a file more than
         # once; every file is read once.
@@ -246,24 +275,20 @@ def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger
             data = remap(data, spec.mapping)
         if spec.transform is not None:
             data = spec.transform(data)
-        data = stamp(data, clock)
+        at = instant_to_micros(clock if clock is not None else datetime.now(UTC))
+        data = stamp(data, at)
         existing = table_schema(spark, target)
         check_compatible(existing, data.schema)
         obs = Observation(observation_name("stream", spec.name, batch_id))
         observed = align_names(data, existing).observe(obs, F.count(F.lit(1)).alias("rows"))
         claim()
-        write_batch(observed, target, owned_batch(spec.name, STREAM_MODE, batch_id))
-        counts.append(int(obs.get["rows"]))
+        number = owned_batch(spec.name, STREAM_MODE, batch_id)
+        write_batch(observed, target, number)
+        rows = int(obs.get["rows"])
+        note_batch(spark, target, number, rows, at)
+        counts.append(rows)
 
-    query = (
-        files.writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{checkpoint_dir(silver, spec.name)}/data")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    drain(spark, silver, spec.name, new_files(spark, raw, spec, max_files_per_trigger), write)
 
 
 def unloaded_columns(spark: SparkSession, source: str, target: str, fmt: str = "parquet", options=None) -> list[str]:
@@ -278,20 +303,6 @@ def unloaded_columns(spark: SparkSession, source: str, target: str, fmt: str = "
     return new_columns(table_schema(spark, target), raw_schema)
 
 
-def audit(spark: SparkSession, target: str, since) -> int | None:
-    """Silver rows ingested strictly after ``since``; None if the table cannot be read.
-
-    A failed audit never fails the load that preceded it.
-    """
-    try:
-        if not table_exists(spark, target):
-            return 0
-        df = read_table(spark, target)
-        return int(df.filter(F.col(INGESTION_TIME) > instant_lit(since)).count())
-    except Exception:
-        return None
-
-
 def stream_load(
     spark: SparkSession,
     raw: str,
@@ -312,7 +323,7 @@ def stream_load(
     names = list_entities(spark, raw) if entities is None else list(entities)
     specs = dict(specs or {})
 
-    def run() -> DataFrame:
+    def run(check: Callable[[], None]) -> DataFrame:
         control.init_control(spark, silver)
         states = control.lookup(spark, silver, names)
         outcomes = run_each(
@@ -325,6 +336,7 @@ def stream_load(
                 states[name],
                 clock=clock,
                 max_files_per_trigger=max_files_per_trigger,
+                check=check,
             ),
             max_parallel,
         )
@@ -333,15 +345,14 @@ def stream_load(
         return report
 
     if not lock:
-        return run()
-    with run_lock(spark, silver, break_lock=break_lock):
-        return run()
+        return run(unfenced)
+    with run_lock(spark, silver, break_lock=break_lock) as held:
+        return run(held.check)
 
 
 __all__ = [
     "CHECKPOINTS",
     "SchemaConflict",
-    "audit",
     "unloaded_columns",
     "checkpoint_dir",
     "merge_schemas",
