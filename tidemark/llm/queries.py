@@ -8,6 +8,7 @@ environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from tidemark.llm import language, token_totals, toxicity
 from tidemark.llm.mixing import mix, topic_of, word_count
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack
+from tidemark.llm.pieces import decode_pieces, encode_pieces
 from tidemark.llm.storage import Scratch, id_hash
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokens import count_tokens, definition
@@ -85,6 +87,25 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, path).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digests of every document's SentencePiece ids and of the text they decode to."""
+    model = Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
+    encoded = encode_pieces(_table(spark, folder, "documents"), model)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decimals = [str(i) for i in range(1 << 16)]
+        for batch in batches:
+            offsets = np.asarray(batch["ids"].offsets)
+            ids = batch["ids"].flatten().to_numpy() if len(batch) else np.zeros(0, np.int32)
+            bounds = offsets - offsets[0]
+            names = [",".join(map(decimals.__getitem__, ids[a:b].tolist())) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            texts = batch["text"].to_pylist()
+            digests = [pa.array([hashlib.sha256(t.encode()).hexdigest() for t in column], pa.string()) for column in (names, texts)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(bounds), pa.int64()), *digests], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return decode_pieces(encoded, model).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens by source, language and tokenizer version after the documents were committed as one batch."""
     name = "byte_bpe_50k"

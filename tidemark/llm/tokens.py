@@ -22,7 +22,8 @@ from tidemark.llm import words
 
 _WHITE = r"[\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _UNSAFE = f"{_WHITE} (?:{_WHITE}|$)"
-CACHED_PIECES = 1_000_000  # about 200 MB in each worker
+CACHE_BYTES = 30 << 20  # of pieces and their ids in each worker, beyond which it starts anew
+_ENTRY = 130  # bytes that a piece takes besides its characters
 
 
 def _parts(piece: str) -> list[str]:
@@ -40,18 +41,15 @@ def _parts(piece: str) -> list[str]:
     return out[1:]
 
 
-class Encoder:
-    """A tokenizer, given as the text of its JSON file, with the ids of pieces met before."""
-
-    def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-        from tokenizers import Tokenizer
+class PieceCache:
+    """Ids of the pieces of text met before, each piece with a slot in flat arrays."""
 
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self) -> None:
         self.clear()
 
     def clear(self) -> None:
         self.slots: dict[str, int] = {}
+        self.held = 0
         self.starts, self.lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self.ids, self.used = np.zeros(1 << 18, np.int32), 0
 
@@ -65,6 +63,7 @@ class Encoder:
         self.lengths[first : first + len(pieces)] = lengths
         self.starts[first : first + len(pieces)] = self.used + np.cumsum(lengths) - lengths
         self.used += len(ids)
+        self.held += sum(map(len, pieces)) + _ENTRY * len(pieces) + 4 * len(ids)
         self.slots.update(zip(pieces, range(first, first + len(pieces)), strict=True))
 
     def _gather(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +72,17 @@ class Encoder:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return self.ids[np.repeat(self.starts[slots] - ends[:-1], lengths) + np.arange(ends[-1])], ends
 
+
+class Encoder(PieceCache):
+    """A tokenizer, given as the text of its JSON file, with the ids of pieces met before."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+
     def _find(self, pieces: list[str]) -> np.ndarray:
         if new := dict.fromkeys(p for p in pieces if p not in self.slots):
             parts = [_parts(p) for p in new]
@@ -89,7 +99,7 @@ class Encoder:
     def encode(self, column: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row and each text's first one; null is empty, end closes every text."""
         column = column.fill_null("")
-        if len(self.slots) > CACHED_PIECES:
+        if self.held > CACHE_BYTES:
             self.clear()
         whole = pc.match_substring_regex(column, _UNSAFE)
         cut = pc.split_pattern(pc.if_else(whole, "", column), " ")
