@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -146,10 +145,6 @@ class PieceEncoder(PieceCache):
         ends = np.concatenate([[0], np.cumsum(sizes)])
         return origin[ends[:-1]], origin[ends[1:]]
 
-    @cached_property
-    def decimals(self) -> list[str]:
-        return [str(i) for i in range(len(self.sizes))]
-
 
 _ENCODERS: dict[int, PieceEncoder] = {}
 

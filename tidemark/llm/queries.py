@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import language, token_totals, toxicity
+from tidemark.llm.filter_audit import audit_filters
 from tidemark.llm.mixing import mix, topic_of, word_count
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack
@@ -106,6 +107,11 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return decode_pieces(encoded, model).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per language, in each of the 120 orders they can run in."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"), Scratch(spark, "filter-audit"))
+
+
 def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens by source, language and tokenizer version after the documents were committed as one batch."""
     name = "byte_bpe_50k"
