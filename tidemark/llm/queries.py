@@ -25,6 +25,7 @@ from tidemark.llm.mixing import mix, topic_of, word_count
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack
 from tidemark.llm.pieces import decode_pieces, encode_pieces
+from tidemark.llm.prefix_trie import prefix_trie
 from tidemark.llm.storage import Scratch, id_hash
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokens import count_tokens, definition
@@ -112,6 +113,11 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"), Scratch(spark, "filter-audit"))
 
 
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct opening of the conversations, rebuilt as branches of their families, and what sharing it saves."""
+    return prefix_trie(_table(spark, folder, "conversations"), Scratch(spark, "prefix-trie"), branching=True)
+
+
 def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens by source, language and tokenizer version after the documents were committed as one batch."""
     name = "byte_bpe_50k"
