@@ -29,6 +29,7 @@ from tidemark.llm.tokens import CACHE_BYTES, PieceCache
 BLANK = "▁"  # stands for a space in pieces
 # Blanks and what follows them, up to the next blank; a single one at the very end stays with its word.
 _WORD = re.compile(rf"[ {BLANK}]+(?:[^ {BLANK}]+(?:[ {BLANK}]\Z)?)?")
+SLICE_BYTES = 1 << 20  # of text cut into words at a time, which take 15 times as much
 _UNKNOWN, _USER_DEFINED, _BYTE = 2, 4, 6  # kinds of pieces in a model file
 
 
@@ -170,7 +171,7 @@ def encode_pieces(docs: DataFrame, model: str | Path) -> DataFrame:
         own = piece_encoder(shared.value)
         for batch in batches:
             column = batch["text"].fill_null("")
-            for a, b in words.slices(column):
+            for a, b in words.slices(column, SLICE_BYTES):
                 texts = column.slice(a, b - a).to_pylist()
                 ids, bounds = own.encode(texts)
                 found = [own.spans(t, ids[i:j]) for t, i, j in zip(texts, bounds[:-1], bounds[1:], strict=True)]

@@ -8,7 +8,6 @@ environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -92,20 +91,10 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digests of every document's SentencePiece ids and of the text they decode to."""
     model = Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
-    encoded = encode_pieces(_table(spark, folder, "documents"), model)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimals = [str(i) for i in range(1 << 16)]
-        for batch in batches:
-            offsets = np.asarray(batch["ids"].offsets)
-            ids = batch["ids"].flatten().to_numpy() if len(batch) else np.zeros(0, np.int32)
-            bounds = offsets - offsets[0]
-            names = [",".join(map(decimals.__getitem__, ids[a:b].tolist())) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            texts = batch["text"].to_pylist()
-            digests = [pa.array([hashlib.sha256(t.encode()).hexdigest() for t in column], pa.string()) for column in (names, texts)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(bounds), pa.int64()), *digests], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decode_pieces(encoded, model).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    read_back = decode_pieces(encode_pieces(_table(spark, folder, "documents"), model), model)
+    decimals = F.array_join(F.col("ids").cast("array<string>"), ",")
+    digests = [F.sha2(text, 256).alias(name) for text, name in ((decimals, "ids_sha256"), (F.col("text"), "decoded_sha256"))]
+    return read_back.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
