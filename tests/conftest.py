@@ -24,6 +24,7 @@ TABLES = [
     "entity_config",
     "control_state",
     "schema_files",
+    "config_changes",
 ]
 
 

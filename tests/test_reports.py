@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same, duck
-from tidemark.reports import arrivals, history, profiles, reference_sql, scans, zone
+from tidemark.reports import arrivals, history, ledger, profiles, reference_sql, scans, settings, zone
 
 JOBS = {
     "current_state_snapshot": history.current_state_snapshot,
@@ -38,6 +38,12 @@ JOBS = {
     "mark_vs_data_check": zone.mark_vs_data_check,
     "daily_change_volume": profiles.daily_change_volume,
     "batch_stream_reconciliation": arrivals.batch_stream_reconciliation,
+    "record_validity_periods": ledger.record_validity_periods,
+    "monthly_trial_balance": ledger.monthly_trial_balance,
+    "posted_journal_lines": ledger.posted_journal_lines,
+    "receivables_aging": ledger.receivables_aging,
+    "configuration_change_history": settings.configuration_change_history,
+    "overdue_refresh_report": settings.overdue_refresh_report,
 }
 
 

@@ -108,6 +108,42 @@ def version_order_violations(
     )
 
 
+def validity_periods(df: DataFrame, key: str = KEY, version: str = VERSION, changed: str = CHANGED) -> DataFrame:
+    """From when to when each version of a record held, without the spans in which it was deleted.
+
+    A version holds from its change time, ``valid_from``, until the first change
+    time among the record's higher versions, ``valid_to`` (NULL if there is none); it
+    never held if that comes no later. Versions without a usable change time are
+    left out, and copies of a version count once.
+
+    The minimum over all higher versions is taken on the three columns it needs,
+    range-partitioned on ``(key, version)``, so a record with very many versions is
+    split over several tasks. What later tasks hold of a task's last record comes
+    from a table with one row per task. Only then do the periods meet the full rows.
+    """
+    dated = df.filter(F.col(changed) > instant_lit(EPOCH))
+    versions = dated.groupBy(key, version).agg(F.min(changed).alias("valid_from"))
+    ranged = fixed(versions.repartitionByRange(key, version).withColumn("_part", F.spark_partition_id()))
+    edge = ranged.groupBy("_part").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    opening = ranged.join(F.broadcast(edge), "_part").where(F.col(key) == F.col("_first"))
+    earliest = opening.groupBy("_part").agg(F.min("valid_from").alias("_earliest"))
+    # Per task, the earliest change of its first record from there on, then the same of the task after it.
+    onward = Window.partitionBy("_first").orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, 0)
+    from_here = edge.join(earliest, "_part").withColumn("_onward", F.min("_earliest").over(onward))
+    after = F.lead(F.struct("_first", "_onward")).over(Window.orderBy("_part"))
+    carried = from_here.select("_part", "_last", after.alias("_after"))
+    higher = Window.partitionBy("_part", key).orderBy(F.desc(version)).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = F.when((F.col(key) == F.col("_last")) & (F.col("_after._first") == F.col(key)), F.col("_after._onward"))
+    periods = (
+        ranged.join(F.broadcast(carried), "_part")
+        .withColumn("valid_to", F.least(F.min("valid_from").over(higher), beyond))
+        .where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
+        .select(key, version, "valid_from", "valid_to")
+    )
+    rows = dated.where(~F.coalesce(DELETED, F.lit(False))).dropDuplicates([key, version])
+    return rows.drop(changed, DELETED).join(periods, [key, version])
+
+
 def unselectable_reason(changed: str = CHANGED) -> Column:
     """'null' or 'pre_epoch' for change times no mark-based load can select, else NULL."""
     c = F.col(changed)
