@@ -134,7 +134,7 @@ def test_toxicity_search_is_exact():
 def test_odd_texts_are_scored(spark):
     # made-up labels and texts
     rows = [(i, f"some words and {'nastyword' if i % 2 else 'others'} {i}", i % 2) for i in range(40)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), Scratch(spark, "test"))
+    model = toxicity.fit(known := spark.createDataFrame(rows, "doc_id long, text string, toxic int"), known, Scratch(spark, "test"))
     odd = spark.createDataFrame([(1, None), (1, None), (2, ""), (3, "12 ... 3"), (4, "NastyWord! " * 30000), (None, "x")], "doc_id long, text string")
     scores = [(r["doc_id"], r["score"]) for r in toxicity.score(odd, model).collect()]
     assert len(scores) == 6 and dict(scores)[4] > 0.5 and all(0 <= s < 0.5 for i, s in scores if i != 4)
@@ -143,7 +143,7 @@ def test_odd_texts_are_scored(spark):
     assert dict(found)[9] == "de" and [p for i, p in found if i in (1, 2, 3)] == ["und"] * 4
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     assert {r["lang_pred"] for r in language.identify(odd, language.fit(empty)).collect()} == {"und"}
-    assert {r["score"] for r in toxicity.score(odd, toxicity.fit(empty, Scratch(spark, "test"))).collect()} == {0.0}
+    assert {r["score"] for r in toxicity.score(odd, toxicity.fit(empty, empty, Scratch(spark, "test"))).collect()} == {0.0}
 
 
 def test_number_of_languages_is_a_parameter(spark):
@@ -168,6 +168,32 @@ def test_mixing_meets_its_targets(spark):
     assert mix(docs.limit(0), ["source"], Scratch(spark, "test")).collect() == []
 
 
+def test_mixing_to_stated_shares(spark):
+    rows = [(i, ["web", "books", "junk", None][i % 10 % 4], 50) for i in range(4000)]  # made-up sources
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n_tokens long")
+    for shares, want in (
+        ({"web": 0.6, "books": 0.4}, {"web": 0.6, "books": 0.4, "junk": 0, None: 0}),
+        ({"books": 0.7}, {"books": 0.7, "web": 0.3 * 3 / 7, "junk": 0.3 * 2 / 7, None: 0.3 * 2 / 7}),
+    ):
+        mixed = mix(docs, ["source"], Scratch(spark, "test"), share=0.3, targets={"source": shares}).groupBy("source")
+        found = {r.source: r.tokens for r in mixed.agg(F.sum(F.col("probability") * F.col("n_tokens")).alias("tokens")).collect()}
+        assert all(abs(found[k] / (0.3 * 200_000) - v) < 2e-3 for k, v in want.items())
+
+
+def test_texts_without_letters_have_no_language(spark):
+    langs = language.fit(spark.createDataFrame([(i, t, k) for i in range(5) for k, t in (("en", "the cat is here"), ("de", "die katze ist da"))], "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(0, "… — 。"), (1, "\U0001f600"), (2, "٣٤٥"), (3, "__12__"), (4, "é"), (5, "是")], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, langs).collect()}
+    assert [found[i] == "und" for i in range(6)] == [True] * 4 + [False] * 2
+
+
+def test_mixing_stage_keeps_the_corpus_own_columns(spark):
+    docs = spark.createDataFrame([(i, f"word {i}", "en", "web") for i in range(100)], "doc_id long, text string, lang string, source string")
+    docs = docs.withColumns({"probability": F.lit(7.0), "sampled": F.lit("own"), "_topic": F.lit(1)})
+    found = corpus_pipeline.mix_to_targets(spark, docs, "").collect()
+    assert found and {tuple(r)[4:] for r in found} == {(7.0, "own", 1)}
+
+
 def test_a_rare_cell_does_not_lower_the_sampled_share(spark):
     rows = [(i, "ab"[i % 10 == 0], "xy"[i % 3 == 0], 50) for i in range(3000)] + [(3000, "a", "rare", 20)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens long")

@@ -18,7 +18,7 @@ from tidemark.llm.packing import best_filling, pack
 from tidemark.llm.queries import near_duplicate_vectors, packed_pieces, token_file_contents, tokenizer
 from tidemark.llm.storage import Scratch
 from tidemark.llm.token_files import read_token_files, write_token_files
-from tidemark.llm.tokens import encoder
+from tidemark.llm.tokens import Encoder, encoder
 from tidemark.llm.vectors import near_vectors
 
 # made-up texts with white space of all kinds, marks and accents
@@ -180,3 +180,15 @@ def test_fingerprints_add_up_over_paragraphs(spark):
 
 def test_tokenizers_come_from_the_named_folder():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+def test_token_cache_stays_small(monkeypatch):
+    from tidemark.llm import tokens
+
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 1 << 20)
+    own = Encoder(tokenizer("byte_bpe_50k.json"))
+    for n in range(30):  # made-up texts without blanks, each a piece of its own
+        text = "".join(chr(97 + (n * 7 + k * k) % 26) for k in range(100_000))
+        ids, _ = own.encode(pa.array([text]))
+        assert ids.tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+        assert own.held < 2 << 20

@@ -45,7 +45,8 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         counts += np.bincount(text[used] * DIMENSIONS + (row[used] % DIMENSIONS).astype(np.int64), minlength=len(counts))
     vectors = np.sqrt(counts.reshape(len(column), DIMENSIONS)).astype(np.float32)
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.maximum(norms, 1e-9), np.diff(offsets) > 0
+    letters = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False)
+    return vectors / np.maximum(norms, 1e-9), np.asarray(letters)
 
 
 def linear_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 150) -> np.ndarray:

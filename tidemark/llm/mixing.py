@@ -8,6 +8,8 @@ what it holds, 1 at most.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,14 +54,31 @@ def _factor(rows: DataFrame, group: list[str], target: Column) -> DataFrame:
     return rows.withColumn("ratio", F.col("ratio") * factor).drop("full")
 
 
+def _stated(sums: DataFrame, column: str, shares: Mapping[str, float]) -> DataFrame:
+    """``ratio`` so that the values get the stated shares; values without one divide what is left as they divide tokens now."""
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col(column).cast("string")]
+    left = max(0.0, 1 - sum(shares.values()))
+    unlisted = F.sum(F.when(F.col("share").isNull(), F.col("tokens"))).over(Window.partitionBy())
+    sums = sums.withColumn("share", share).withColumn("share", F.coalesce("share", left * F.col("tokens") / unlisted))
+    return sums.where("share > 0").withColumn("ratio", F.col("share") / F.col("tokens")).drop("share")
+
+
 def raked(
-    cells: DataFrame, columns: list[str], power: float, share: float, scratch: Scratch, tolerance: float = 1e-3, most: int = 25
+    cells: DataFrame,
+    columns: list[str],
+    power: float,
+    share: float,
+    scratch: Scratch,
+    tolerance: float = 1e-3,
+    most: int = 25,
+    targets: Mapping[str, Mapping[str, float]] | None = None,
 ) -> DataFrame:
     """``chance`` of every cell's tokens to be sampled, a row for each combination of the columns.
 
     The chances sample the given share of all tokens. A value's target is its
     part of all tokens to the given power, scaled so that the targets sum to
-    that share: below 1, small values gain and large ones lose. A value whose
+    that share: below 1, small values gain and large ones lose. For columns in
+    targets it is the share stated there instead. A value whose
     target is more than it holds is taken in full, and the others share the rest.
     Cells that reach a chance of 1 are held there while the others are raked on.
     Raking stops when no value is off by more than the tolerance, or when it no
@@ -71,9 +90,10 @@ def raked(
     for c in columns:
         sums = cells.groupBy(c).agg(F.sum("tokens").alias("tokens"))
         sums = sums.withColumns({"ratio": F.pow("tokens", F.lit(power - 1.0)), "budget": budget})
+        sums = _stated(sums, c, targets[c]) if targets and c in targets else sums
         target = F.col("tokens") * F.least("ratio", F.lit(1.0))
-        targets = _factor(sums, [], F.col("budget")).select(F.col(c).alias("value"), target.alias(f"{c}_target"))
-        fitted = fitted.join(targets, F.col(c).eqNullSafe(F.col("value"))).drop("value")
+        aims = _factor(sums, [], F.col("budget")).select(F.col(c).alias("value"), target.alias(f"{c}_target"))
+        fitted = fitted.join(aims, F.col(c).eqNullSafe(F.col("value"))).drop("value")
     fitted = scratch.save(fitted)
     few = fitted.count() <= BROADCAST_CELLS
     before = float("inf")
@@ -98,18 +118,29 @@ def raked(
     return fitted.select(*columns, F.least("ratio", F.lit(1.0)).alias("chance"))
 
 
-def mix(docs: DataFrame, columns: list[str], scratch: Scratch, power: float = 0.8, seed: int = 0, share: float = 0.5) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    columns: list[str],
+    scratch: Scratch,
+    power: float = 0.8,
+    seed: int = 0,
+    share: float = 0.5,
+    targets: Mapping[str, Mapping[str, float]] | None = None,
+) -> DataFrame:
     """All columns of docs, each row's ``probability`` to be sampled, and ``sampled``; columns of these names are replaced.
 
     docs has ``doc_id``, ``n_tokens`` and the columns to balance; their nulls are
     a value of their own. The sampled rows are expected to hold the given share of
-    all tokens and to meet the targets of every column. Rows without tokens have probability 0 and are left out.
+    all tokens and to meet the targets of every column. ``targets`` states shares by column
+    and value, such as ``{"source": {"web": 0.6, "books": 0.4}}``; values that it leaves out divide
+    what remains of 1, and are not sampled if nothing does. Rows without tokens have probability 0 and are left out.
     The draw depends on doc_id and seed only, so it can be repeated.
     """
     keys = [f"_key{i}" for i in range(len(columns))]
+    stated = {k: targets[c] for c, k in zip(columns, keys, strict=True) if targets and c in targets}
     named = [F.col(c).alias(k) for c, k in zip(columns, keys, strict=True)]
     cells = scratch.save(docs.groupBy(*named).agg(F.sum("n_tokens").alias("tokens")))
-    chances = scratch.save(raked(cells, keys, power, share, scratch).withColumnRenamed("chance", "_chance"))
+    chances = scratch.save(raked(cells, keys, power, share, scratch, targets=stated).withColumnRenamed("chance", "_chance"))
     if chances.count() <= BROADCAST_CELLS:
         chances = F.broadcast(chances)
     same = [docs[c].eqNullSafe(chances[k]) for c, k in zip(columns, keys, strict=True)]

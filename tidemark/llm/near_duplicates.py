@@ -187,7 +187,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in words.slices(batch["text_b"], words.CHUNK_BYTES // 2):
+            for start, stop in words.slices(batch["text_b"]):
                 (x, ends_x), (y, ends_y) = (shingles(batch[c].slice(start, stop - start), size) for c in ("text_a", "text_b"))
                 linked = []
                 for i in range(stop - start):

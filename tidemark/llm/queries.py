@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, token_totals, toxicity
+from tidemark.llm import language, toxicity
 from tidemark.llm.filter_audit import audit_filters
 from tidemark.llm.mixing import mix, topic_of, word_count
 from tidemark.llm.near_duplicates import near_duplicates
@@ -27,7 +27,7 @@ from tidemark.llm.pieces import decode_pieces, encode_pieces
 from tidemark.llm.prefix_trie import prefix_trie
 from tidemark.llm.storage import Scratch, id_hash
 from tidemark.llm.token_files import read_token_files, write_token_files
-from tidemark.llm.tokens import count_tokens, definition
+from tidemark.llm.tokens import definition
 from tidemark.llm.vectors import near_vectors
 
 
@@ -48,8 +48,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = id_hash("doc_id") % 5 == 0
-    learned = docs.select("doc_id", "text").where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id")
-    model = toxicity.fit(learned, Scratch(spark, "toxicity"))
+    model = toxicity.fit(docs, labels.where(~held_out), Scratch(spark, "toxicity"))
     scores = toxicity.score(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
@@ -107,15 +106,6 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     return prefix_trie(_table(spark, folder, "conversations"), Scratch(spark, "prefix-trie"), branching=True)
 
 
-def document_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens by source, language and tokenizer version after the documents were committed as one batch."""
-    name = "byte_bpe_50k"
-    docs = _table(spark, folder, "documents").select("doc_id", "source", "lang", F.lit(name).alias("version"), "text")
-    path = f"{Scratch(spark, 'token-totals').folder}/totals"
-    token_totals.commit(token_totals.changes(None, count_tokens(docs, tokenizer(f"{name}.json"))), path, "load")
-    return token_totals.totals(spark, path)
-
-
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its ids there."""
     sequences = pack(_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), end=0)

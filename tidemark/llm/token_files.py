@@ -24,6 +24,7 @@ ORC = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
+_FILE = "doc_id long, part int, part_start long, part_end long, tokens array<int>"
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int | None = None) -> None:
@@ -43,20 +44,21 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int | Non
                     batch["doc_id"].slice(a, b - a),
                     pa.array(np.full(b - a, part, np.int32)),
                     pa.array(before + bounds[:-1]),
+                    pa.array(before + bounds[1:]),
                     pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids)),
                 ]
                 before += int(bounds[-1])
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "part_start", "tokens"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "part_start", "part_end", "tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encoded = rows.mapInArrow(run, "doc_id long, part int, part_start long, tokens array<int>")
+    encoded = rows.mapInArrow(run, _FILE)
     encoded.write.options(**ORC).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``tokens`` of every document."""
-    rows = spark.read.schema("doc_id long, part int, part_start long, tokens array<int>").orc(path)
-    sizes = rows.groupBy("part").agg(F.max(F.col("part_start") + F.size("tokens")).alias("ids"))
+    rows = spark.read.schema(_FILE).orc(path)
+    sizes = rows.groupBy("part").agg(F.max("part_end").alias("ids"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     bases = sizes.select("part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "tokens")
+    return rows.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "tokens")

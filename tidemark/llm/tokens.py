@@ -22,7 +22,8 @@ from tidemark.llm import words
 
 _WHITE = r"[\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _UNSAFE = f"{_WHITE} (?:{_WHITE}|$)"
-CACHE_BYTES = 30 << 20  # of pieces and their ids in each worker, beyond which it starts anew
+_ENDS = (".", ",")
+CACHE_BYTES = 100 << 20  # of pieces and their ids in each worker, beyond which it starts anew
 _ENTRY = 130  # bytes that a piece takes besides its characters
 
 
@@ -84,15 +85,19 @@ class Encoder(PieceCache):
         self.tokenizer = Tokenizer.from_str(definition)
 
     def _find(self, pieces: list[str]) -> np.ndarray:
-        if new := dict.fromkeys(p for p in pieces if p not in self.slots):
-            parts = [_parts(p) for p in new]
-            if plain := list(dict.fromkeys(q for own in parts for q in own if q not in self.slots)):
-                encoded = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
-                lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-                self._store(plain, np.fromiter(chain.from_iterable(encoded), np.int32, lengths.sum()), lengths)
-            if joined := {p: own for p, own in zip(new, parts, strict=True) if len(own) > 1}:
-                slots = np.fromiter(map(self.slots.__getitem__, chain.from_iterable(joined.values())), np.int64)
-                ids, ends = self._gather(slots)
+        slots = self.slots
+        if new := [p for p in dict.fromkeys(pieces) if p not in slots]:
+            joined = {p: own for p in new if (p[-1:] in _ENDS or "\n" in p) and len(own := _parts(p)) > 1}
+            plain = [p for p in new if p not in joined] if joined else new
+            if joined:
+                known = set(plain)
+                plain += [q for q in dict.fromkeys(chain.from_iterable(joined.values())) if q not in slots and q not in known]
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            self._store(plain, np.fromiter(chain.from_iterable(encoded), np.int32, lengths.sum()), lengths)
+            if joined:
+                own = np.fromiter(map(slots.__getitem__, chain.from_iterable(joined.values())), np.int64)
+                ids, ends = self._gather(own)
                 self._store(list(joined), ids, np.diff(ends[np.cumsum([0, *map(len, joined.values())])]))
         return np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
 

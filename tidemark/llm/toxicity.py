@@ -139,18 +139,22 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays(columns, ["term", "bad", "total"])
 
 
-def fit(labelled: DataFrame, scratch: Scratch, per_class: int = 5000, max_terms: int = 4000, least: float = 0.01) -> ToxicityModel:
-    """Fit on rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1; others are left out).
+def fit(
+    docs: DataFrame, labels: DataFrame, scratch: Scratch, per_class: int = 5000, max_terms: int = 4000, least: float = 0.01
+) -> ToxicityModel:
+    """Fit on the ``text`` of docs whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     At most about per_class examples of each label, chosen by their id, become
     the index, over the max_terms terms that mark toxic examples best. Such a term
     is in a share of least of the toxic examples, and in three, or more; over
-    half of the texts that hold it are toxic.
+    half of the texts that hold it are toxic. The examples are chosen among the
+    labels, so only their ids are sent to where the texts are.
     """
-    labelled = labelled.select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int")).where("toxic in (0, 1)")
-    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic in (0, 1)")
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, per_class / max(1, counts.get(1, 0))).otherwise(per_class / max(1, counts.get(0, 0)))
-    sample = scratch.save(labelled.where(uniform("doc_id") < share))
+    chosen = F.broadcast(known.where(uniform("doc_id") < share))  # about two times per_class rows
+    sample = scratch.save(docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id"))
     weight = {k: max(1.0, counts.get(k, 0) / per_class) for k in (0, 1)}  # rows that an example stands for
     support = max(3, least * min(per_class, counts.get(1, 0)))
     found = (

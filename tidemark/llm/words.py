@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20  # of text at a time; its arrays take some fifty times as much
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RANDOM = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64)
 
