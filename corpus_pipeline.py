@@ -19,8 +19,7 @@ from tidemark.llm.storage import Scratch
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity below 0.5, by the labelled ones among all documents of the folder."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"), Scratch(spark, "toxicity"))
+    model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), Scratch(spark, "toxicity"))
     return toxicity.filtered(docs, model)
 
 
@@ -45,10 +44,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample of the documents in which small sources, languages and kinds of text weigh more."""
+    own = {c: f"_own_{c}" for c in ("n_tokens", "probability", "sampled", "_topic") if c in docs.columns}
     columns = {"_topic": topic_of(F.col("text")), "n_tokens": word_count(F.col("text"))}
-    named = docs.withColumnRenamed("n_tokens", "_n_tokens") if "n_tokens" in docs.columns else docs
-    mixed = mix(named.withColumns(columns), ["source", "lang", "_topic"], Scratch(spark, "mixing")).where("sampled")
-    return mixed.select(*[F.col("_n_tokens").alias(c) if c == "n_tokens" else F.col(c) for c in docs.columns])
+    mixed = mix(docs.withColumnsRenamed(own).withColumns(columns), ["source", "lang", "_topic"], Scratch(spark, "mixing"))
+    return mixed.where("sampled").select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
