@@ -23,7 +23,7 @@ from tidemark.llm import words
 _WHITE = r"[\s\x0B\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _UNSAFE = f"{_WHITE} (?:{_WHITE}|$)"
 _ENDS = (".", ",")
-CACHE_BYTES = 100 << 20  # of pieces and their ids in each worker, beyond which it starts anew
+CACHE_BYTES = 200 << 20  # of pieces and their ids in each worker, beyond which it starts anew
 _ENTRY = 130  # bytes that a piece takes besides its characters
 
 
