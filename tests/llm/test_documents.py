@@ -16,7 +16,7 @@ from tests.conftest import data_root
 from tidemark.llm import language, toxicity
 from tidemark.llm.components import components
 from tidemark.llm.mixing import mix, word_count
-from tidemark.llm.near_duplicates import likelihood_similarity, near_duplicates, shingles, sketch
+from tidemark.llm.near_duplicates import _tile_links, likelihood_similarity, near_duplicates, shingles, sketch
 from tidemark.llm.queries import document_languages, document_toxicity
 from tidemark.llm.storage import Scratch, id_hash
 
@@ -84,6 +84,17 @@ def test_near_duplicates_of_the_tables(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups_by_comparison(rows, 4, 80)
 
 
+def test_links_in_a_bucket_grow_with_its_documents():
+    draw = random.Random(9)
+    base = [f"w{draw.randrange(900)}" for _ in range(400)]
+    for n in (40, 80):  # near copies, none of them linked so far, in two tiles
+        texts = [" ".join(w if draw.random() > 0.005 else f"x{draw.randrange(900)}" for w in base) for _ in range(n)]
+        elements, ends = shingles(pa.array(texts), 5)
+        columns = {"one": [0] * n, "two": [1] * n, "tile": [i % 2 for i in range(n)], "id": range(n), "component": range(n)}
+        columns |= {"n_shingles": np.diff(ends), "sketch": [r.tobytes() for r in sketch(elements, ends)], "text": texts}
+        assert len(_tile_links(0.68, 5, 80)(pa.table({c: list(v) for c, v in columns.items()}))) == n - 1
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA), Scratch(spark, "test")).collect() == []
 

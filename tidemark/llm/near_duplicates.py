@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from tidemark.llm.storage import Scratch
 REGISTERS = 256
 MISSED = 1e-5  # chance that a pair at the threshold shares no band, at most
 TILE = 512  # documents of a bucket that are compared at once
+TILE_SHINGLES = 1 << 20  # and their shingles, about
 LOG_BASE = np.log(1.001)
 RATE = 20.0
 
@@ -164,20 +164,47 @@ def _star_pairs(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFram
     return pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(likely, "a long, b long")
 
 
-def _tile_pairs(least: float):
-    """Pairs of different components in a bucket, or two tiles of it, whose sketches allow the similarity."""
+def _shingle_codes(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """Each text's shingle set, as numbers from 0 that equal shingles share."""
+    parts = [shingles(texts.slice(a, b - a), size) for a, b in words.slices(texts)]
+    codes = np.unique(np.concatenate([hashes for hashes, _ in parts]), return_inverse=True)[1]
+    return np.split(codes, np.cumsum(np.concatenate([np.diff(ends) for _, ends in parts]))[:-1])
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        sides = [rows[rows["tile"] == rows[side].iloc[0]] for side in ("one", "two")]
-        (x, y), (n_x, n_y) = [[np.frombuffer(b"".join(s["sketch"]), np.uint16).reshape(-1, REGISTERS) for s in sides], [s["n_shingles"].to_numpy(float) for s in sides]]
-        (id_x, id_y), (part_x, part_y) = [[s[c].to_numpy() for s in sides] for c in ("id", "component")]
-        near = [np.flatnonzero((part_y != part_x[i]) & ((x[i] == y).sum(axis=1) >= (least - 0.02) * REGISTERS)) for i in range(len(x))]
-        i, j = np.repeat(np.arange(len(x)), [len(n) for n in near]), np.concatenate(near)
-        parts = [slice(k, k + 4096) for k in range(0, len(i), 4096)]
-        similarity = np.concatenate([np.zeros(0), *[likelihood_similarity(x[i[k]], y[j[k]], n_x[i[k]], n_y[j[k]]) for k in parts]])
-        enough = similarity >= least
-        a, b, similarity = id_x[i[enough]], id_y[j[enough]], similarity[enough]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "similarity": similarity}).drop_duplicates(["a", "b"])
+
+def _tile_links(least: float, size: int, percent: int):
+    """Links between the components in a bucket, or in two tiles of it, as few as connect these.
+
+    Sketches rule out most pairs and the full shingle sets confirm the others.
+    Each link joins two components, so there are fewer links than documents.
+    """
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        one, two, tile, ids = (rows[c].to_numpy() for c in ("one", "two", "tile", "id"))
+        part, n = np.unique(rows["component"].to_numpy(), return_inverse=True)[1], rows["n_shingles"].to_numpy().astype(float)
+        registers, sets, links = _registers(rows["sketch"]), None, []
+        within, second = one[0] == two[0], np.flatnonzero(tile == two[0])
+        for i in np.flatnonzero(tile == one[0]):
+            others = second[(part[second] != part[i]) & ((second > i) | (not within))]
+            others = others[(registers[others] == registers[i]).sum(axis=1) >= (least - 0.02) * REGISTERS]
+            if len(others):
+                similarity = likelihood_similarity(registers[others], registers[i], n[others], np.full(len(others), n[i]))
+                others = others[similarity >= least]
+            if not len(others):
+                continue
+            if sets is None:
+                sets = _shingle_codes(rows["text"].chunk(0), size)
+                own = np.zeros(1 + max(int(s.max(initial=0)) for s in sets), bool)
+            own[sets[i]] = True
+            for j in others:
+                if part[j] != part[i]:
+                    common = np.count_nonzero(own[sets[j]])
+                    if common and 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                        links.append((ids[i], ids[j]))
+                        part[part == part[j]] = part[i]
+            own[sets[i]] = False
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return run
 
@@ -212,9 +239,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, size: int = 5, percent: i
 
     Equal sets are settled first and go on as one document. In each bucket, all
     are compared with its smallest member. Buckets that still hold several
-    components then compare sketches across these, in tiles of bounded size; of
-    the pairs found, the likeliest of each document and component is confirmed
-    first and the rest only where it is still between components.
+    components then look for links between these, in tiles of bounded size.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     least = _least(percent)
@@ -238,30 +263,22 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, size: int = 5, percent: i
     links = scratch.save(_confirmed(_star_pairs(pairs, distinct, least), texts, size, percent))
     labels = components(links, scratch)
 
-    label = F.coalesce("component", "id").alias("component")
-    labelled = buckets.where("id <> pivot").select("bucket", "id").join(labels.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", label)
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"))
-    mixed = mixed.where("low <> high").select("bucket", F.ceil(F.col("count") / TILE).alias("tiles"))
-    tiled = labelled.join(mixed, "bucket").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    sizes = distinct.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("size"))
+    nodes = sizes.join(labels.withColumnRenamed("node", "id"), "id", "left").select("id", "size", F.coalesce("component", "id").alias("component"))
+    labelled = buckets.where("id <> pivot").select("bucket", "id").join(nodes, "id")
+    tiles = F.ceil(F.greatest(F.count("*") / TILE, F.sum("size") / TILE_SHINGLES)).alias("tiles")
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), tiles)
+    tiled = labelled.join(mixed.where("low <> high").select("bucket", "tiles"), "bucket").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
     tiled = tiled.withColumn("with", F.explode(F.expr("sequence(0L, tiles - 1)")))
     tiled = tiled.withColumns({"one": F.least("tile", "with"), "two": F.greatest("tile", "with")})
-    tiled = tiled.join(distinct.withColumnRenamed("doc_id", "id"), "id").select("bucket", "one", "two", "tile", "id", "component", "n_shingles", "sketch")
-    open_pairs = tiled.groupBy("bucket", "one", "two").applyInPandas(_tile_pairs(least), "a long, b long, similarity double")
-    open_pairs = scratch.save(open_pairs.groupBy("a", "b").agg(F.max("similarity").alias("similarity")))
-    for likeliest in (True, False):
-        between = open_pairs
-        for side in "ab":
-            own = labels.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-            between = between.join(own, side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
-        between = between.where("of_a <> of_b")
-        if likeliest:
-            best = F.max_by(F.struct("a", "b"), "similarity").alias("pair")
-            between = between.groupBy("a", "of_b").agg(best).select("pair.a", "pair.b")
-        found = scratch.save(links.union(_confirmed(between.select("a", "b"), texts, size, percent)))
-        scratch.drop(links, labels)
-        links, labels = found, components(found, scratch)
+    tiled = tiled.join(distinct.withColumnRenamed("doc_id", "id"), "id").join(texts.withColumnRenamed("doc_id", "id"), "id")
+    tiled = tiled.select("bucket", "one", "two", "tile", "id", "component", "n_shingles", "sketch", "text")
+    between = tiled.groupBy("bucket", "one", "two").applyInArrow(_tile_links(least, size, percent), "a long, b long")
+    found = scratch.save(links.union(between.distinct()))
+    scratch.drop(links, labels)
+    links, labels = found, components(found, scratch)
     out = members.join(labels.withColumnRenamed("node", "first"), "first", "left")
     component = F.coalesce("component", "first")
     out = scratch.save(out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")))
-    scratch.drop(members, distinct, buckets, texts, open_pairs, links, labels)
+    scratch.drop(members, distinct, buckets, texts, links, labels)
     return out
