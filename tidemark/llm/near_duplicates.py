@@ -235,7 +235,8 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, size: int = 5, percent: i
     Two texts are linked if their sets of shingles of so many words have at
     least percent of their union in common; component_id is the smallest doc_id
     that links reach, and kept marks that document. Null texts and texts without
-    words are linked with nothing. Rows that repeat a doc_id each get a row.
+    words are linked with nothing. Rows that repeat a doc_id each get a row. A row
+    without a doc_id gets the component of an equal text, if any, and a null kept.
 
     Equal sets are settled first and go on as one document. In each bucket, all
     are compared with its smallest member. Buckets that still hold several
