@@ -142,6 +142,16 @@ def test_toxicity_search_is_exact():
         assert np.allclose(dense[found] @ query, cosine)
 
 
+def test_copies_of_examples_with_rare_words_are_found(spark):
+    # made-up labels and texts: each text has words of its own, and few are toxic
+    rows = [(i, " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + j)}" for j in range(20)), int(i % 10 == 0)) for i in range(200)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score(known.select("doc_id", "text"), toxicity.fit(known, known, Scratch(spark, "test"))).collect()
+    toxic = {i: label for i, _, label in rows}
+    assert all((r["score"] >= 0.5) == (toxic[r["doc_id"]] == 1) for r in scored)
+    assert all(r["evidence"][0]["doc_id"] == r["doc_id"] and r["evidence"][0]["similarity"] > 0.999 for r in scored)
+
+
 def test_odd_texts_are_scored(spark):
     # made-up labels and texts
     rows = [(i, f"some words and {'nastyword' if i % 2 else 'others'} {i}", i % 2) for i in range(40)]
