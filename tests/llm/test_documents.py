@@ -140,6 +140,9 @@ def test_toxicity_search_is_exact():
         found, cosine = index.nearest(used, query[used], 9)
         assert np.allclose(cosine, np.sort(dense @ query)[::-1][:9])
         assert np.allclose(dense[found] @ query, cosine)
+        for least in (0.3, 0.6):
+            right = np.sort(dense @ query)[::-1][:9]
+            assert np.allclose(index.nearest(used, query[used], 9, least)[1], right[right >= least])
 
 
 def test_copies_of_examples_with_rare_words_are_found(spark):
