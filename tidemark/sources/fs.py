@@ -162,8 +162,17 @@ def delete(spark: SparkSession, path: str, recursive: bool = False) -> bool:
 
 
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
-    fs, p = _fs_and_path(spark, path)
-    fs.setTimes(p, int(millis), -1)
+    set_modification_times(spark, {path: millis})
+
+
+def set_modification_times(spark: SparkSession, millis: dict[str, int]) -> None:
+    """Set the times of files of one file system, which is looked up once for all of them."""
+    if not millis:
+        return
+    fs, _ = _fs_and_path(spark, next(iter(millis)))
+    hadoop_path = _jvm(spark).org.apache.hadoop.fs.Path
+    for path, at in millis.items():
+        fs.setTimes(hadoop_path(path), int(at), -1)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
