@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings for a session that runs loads. Timestamps are written as
 # TIMESTAMP_MICROS so that Parquet row-group statistics can skip data at or
 # before a mark (INT96, Spark's default, has no usable statistics); AQE
-# coalesces small shuffle partitions and splits skewed ones at run time.
+# coalesces small shuffle partitions and splits skewed ones at run time. Opening a
+# file counts as 64 KiB of reading (Spark's default is 4 MiB), so that a task reads
+# hundreds of the small files that frequent exports leave, not a handful, and a load
+# writes as many fewer files.
 RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.files.openCostInBytes": "65536",
 }
 
 

@@ -106,10 +106,10 @@ def file_options(source: str, fmt: str, options, *, inferred: bool) -> dict[str,
     return opts
 
 
-def infer_files_schema(spark: SparkSession, paths: list[str], source: str, fmt: str, options) -> T.StructType:
-    """Schema merged over the given files (their footers, for Parquet)."""
+def infer_files(spark: SparkSession, paths: list[str], source: str, fmt: str, options) -> DataFrame:
+    """The given files with the schema merged over them (their footers, for Parquet)."""
     opts = file_options(source, fmt, options, inferred=True)
-    return spark.read.format(fmt).options(**opts).load(paths).schema
+    return spark.read.format(fmt).options(**opts).load(paths)
 
 
 def new_columns(before: T.StructType | None, after: T.StructType | None) -> list[str]:
@@ -264,13 +264,17 @@ def _run_stream(spark, raw, silver, spec, declared, clock, max_files_per_trigger
         paths = sorted({_file_path(r["_file"]) for r in batch.collect()})
         if not paths:
             return
-        schema = declared
+        schema, data = declared, None
         if schema is None:
             saved = saved_schema(spark, silver, spec.name)
-            schema = merge_schemas(saved, infer_files_schema(spark, paths, source, spec.fmt, spec.options))
+            inferred = infer_files(spark, paths, source, spec.fmt, spec.options)
+            schema = merge_schemas(saved, inferred.schema)
             if saved is None or schema.json() != saved.json():
                 save_schema(spark, silver, spec.name, schema)
-        data = spark.read.format(spec.fmt).schema(schema).options(**read_opts).load(paths)
+            if spec.fmt == "parquet" and schema == inferred.schema:
+                data = inferred  # these files have all columns, so they need not be looked up again
+        if data is None:
+            data = spark.read.format(spec.fmt).schema(schema).options(**read_opts).load(paths)
         if spec.mapping:
             data = remap(data, spec.mapping)
         if spec.transform is not None:
