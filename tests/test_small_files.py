@@ -9,6 +9,7 @@ from pyarrow import parquet
 
 from tidemark import configure
 from tidemark.operators.tables import read_table
+from tidemark.sources import read_entity
 from tidemark.streaming.load import stream_load
 
 
@@ -22,3 +23,14 @@ def test_stream_load_packs_small_files(spark, workdir):
     assert (loaded.status, loaded.rows_loaded) == ("loaded", 120)
     assert sorted(r.id for r in read_table(session, f"{silver}/feed").collect()) == list(range(120))
     assert len(list(Path(silver, "feed").rglob("part-*.parquet"))) <= 8
+
+
+def test_scan_of_dated_subfolders_packs_small_files(spark, workdir):
+    for i in range(120):
+        slot = Path(workdir, "feed", "2024", f"{i:04d}")
+        slot.mkdir(parents=True)
+        parquet.write_table(pa.table({"id": [i]}), slot / "part-0.parquet")
+    session = configure(spark.newSession(), **{"spark.sql.files.maxPartitionBytes": "16m"})
+    rows = read_entity(session, f"{workdir}/feed", options={"recursiveFileLookup": "true"})
+    assert sorted(r.id for r in rows.collect()) == list(range(120))
+    assert rows.rdd.getNumPartitions() <= 8
