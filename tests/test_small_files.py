@@ -34,3 +34,13 @@ def test_scan_of_dated_subfolders_packs_small_files(spark, workdir):
     rows = read_entity(session, f"{workdir}/feed", options={"recursiveFileLookup": "true"})
     assert sorted(r.id for r in rows.collect()) == list(range(120))
     assert rows.rdd.getNumPartitions() <= 8
+
+
+def test_scan_with_a_merged_schema_packs_small_files(spark, workdir):
+    for i in range(120):
+        late = {"tax_group": ["full"]} if i >= 60 else {}
+        parquet.write_table(pa.table({"id": [i]} | late), Path(workdir, f"{i}.parquet"))
+    session = configure(spark.newSession(), **{"spark.sql.files.maxPartitionBytes": "16m"})
+    rows = read_entity(session, workdir)
+    assert sorted((r.id, r.tax_group) for r in rows.collect() if r.id in (59, 60)) == [(59, None), (60, "full")]
+    assert rows.count() == 120 and rows.rdd.getNumPartitions() <= 8
