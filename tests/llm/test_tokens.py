@@ -114,6 +114,25 @@ def test_totals_follow_signed_changes_and_ignore_repeated_commits(spark):
     assert {tuple(r) for r in token_totals.totals(spark, folder).collect()} == {("a", "en", "v2", 1, 6), ("b", None, "v1", 2, 2)}
 
 
+def test_a_commit_counts_each_document_once(spark):
+    """Changes that still have tokens to count are computed in one pass, though both of their sides are summed."""
+    counted = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counted.add(batch.num_rows)
+            yield batch
+
+    schema = "doc_id long, source string, lang string, version string, n_tokens long"
+    before = spark.createDataFrame([(i, "a", "en", "v1", i) for i in range(40)], schema)
+    after = spark.createDataFrame([(i, "a", "en", "v2", 2 * i) for i in range(30)], schema).mapInArrow(count, schema)
+    folder = Scratch(spark, "totals").folder
+    token_totals.commit(token_totals.changes(None, before), folder, "1")
+    token_totals.commit(token_totals.changes(before, after), folder, "2")
+    assert {tuple(r) for r in token_totals.totals(spark, folder).collect()} == {("a", "en", "v2", 30, 870)}
+    assert counted.value == 30
+
+
 def links_by_comparison(rows: list[tuple[int, list[float] | None, int | None]], threshold: float) -> dict[int, tuple[int, int]]:
     usable = [(i, np.array(v, float), k) for i, v, k in rows if k is not None and v is not None and None not in v and np.isfinite(v).all() and np.any(v)]
     near = {i: set() for i, *_ in rows}

@@ -35,8 +35,9 @@ def commit(changed: DataFrame, folder: str, batch: str) -> None:
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
         return
-    sides = [changed.select(F.lit(sign).alias("sign"), F.col(side).alias("doc")) for sign, side in ((-1, "before"), (1, "after"))]
-    signed = sides[0].union(sides[1]).where("doc is not null")
+    # Both sides come from one pass over the changes, which may have to count tokens first.
+    sides = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(side).alias("doc")) for sign, side in ((-1, "before"), (1, "after"))])
+    signed = changed.select(F.inline(sides)).where("doc is not null")
     sums = signed.groupBy(*[F.col(f"doc.{k}").alias(k) for k in KEYS]).agg(
         F.sum("sign").alias("docs"), F.sum(F.col("sign") * F.coalesce("doc.n_tokens", F.lit(0))).alias("tokens")
     )
