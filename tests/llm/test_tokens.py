@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tidemark.llm import token_totals
+from tidemark.llm import token_totals, tokens
 from tidemark.llm.chat import format_conversations, read_turns, unescaped
 from tidemark.llm.fingerprints import combined, fingerprint, likeness
 from tidemark.llm.packing import best_filling, pack
@@ -202,8 +202,6 @@ def test_tokenizers_come_from_the_named_folder():
 
 
 def test_token_cache_stays_small(monkeypatch):
-    from tidemark.llm import tokens
-
     monkeypatch.setattr(tokens, "CACHE_BYTES", 1 << 20)
     own = Encoder(tokenizer("byte_bpe_50k.json"))
     for n in range(30):  # made-up texts without blanks, each a piece of its own
@@ -211,3 +209,36 @@ def test_token_cache_stays_small(monkeypatch):
         ids, _ = own.encode(pa.array([text]))
         assert ids.tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
         assert own.held < 2 << 20
+
+
+def counted(own: Encoder) -> list[str]:
+    """Every piece that the encoder's tokenizer is given from now on."""
+    given, library = [], own.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, pieces, **options):
+            given.extend(pieces)
+            return library.encode_batch_fast(pieces, **options)
+
+    own.tokenizer = Counting()
+    return given
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_punctuation_ends_it(name):
+    own = Encoder(tokenizer(name))
+    library, given = own.tokenizer, counted(own)
+    texts = [f"a zorbel{end} zorbel{end}\nzorbel{end}" for end in ("", ",", "!!", "...", "###", "&&&", "?!", "$*%", "é!", "'s.", "<|endoftext|>", "|>")]  # made-up words
+    ids, bounds = own.encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[bounds[i] : bounds[i + 1]].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert given.count(" zorbel") == 1 and not {" zorbel!!", " zorbel###", " zorbel?!"} & set(given)
+
+
+def test_a_full_cache_keeps_the_words_that_come_again(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 1 << 18)
+    own = Encoder(tokenizer("byte_bpe_50k.json"))
+    given = counted(own)
+    for i in range(20):  # made-up words, most of which come once
+        own.encode(pa.array([" ".join(["the often", *(f"w{i}x{k}" for k in range(1000))])]))
+    assert given.count(" often") == 1 and own.held < 1 << 19

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import words
-from tidemark.llm.tokens import encoder
+from tidemark.llm.tokens import TEXT_BYTES, encoder
 
 WAITING = 8192  # remainders that a task holds at once
 PIECES = "array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint>>"
@@ -98,7 +98,7 @@ def pack(docs: DataFrame, tokenizer: str, end: int, size: int = 1024) -> DataFra
             ]
 
         for batch in batches:
-            for a, b in words.slices(batch["text"]):
+            for a, b in words.slices(batch["text"], TEXT_BYTES):
                 ids, bounds = own.encode(batch["text"].slice(a, b - a), end)
                 full = []
                 for doc, first, last in zip(batch["doc_id"].slice(a, b - a).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import words
-from tidemark.llm.tokens import encoder
+from tidemark.llm.tokens import TEXT_BYTES, encoder
 
 ORC = {
     "compression": "zstd",
@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int | Non
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, before = encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for a, b in words.slices(batch["text"]):
+            for a, b in words.slices(batch["text"], TEXT_BYTES):
                 ids, bounds = own.encode(batch["text"].slice(a, b - a), end)
                 columns = [
                     batch["doc_id"].slice(a, b - a),
